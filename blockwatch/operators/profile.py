@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from blockwatch import config
 from blockwatch.functions.dates import ts_literal
 from blockwatch.operators.joins import one_row
+from blockwatch.session import materialize
 
 PROFILE_COLUMNS = [
     "location_key", "location_display", "persistent_risk_score", "total_incidents", "active_weeks_count",
@@ -167,12 +168,16 @@ def recommendation(df: DataFrame) -> DataFrame:
 
 
 def location_profile(events: DataFrame, anchor: dt.datetime, keep_extra: bool = False) -> DataFrame:
-    """Events to the 23-column profile, ranked by risk (ties by key)."""
-    act = location_activity(events, anchor)
+    """Events to the 23-column profile.
+
+    Rank order is risk descending, then key; sinks and top-N reports sort, the
+    profile itself stays unsorted so that no range-partitioning pass reruns it.
+    """
+    act = materialize(location_activity(events, anchor))
     act = act.withColumn("recency_weighted_incidents", F.round("recency_weighted_incidents", 3)).withColumn(
         "severity_weighted_incidents", F.round("severity_weighted_incidents", 3)
     )
     prof = recommendation(composite_risk(add_modes(act)))
     cols = PROFILE_COLUMNS + (["cad_count", "rms_count", "last_event_ts", "last_90d_count", "prior_90d_count"]
                               if keep_extra else [])
-    return prof.select(*cols).orderBy(F.desc("persistent_risk_score"), "location_key")
+    return prof.select(*cols)

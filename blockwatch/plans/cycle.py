@@ -126,13 +126,12 @@ def cycle_scores(spark: SparkSession, data_dir: str, params: config.CycleParams
     inputs = Inputs(spark, data_dir)
     cycles = cycles_from_params(spark, params)
     blocklist_gate(inputs, params.report_start)
-    return score_cycles(inputs, cycles, params.boost_min_calls, params.boost).orderBy(
-        F.desc("weighted_score"), "location")
+    return score_cycles(inputs, cycles, params.boost_min_calls, params.boost)
 
 
 def top_locations(spark: SparkSession, data_dir: str, n: int = 5, params: config.CycleParams = C) -> DataFrame:
     """Top cycle-score addresses with a 1-based rank and a geocoding single line."""
-    top = cycle_scores(spark, data_dir, params).limit(n)
+    top = cycle_scores(spark, data_dir, params).orderBy(F.desc("weighted_score"), "location").limit(n)
     w = Window.orderBy(F.desc("weighted_score"), "location")  # over at most n rows
     return top.select(F.row_number().over(w).alias("rank"), *SCORE_COLUMNS,
                       F.translate(F.col("location"), '"', "").alias("SingleLine"))

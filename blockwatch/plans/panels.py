@@ -23,6 +23,7 @@ from blockwatch.operators import calendar as cal
 from blockwatch.operators import events as ev
 from blockwatch.operators import panel as pn
 from blockwatch.operators.profile import location_profile
+from blockwatch.session import materialize
 from blockwatch.sources.tables import Inputs
 
 P = config.PersistentParams()
@@ -30,8 +31,9 @@ LAST_END = dt.date(2026, 3, 31)
 
 
 def _events(spark, data_dir, params=P):
+    """The persistent event table, materialized once because panels read it more than once."""
     inputs = Inputs(spark, data_dir)
-    return inputs, ev.persistent_events(inputs, params)
+    return inputs, materialize(ev.persistent_events(inputs, params))
 
 
 def cycle_rollup(spark: SparkSession, data_dir: str, last_end: dt.date = LAST_END) -> DataFrame:

@@ -134,7 +134,8 @@ def run_persistent(spark: SparkSession, data_dir: str, out_dir: str, params: con
                       ["district", "case_number", "standard_case_number", "exclusion_reason", "source_file",
                        "source_row"])
     prof = location_profile(spark.read.parquet(f"{out_dir}/events"), params.anchor)
-    sinks.write_table(prof, f"{out_dir}/profile", PROFILE_COLUMNS, fmt="csv")
+    sinks.write_table(prof.orderBy(F.desc("persistent_risk_score"), "location_key"), f"{out_dir}/profile",
+                      PROFILE_COLUMNS, fmt="csv")
     written = spark.read.option("header", True).csv(f"{out_dir}/profile")
     n_locations = written.count()
     if n_locations == 0:

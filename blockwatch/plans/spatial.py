@@ -20,7 +20,7 @@ from blockwatch.operators import events as ev
 from blockwatch.operators import panel as pn
 from blockwatch.operators import spatial as sp
 from blockwatch.operators.profile import PROFILE_COLUMNS, location_profile
-from blockwatch.session import checkpoint_dir
+from blockwatch.session import checkpoint_dir, materialize
 from blockwatch.sources import sinks
 from blockwatch.sources.tables import Inputs
 
@@ -116,14 +116,14 @@ def _components(edges: DataFrame, labels: DataFrame, spark: SparkSession) -> Dat
     ``labels`` has (node, label); ``edges`` has (src, dst) in both directions.
     Each round cuts lineage with a checkpoint in the session's checkpoint folder.
     """
-    checkpoint_dir(spark)
     cur = labels
     while True:
         prop = edges.join(cur.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.min("label").alias("_nl"))
         nxt = cur.join(prop, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label"),
-            (F.col("_nl") < F.col("label")).alias("_changed")).checkpoint()
+            (F.col("_nl") < F.col("label")).alias("_changed"))
+        nxt = materialize(nxt) if checkpoint_dir(spark) else nxt.cache()
         if nxt.where("_changed").isEmpty():
             return nxt.drop("_changed")
         cur = nxt.drop("_changed")
@@ -358,7 +358,7 @@ def priority_overlay(spark: SparkSession, data_dir: str, n: int = 50, cell: floa
     """Which of the ``n`` highest-risk places have a centroid in a significant Gi* cell."""
     inputs = Inputs(spark, data_dir)
     events = ev.persistent_events(inputs, params)
-    top = location_profile(events, params.anchor).limit(n)
+    top = location_profile(events, params.anchor).orderBy(F.desc("persistent_risk_score"), "location_key").limit(n)
     w = Window.orderBy(F.desc("persistent_risk_score"), "location_key")  # over at most n rows
     top = top.select(F.row_number().over(w).alias("rank"), "location_key")
     cent = centroids(inputs, params).select("location_key", sp.feet_x(F.col("lon")).alias("x"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "blockwatch") -> SparkSession:
@@ -25,9 +25,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "block
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
+def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
-    return d
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cuts lineage by a reliable checkpoint when the session names a checkpoint folder.
+
+    Used where a plan reads the same intermediate twice (a two-pass scaling, a
+    panel built from one event table); without a configured folder the plan is
+    returned unchanged and the intermediate is recomputed.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
