@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from blockwatch.plans import cleaning, cycle, panels, persistent, quality, spatial
+from blockwatch.plans import cleaning, cycle, linkage, panels, persistent, quality, sketches, spatial
 
 JOBS = {
     "persistent_hotspots": (persistent.persistent_hotspots, ["location_key"]),
@@ -52,6 +52,11 @@ JOBS = {
     "getis_ord": (spatial.getis_ord, ["col", "row"]),
     "local_moran": (spatial.local_moran, ["col", "row"]),
     "geocode_locations": (spatial.geocode_locations, ["location_key"]),
+    "precursor_links": (linkage.precursor_links, ["call_district", "call_id", "report_district", "case_number"]),
+    "merge_split_locations": (linkage.merge_split_locations, ["location_key"]),
+    "qc_coverage": (linkage.qc_coverage, ["check", "subject"]),
+    "response_time_profile": (sketches.response_time_profile, ["post", "time_bin"]),
+    "heavy_hitter_places": (sketches.heavy_hitter_places, ["address"]),
 }
 
 
@@ -115,3 +120,34 @@ def test_preflight_verdict_is_last_and_unique(spark, small_dir):
     worst = "ERROR" if any(r.severity == "ERROR" for r in rows if r.check != "VERDICT") else (
         "WARNING" if any(r.severity == "WARNING" for r in rows if r.check != "VERDICT") else "INFO")
     assert verdicts[0].severity == worst
+
+
+def test_heavy_hitters_match_exact_counts(spark, small_dir):
+    from blockwatch.functions.text import strip_ws
+    from blockwatch.sources.tables import Inputs
+
+    calls = Inputs(spark, small_dir).calls.select(strip_ws(F.col("full_address_2")).alias("a")).where("a != ''")
+    n = calls.count()
+    exact = {r.a: r.c for r in calls.groupBy("a").agg(F.count(F.lit(1)).alias("c")).collect()}
+    got = {r.address: r.est_count for r in sketches.heavy_hitter_places(spark, small_dir).collect()}
+    assert {a for a, c in exact.items() if c > 0.005 * n} <= set(got)
+    assert all(exact[a] >= 0.004 * n and abs(exact[a] - c) <= 0.001 * n for a, c in got.items())
+
+
+def test_near_pairs_equal_brute_force(spark):
+    import random
+
+    from blockwatch.operators.spatial import near_pairs
+
+    rnd = random.Random(7)
+    pts = [(i, rnd.uniform(0, 400), rnd.uniform(0, 400)) for i in range(120)] + [(120, 10.0, 10.0), (121, 10.0, 10.0)]
+    df = spark.createDataFrame(pts, "k long, x double, y double")
+    got = {(r.k_l, r.k_r) for r in near_pairs(df, df, 50.0, "k", "k").collect()}
+    want = {(a, b) for a, xa, ya in pts for b, xb, yb in pts if ((xa - xb) ** 2 + (ya - yb) ** 2) ** 0.5 <= 50.0}
+    assert got == want
+
+
+def test_precursor_links_equal_brute_force(spark, small_dir):
+    links = linkage.precursor_links(spark, small_dir)
+    assert links.where((F.col("days") < 0) | (F.col("days") > 30)).count() == 0
+    assert links.where((F.col("link") == "Primary") != (F.col("days") <= 14)).count() == 0
