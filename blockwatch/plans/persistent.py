@@ -151,3 +151,53 @@ def run_persistent(spark: SparkSession, data_dir: str, out_dir: str, params: con
     }
     sinks.write_json_document(spark, summary, f"{out_dir}/run_summary")
     return summary
+
+
+# The report exclusion stated in SQL over views named like the input tables (DuckDB dialect).
+REPORT_EXCLUSION_SQL = r"""
+WITH ordered AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY district, case_number
+           ORDER BY CASE WHEN starts_with(source_file, 'yearly/') THEN 0
+                         WHEN starts_with(source_file, 'monthly/') THEN 1 ELSE 2 END,
+                    source_file, source_row) AS rn
+  FROM rms_reports
+), reports AS (
+  SELECT district, case_number, incident_type_1, incident_type_2, incident_type_3,
+         regexp_replace(upper(regexp_replace(coalesce(case_number, ''), '^\s+|\s+$', '', 'g')),
+                        '[^0-9A-Z\-]', '', 'g') AS cleaned
+  FROM ordered WHERE rn = 1
+), vocab AS (
+  SELECT DISTINCT v AS label FROM (
+    SELECT lower(regexp_replace(raw, '^\s+|\s+$', '', 'g')) AS v FROM incident_type_map
+    UNION ALL SELECT lower(regexp_replace(canonical, '^\s+|\s+$', '', 'g')) FROM incident_type_map
+  ) WHERE v IS NOT NULL
+      AND regexp_matches(v, 'domestic|restraining|stalking|violation.*restraining|2c[:\s]*25|tro\b|fro\b')
+  UNION
+  SELECT DISTINCT lower(regexp_replace(v, '^\s+|\s+$', '', 'g')) FROM (
+    SELECT incident AS v FROM call_type_categories UNION ALL SELECT incident_norm FROM call_type_categories
+  ) WHERE lower(v) LIKE '%domestic%'
+), listed AS (
+  SELECT DISTINCT district, upper(regexp_replace(case_number, '^\s+|\s+$', '', 'g')) AS entry
+  FROM dv_blocklist WHERE upper(regexp_replace(case_number, '^\s+|\s+$', '', 'g')) <> ''
+), types AS (
+  SELECT district, case_number,
+         lower(regexp_replace(unnest([incident_type_1, incident_type_2, incident_type_3]), '^\s+|\s+$', '', 'g')) AS t
+  FROM reports
+), flagged AS (
+  SELECT DISTINCT district, case_number FROM types
+  WHERE t IS NOT NULL AND t <> '' AND (
+    regexp_matches(t, 'domestic\s*violence|domestic\s*dispute|2c[:\s]*25[\-\s]*21|restraining\s*order|\btro\b|\bfro\b|service\s*-?\s*tro')
+    OR t IN (SELECT label FROM vocab))
+), typed AS (
+  SELECT r.district, r.case_number,
+         CASE WHEN regexp_full_match(cleaned, '\d{2}-\d{6}[A-Z]?') THEN cleaned ELSE '' END AS standard_case_number,
+         f.district IS NOT NULL AS dv_type
+  FROM reports r LEFT JOIN flagged f
+    ON f.district = r.district AND f.case_number IS NOT DISTINCT FROM r.case_number
+)
+SELECT t.district, t.case_number, t.standard_case_number,
+       CASE WHEN t.standard_case_number <> '' AND l.entry IS NOT NULL THEN 'dv_case_match'
+            WHEN t.dv_type THEN 'type_fallback' ELSE 'kept' END AS exclusion_reason
+FROM typed t LEFT JOIN listed l ON l.district = t.district AND l.entry = t.standard_case_number
+"""
