@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from blockwatch.plans import cleaning, persistent
+from blockwatch.plans import cleaning, persistent, persistent_sql
 
 TABLES = ["cad_calls", "rms_reports", "dv_blocklist", "incident_type_map", "call_type_categories"]
 
@@ -26,8 +26,11 @@ def norm(rows):
 @pytest.mark.parametrize("job,sql", [
     (cleaning.merge_blocklist, cleaning.MERGED_BLOCKLIST_SQL),
     (persistent.exclude_sensitive_reports, persistent.REPORT_EXCLUSION_SQL),
+    (persistent.unified_events, persistent_sql.UNIFIED_EVENTS_SQL),
+    (persistent.persistent_hotspots, persistent_sql.PERSISTENT_HOTSPOTS_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
-    got = norm(job(spark, small_dir).collect())
+    df = job(spark, small_dir)
+    got = norm(df.collect())
     want = norm(duck(small_dir, sql))
     assert got == want
