@@ -97,7 +97,7 @@ WITH calls AS (
 ), kept_calls AS (
   SELECT 'CAD' AS source, district, report_number_new AS event_id, event_ts, {_strip('incident')} AS incident_type,
          {_rules('incident', config.PERSISTENT_CALL_RULES)} AS severity,
-         {_cleaned_address('full_address_2', _P.locality)} AS addr, folder_rank, source_file, source_row
+         {_cleaned_address('full_address_2', _P.locality)} AS addr, folder_rank, source_file, source_row, pd_zone
   FROM calls
   WHERE event_ts BETWEEN TIMESTAMP '{_START}' AND TIMESTAMP '{_END}'
     AND {_rules('incident', config.PERSISTENT_CALL_RULES)} > 0
@@ -131,7 +131,7 @@ WITH calls AS (
 ), kept_reports AS (
   SELECT 'RMS' AS source, r.district, r.case_number AS event_id, r.event_ts,
          regexp_extract(upper({_strip('r.nibrs_classification')}), '^(\\d{{2}}[A-Z]|\\d{{3}})\\b', 1) AS incident_type,
-         {_cleaned_address('r.full_address', _P.locality)} AS addr, r.folder_rank, r.source_file, r.source_row
+         {_cleaned_address('r.full_address', _P.locality)} AS addr, r.folder_rank, r.source_file, r.source_row, r.pd_zone
   FROM reports r
   LEFT JOIN flagged f ON f.district = r.district AND f.case_number IS NOT DISTINCT FROM r.case_number
   LEFT JOIN listed l ON l.district = r.district
@@ -140,7 +140,7 @@ WITH calls AS (
     AND l.entry IS NULL AND f.district IS NULL
 ), scored_reports AS (
   SELECT source, district, event_id, event_ts, incident_type,
-         CASE incident_type {_REPORT_POINTS} ELSE 0 END AS severity, addr, folder_rank, source_file, source_row
+         CASE incident_type {_REPORT_POINTS} ELSE 0 END AS severity, addr, folder_rank, source_file, source_row, pd_zone
   FROM kept_reports
 ), events AS (
   SELECT * FROM kept_calls UNION ALL SELECT * FROM scored_reports WHERE severity > 0
@@ -159,7 +159,7 @@ WITH calls AS (
        CASE WHEN day(event_ts) <= 10 THEN 'early (1-10)' WHEN day(event_ts) <= 20 THEN 'mid (11-20)'
             ELSE 'late (21-31)' END AS dom_band,
        isodow(event_ts) >= 6 AS is_weekend,
-         folder_rank, source_file, source_row
+         folder_rank, source_file, source_row, pd_zone
   FROM dated
 )"""
 
@@ -185,7 +185,7 @@ _DOM_COUNTS = ",\n    ".join(f"count_if(dom_band = '{b}') AS dm{i}" for i, (_, b
 _TOD_TOTAL = " + ".join(f"td{i}" for i in range(len(config.TIME_BINS)))
 _W = config.RISK_WEIGHTS
 
-PERSISTENT_HOTSPOTS_SQL = _EVENT_CTES + f"""
+_PROFILE_CTES = _EVENT_CTES + f"""
 , firsts AS (
   SELECT location_key, location_display FROM (
     SELECT location_key, location_display, row_number() OVER (
@@ -241,6 +241,7 @@ PERSISTENT_HOTSPOTS_SQL = _EVENT_CTES + f"""
               / (max(severity_weighted_incidents) OVER () - min(severity_weighted_incidents) OVER ()) END AS s_n
   FROM shaped
 )
+, profile AS (
 SELECT s.location_key, f.location_display,
   CAST(round({_W[0]} * f_n + {_W[1]} * p_n + {_W[2]} * r_n + {_W[3]} * s_n, 4) AS DOUBLE) AS persistent_risk_score,
   total_incidents, active_weeks_count, active_months_count, recency_weighted_incidents, severity_weighted_incidents,
@@ -259,4 +260,82 @@ SELECT s.location_key, f.location_display,
     CASE WHEN cad_count = 0 THEN 'RMS-only (no CAD disorder signal)' END,
     CASE WHEN top_time_window_1_share = 0.0 THEN 'time-of-day data sparse' END) AS notes
 FROM scaled s JOIN firsts f USING (location_key)
+)"""
+
+PERSISTENT_HOTSPOTS_SQL = _PROFILE_CTES + "\nSELECT * FROM profile\n"
+
+# Products derived from the profile.
+RISK_CLASSES_SQL = _PROFILE_CTES + """
+SELECT location_key, persistent_risk_score,
+       CASE WHEN persistent_risk_score <= 0.50 THEN 1 WHEN persistent_risk_score <= 0.60 THEN 2
+            WHEN persistent_risk_score <= 0.70 THEN 3 WHEN persistent_risk_score <= 0.85 THEN 4 ELSE 5 END AS risk_class
+FROM profile
+"""
+
+DEPLOYMENT_TIERS_SQL = _PROFILE_CTES + """
+SELECT location_key, confidence_band, persistent_risk_score,
+       CASE WHEN confidence_band = 'high' AND persistent_risk_score >= 0.70 THEN 'A'
+            WHEN confidence_band IN ('high', 'medium') AND persistent_risk_score >= 0.55 THEN 'B' ELSE 'C' END AS tier
+FROM profile
 """
+
+BRIEFING_TABLE_SQL = _PROFILE_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY persistent_risk_score DESC, location_key) AS INTEGER) AS rank,
+       location_display AS place, persistent_risk_score AS risk, total_incidents AS volume,
+       active_months_count AS months, trend_90d AS trend,
+       CASE WHEN top_dow_2 = '' THEN top_dow_1 ELSE top_dow_1 || '+' || top_dow_2 END AS days,
+       top_time_window_1 AS time_bin, top_day_of_month_band AS month_band,
+       CAST(round(weekend_share * 100, 1) AS DOUBLE) AS weekend_pct, confidence_band AS confidence
+FROM profile ORDER BY persistent_risk_score DESC, location_key LIMIT 10
+"""
+
+# Products derived from the event table.
+CITYWIDE_WEEKLY_TREND_SQL = _EVENT_CTES + """
+SELECT iso_week, source, incident_type, count(*) AS n_events, CAST(sum(severity) AS BIGINT) AS severity_sum,
+       CAST(sum(severity * decay) AS DOUBLE) AS decayed_sum
+FROM events_full GROUP BY ALL
+"""
+
+POST_WORKLOAD_SQL = _EVENT_CTES + """
+SELECT district,
+       CASE WHEN pd_zone IS NULL OR regexp_replace(pd_zone, '^\\s+|\\s+$', '', 'g') = '' THEN 'unknown'
+            ELSE regexp_replace(pd_zone, '^\\s+|\\s+$', '', 'g') END AS post,
+       year_month, count_if(source = 'CAD') AS n_cad, count_if(source = 'RMS') AS n_rms,
+       CAST(sum(severity) AS BIGINT) AS severity_sum, CAST(sum(severity * decay) AS DOUBLE) AS weighted,
+       count(DISTINCT location_key) AS n_places
+FROM events_full GROUP BY ALL
+"""
+
+YEAR_OVER_YEAR_SQL = _EVENT_CTES + """
+, monthly AS (SELECT location_key, year_month, count(*) AS n FROM events_full GROUP BY ALL),
+shifted AS (
+  SELECT location_key, strftime(strptime(year_month || '-01', '%Y-%m-%d') + INTERVAL 12 MONTH, '%Y-%m') AS year_month,
+         n AS n_prior_year FROM monthly)
+SELECT location_key, year_month, coalesce(m.n, 0) AS n_events, coalesce(s.n_prior_year, 0) AS n_prior_year,
+       CASE WHEN coalesce(s.n_prior_year, 0) = 0 THEN NULL
+            ELSE CAST(round(100.0 * (coalesce(m.n, 0) - s.n_prior_year) / s.n_prior_year, 1) AS DOUBLE) END AS pct_change
+FROM monthly m FULL JOIN shifted s USING (location_key, year_month)
+WHERE year_month BETWEEN '2025-01' AND '2026-03'
+"""
+
+ASSIGN_CYCLES_SQL = _EVENT_CTES + """
+SELECT e.source, e.district, e.event_id, c.cycle_id,
+       CASE WHEN c.cycle_id IS NULL THEN NULL ELSE regexp_replace(c.cycle_id, 'W[^W]*$', '') END AS cycle_28day,
+       CAST(year(e.event_ts) AS VARCHAR) AS ytd_label
+FROM events_full e LEFT JOIN cycle_calendar c
+  ON CAST(e.event_ts AS DATE) BETWEEN c.start_date AND c.end_date
+"""
+
+TEMPORAL_DISTRIBUTION_SQL = _EVENT_CTES + """
+, long AS (
+  SELECT location_key, 'time_bin' AS dimension, time_bin AS value FROM events_full
+  UNION ALL SELECT location_key, 'dow', dow FROM events_full
+  UNION ALL SELECT location_key, 'incident_type', incident_type FROM events_full
+), counts AS (
+  SELECT location_key, dimension, value, count(*) AS n FROM long GROUP BY ALL
+  UNION ALL SELECT NULL, dimension, value, count(*) FROM long GROUP BY dimension, value
+)
+SELECT location_key, dimension, value, n, n / sum(n) OVER (PARTITION BY location_key, dimension) AS share
+FROM counts
+"""
+

@@ -5,9 +5,9 @@ import os
 import duckdb
 import pytest
 
-from blockwatch.plans import cleaning, persistent, persistent_sql
+from blockwatch.plans import cleaning, panels, persistent, persistent_sql
 
-TABLES = ["cad_calls", "rms_reports", "dv_blocklist", "incident_type_map", "call_type_categories"]
+TABLES = ["cad_calls", "rms_reports", "dv_blocklist", "incident_type_map", "call_type_categories", "cycle_calendar"]
 
 
 def duck(data_dir, sql):
@@ -28,6 +28,14 @@ def norm(rows):
     (persistent.exclude_sensitive_reports, persistent.REPORT_EXCLUSION_SQL),
     (persistent.unified_events, persistent_sql.UNIFIED_EVENTS_SQL),
     (persistent.persistent_hotspots, persistent_sql.PERSISTENT_HOTSPOTS_SQL),
+    (persistent.risk_classes, persistent_sql.RISK_CLASSES_SQL),
+    (persistent.deployment_tiers, persistent_sql.DEPLOYMENT_TIERS_SQL),
+    (persistent.briefing_table, persistent_sql.BRIEFING_TABLE_SQL),
+    (panels.citywide_weekly_trend, persistent_sql.CITYWIDE_WEEKLY_TREND_SQL),
+    (panels.post_workload, persistent_sql.POST_WORKLOAD_SQL),
+    (panels.year_over_year, persistent_sql.YEAR_OVER_YEAR_SQL),
+    (panels.temporal_distribution, persistent_sql.TEMPORAL_DISTRIBUTION_SQL),
+    (cleaning.assign_cycles, persistent_sql.ASSIGN_CYCLES_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
     df = job(spark, small_dir)
