@@ -76,6 +76,48 @@ def _load_rank() -> str:
             "WHEN starts_with(source_file, 'monthly/') THEN 1 ELSE 2 END")
 
 
+def _exclusion_ctes(reports: str) -> str:
+    """CTEs ``vocab``, ``listed`` and ``flagged`` for a CTE of deduplicated reports named ``reports``."""
+    return f"""vocab AS (
+  SELECT DISTINCT v AS label FROM (
+    SELECT lower({_strip('raw')}) AS v FROM incident_type_map
+    UNION ALL SELECT lower({_strip('canonical')}) FROM incident_type_map
+  ) WHERE v IS NOT NULL AND regexp_matches(v, '{"|".join(config.DV_VOCABULARY_KEYWORDS)}')
+  UNION
+  SELECT DISTINCT lower({_strip('v')}) FROM (
+    SELECT incident AS v FROM call_type_categories UNION ALL SELECT incident_norm FROM call_type_categories
+  ) WHERE lower(v) LIKE '%domestic%'
+), listed AS (
+  SELECT DISTINCT district, upper({_strip('case_number')}) AS entry FROM dv_blocklist
+  WHERE upper({_strip('case_number')}) <> ''
+), types AS (
+  SELECT district, case_number, lower({_strip('unnest([incident_type_1, incident_type_2, incident_type_3])')}) AS t
+  FROM {reports}
+), flagged AS (
+  SELECT DISTINCT district, case_number FROM types
+  WHERE t IS NOT NULL AND t <> '' AND (regexp_matches(t, '{"|".join(config.DV_ROW_PATTERNS)}')
+                                       OR t IN (SELECT label FROM vocab))
+)"""
+
+
+def _standard(cleaned: str) -> str:
+    return f"CASE WHEN regexp_full_match({cleaned}, '\\d{{2}}-\\d{{6}}[A-Z]?') THEN {cleaned} ELSE '' END"
+
+
+def _cleaned_number(x: str) -> str:
+    return f"regexp_replace(upper({_strip(f'coalesce({x}, {_EMPTY})')}), '[^0-9A-Z\\-]', '', 'g')"
+
+
+def _dedup(table: str, key: str) -> str:
+    return (f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY district, {key} "
+            f"ORDER BY {_load_rank()}, source_file, source_row) AS rn FROM {table}) WHERE rn = 1)")
+
+
+def _plain_number(x: str) -> str:
+    s = _strip(x)
+    return f"CASE WHEN regexp_full_match({s}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST({s} AS DOUBLE) END"
+
+
 _P = config.PersistentParams()
 _START = _P.horizon_start.strftime("%Y-%m-%d %H:%M:%S")
 _END = _P.horizon_end.strftime("%Y-%m-%d %H:%M:%S")

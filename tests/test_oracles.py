@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from blockwatch.plans import cleaning, panels, persistent, persistent_sql
+from blockwatch.plans import cleaning, cycle, cycle_sql, panels, persistent, persistent_sql
 
 TABLES = ["cad_calls", "rms_reports", "dv_blocklist", "incident_type_map", "call_type_categories", "cycle_calendar"]
 
@@ -36,6 +36,10 @@ def norm(rows):
     (panels.year_over_year, persistent_sql.YEAR_OVER_YEAR_SQL),
     (panels.temporal_distribution, persistent_sql.TEMPORAL_DISTRIBUTION_SQL),
     (cleaning.assign_cycles, persistent_sql.ASSIGN_CYCLES_SQL),
+    (cycle.cycle_scores, cycle_sql.CYCLE_SCORES_SQL),
+    (cycle.patrol_feedback, cycle_sql.PATROL_FEEDBACK_SQL),
+    (cycle.top_locations, cycle_sql.TOP_LOCATIONS_SQL),
+    (cycle.cycle_scores_backfill, cycle_sql.CYCLE_SCORES_BACKFILL_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
     df = job(spark, small_dir)
