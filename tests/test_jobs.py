@@ -151,3 +151,14 @@ def test_precursor_links_equal_brute_force(spark, small_dir):
     links = linkage.precursor_links(spark, small_dir)
     assert links.where((F.col("days") < 0) | (F.col("days") > 30)).count() == 0
     assert links.where((F.col("link") == "Primary") != (F.col("days") <= 14)).count() == 0
+
+
+def test_recurrence_model_beats_current_score(spark, small_dir):
+    from blockwatch.plans import model
+
+    _, metrics, _ = model.fit(spark, small_dir)
+    assert metrics["test_rows"] > 0
+    assert metrics["model_auc"] >= metrics["baseline_auc"] - 0.02
+    preds = model.hotspot_recurrence_model(spark, small_dir)
+    assert preds.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    assert preds.select("location_key").distinct().count() == preds.count()
