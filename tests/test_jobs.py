@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from blockwatch.plans import cleaning, cycle, linkage, panels, persistent, quality, sketches, spatial
+from blockwatch.plans import cleaning, cycle, feed, linkage, panels, persistent, quality, sketches, spatial
 
 JOBS = {
     "persistent_hotspots": (persistent.persistent_hotspots, ["location_key"]),
@@ -57,6 +57,7 @@ JOBS = {
     "qc_coverage": (linkage.qc_coverage, ["check", "subject"]),
     "response_time_profile": (sketches.response_time_profile, ["post", "time_bin"]),
     "heavy_hitter_places": (sketches.heavy_hitter_places, ["address"]),
+    "integration_feed": (feed.integration_feed, ["location_key"]),
 }
 
 
@@ -162,3 +163,8 @@ def test_recurrence_model_beats_current_score(spark, small_dir):
     preds = model.hotspot_recurrence_model(spark, small_dir)
     assert preds.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     assert preds.select("location_key").distinct().count() == preds.count()
+
+
+def test_feed_has_dashboard_columns(spark, tiny_dir):
+    df = feed.integration_feed(spark, tiny_dir)
+    assert df.columns[:28] == feed.FEED_COLUMNS
