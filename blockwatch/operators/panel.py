@@ -70,7 +70,12 @@ def with_top_flag(panel: DataFrame, share: float = 0.10, period: str = "cycle_28
 
 def daily_rolling(events: DataFrame, calendar: DataFrame, last_end: dt.date = HORIZON_END,
                   window_days: int = 28, baseline_days: int = 90) -> DataFrame:
-    """Per place and week end E: S(E) (severity over E-27..E) and mean / sample SD of S over E-90..E-1."""
+    """Per place and week end E: S(E) (severity over E-27..E) and mean / sample SD of S over E-90..E-1.
+
+    Each place's series is dense over the calendar's days, so frames are row
+    offsets.  Window sums come from running (prefix) sums and lags in exact
+    integer arithmetic: O(days) per place instead of re-aggregating every frame.
+    """
     weeks = indexed_weeks(calendar, last_end).select("cycle_id", "end_date")
     bounds = weeks.agg(F.date_sub(F.min("end_date"), baseline_days + window_days).alias("_lo"),
                        F.max("end_date").alias("_hi"))
@@ -78,13 +83,19 @@ def daily_rolling(events: DataFrame, calendar: DataFrame, last_end: dt.date = HO
         F.sum("severity").cast("long").alias("x"))
     days = events.select("location_key").distinct().crossJoin(F.broadcast(bounds)).select(
         "location_key", F.explode(F.sequence("_lo", "_hi")).alias("day"))
-    series = days.join(daily, ["location_key", "day"], "left").fillna({"x": 0}).withColumn(
-        "dn", F.unix_date("day"))
-    w = Window.partitionBy("location_key").orderBy("dn")
-    series = series.withColumn("s", F.sum("x").over(w.rangeBetween(-(window_days - 1), 0)))
-    base = w.rangeBetween(-baseline_days, -1)
-    series = series.withColumn("baseline_mean", F.avg("s").over(base)).withColumn(
-        "baseline_sd", F.stddev_samp("s").over(base))
+    series = days.join(daily, ["location_key", "day"], "left").fillna({"x": 0})
+    w = Window.partitionBy("location_key").orderBy("day")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    series = series.withColumn("_c", F.sum("x").over(run))
+    series = series.withColumn("s", F.col("_c") - F.lag("_c", window_days, 0).over(w))
+    series = series.withColumn("_p1", F.sum("s").over(run)).withColumn("_p2", F.sum(F.col("s") * F.col("s")).over(run))
+    total = F.lag("_p1", 1, 0).over(w) - F.lag("_p1", baseline_days + 1, 0).over(w)
+    squares = F.lag("_p2", 1, 0).over(w) - F.lag("_p2", baseline_days + 1, 0).over(w)
+    n = baseline_days
+    series = series.withColumn("_sum", total).withColumn("_sq", squares)
+    series = series.withColumn("baseline_mean", F.col("_sum") / F.lit(n)).withColumn(
+        "baseline_sd", F.sqrt(F.greatest(F.lit(0), F.lit(n) * F.col("_sq") - F.col("_sum") * F.col("_sum"))
+                              / F.lit(n * (n - 1))))
     return series.join(F.broadcast(weeks.withColumnRenamed("end_date", "day")), "day").select(
         "location_key", "cycle_id", F.col("s").cast("long").alias("score"), "baseline_mean", "baseline_sd")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,12 +32,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cuts lineage by a reliable checkpoint when the session names a checkpoint folder.
+    """Cuts lineage by writing ``df`` as a Parquet table in the session's checkpoint folder.
 
-    Used where a plan reads the same intermediate twice (a two-pass scaling, a
-    panel built from one event table); without a configured folder the plan is
-    returned unchanged and the intermediate is recomputed.
+    Used where a plan reads the same intermediate more than once (a two-pass
+    scaling, a panel built from one event table).  The table is computed once
+    and read back column-pruned; a lost executor recomputes nothing upstream.
+    Without a configured folder the plan is returned unchanged and the
+    intermediate is recomputed where it is read.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    folder = df.sparkSession.sparkContext.getCheckpointDir()
+    if not folder:
+        return df
+    path = f"{folder.rstrip('/')}/blockwatch-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -168,3 +168,27 @@ def test_recurrence_model_beats_current_score(spark, small_dir):
 def test_feed_has_dashboard_columns(spark, tiny_dir):
     df = feed.integration_feed(spark, tiny_dir)
     assert df.columns[:28] == feed.FEED_COLUMNS
+
+
+def test_rolling_baseline_equals_brute_force(spark, small_dir):
+    import datetime as dt
+    import statistics
+
+    rows = panels.rolling_outliers(spark, small_dir).collect()
+    events = persistent.unified_events(spark, small_dir).select("location_key", "event_ts", "severity").collect()
+    cal = {r.cycle_id: r.end_date for r in spark.read.parquet(f"{small_dir}/cycle_calendar.parquet").collect()}
+    daily = {}
+    for e in events:
+        k = (e.location_key, e.event_ts.date())
+        daily[k] = daily.get(k, 0) + e.severity
+
+    def s(key, day):
+        return sum(daily.get((key, day - dt.timedelta(days=i)), 0) for i in range(28))
+
+    for r in rows[:200]:
+        end = cal[r.cycle_id]
+        assert r.score == s(r.location_key, end)
+        base = [s(r.location_key, end - dt.timedelta(days=i)) for i in range(1, 91)]
+        assert abs(r.baseline_mean - statistics.mean(base)) < 1e-9
+        assert abs(r.baseline_sd - statistics.stdev(base)) < 1e-9
+        assert r.outlier == (r.baseline_sd > 0 and r.score > r.baseline_mean + 2 * r.baseline_sd)
