@@ -82,8 +82,11 @@ def add_location(df: DataFrame, raw_col: str, loc: Locality = Locality(),
     out = df.withColumn(tmp, s2)
     s3 = F.regexp_replace(strip_chars(F.regexp_replace(F.col(tmp), _UNIT, ""), " ,"), r"(?U)\s+", " ")
     out = out.withColumn(tmp, _suffixes(s3))
-    out = out.withColumn(display, F.coalesce(display_from_cleaned(F.col(tmp)), F.lit("")))
-    return out.withColumn(key, F.lower(F.col(display))).drop(tmp)
+    # The display text is produced by a one-row generator: filters on the key cannot be pushed
+    # below it, so the regular-expression chain runs once per row instead of once per operator.
+    shown = F.coalesce(display_from_cleaned(F.col(tmp)), F.lit(""))
+    out = out.select("*", F.inline(F.array(F.struct(shown.alias(display))))).drop(tmp)
+    return out.withColumn(key, F.lower(F.col(display)))
 
 
 BLOCK_KEY = r"^(\d+) block (.+)$"

@@ -48,24 +48,37 @@ def _present(df: DataFrame, cols: list[str]) -> list[str]:
 
 
 def dedup_calls(calls: DataFrame, extra: list[str] = ()) -> DataFrame:
-    """First row per (district, report_number_new) in load order, with the default and ``extra`` columns."""
-    return first_by_load_order(calls, CALL_KEY, _present(calls, CALL_COLUMNS + list(extra)))
+    """First row per (district, report_number_new) in load order, with the default and ``extra`` columns.
+
+    The call time is parsed before the shuffle, so later filters on it read a
+    plain column instead of re-running the parser.
+    """
+    calls = calls.withColumn("_ts_call", dates.parse_timestamp(F.col("time_of_call")))
+    return first_by_load_order(calls, CALL_KEY, _present(calls, CALL_COLUMNS + list(extra) + ["_ts_call"]))
 
 
 def dedup_reports(reports: DataFrame) -> DataFrame:
-    """First row per (district, case_number) in load order."""
-    return first_by_load_order(reports, REPORT_KEY, _present(reports, REPORT_COLUMNS))
+    """First row per (district, case_number) in load order, with incident and report dates parsed."""
+    reports = reports.withColumn("_ts_incident", dates.parse_timestamp(F.col("incident_date")))
+    if "report_date" in reports.columns:
+        reports = reports.withColumn("_ts_report", dates.parse_timestamp(F.col("report_date")))
+    return first_by_load_order(reports, REPORT_KEY,
+                               _present(reports, REPORT_COLUMNS + ["_ts_incident", "_ts_report"]))
 
 
 def date_calls(calls: DataFrame) -> DataFrame:
+    if "_ts_call" in calls.columns:
+        return calls.withColumnRenamed("_ts_call", "event_ts")
     return calls.withColumn("event_ts", dates.parse_timestamp(F.col("time_of_call")))
 
 
 def date_reports(reports: DataFrame, per_row_fallback: bool = True) -> DataFrame:
     """Incident date, falling back to the report date row by row (or never)."""
-    ts = dates.parse_timestamp(F.col("incident_date"))
+    inc = F.col("_ts_incident") if "_ts_incident" in reports.columns else dates.parse_timestamp(F.col("incident_date"))
+    ts = inc
     if per_row_fallback and "report_date" in reports.columns:
-        ts = F.coalesce(ts, dates.parse_timestamp(F.col("report_date")))
+        rep = F.col("_ts_report") if "_ts_report" in reports.columns else dates.parse_timestamp(F.col("report_date"))
+        ts = F.coalesce(inc, rep)
     return reports.withColumn("event_ts", ts)
 
 
