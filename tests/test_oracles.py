@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from blockwatch.plans import cleaning, cycle, cycle_sql, panels, persistent, persistent_sql
+from blockwatch.plans import cleaning, cleaning_sql, cycle, cycle_sql, panels, persistent, persistent_sql, quality, spatial
 
 TABLES = ["cad_calls", "rms_reports", "dv_blocklist", "incident_type_map", "call_type_categories", "cycle_calendar"]
 
@@ -19,8 +19,16 @@ def duck(data_dir, sql):
     return con.execute(sql).fetchall()
 
 
+def cell(v):
+    if v is None:
+        return ""
+    if isinstance(v, float):
+        return f"{v:.9g}"
+    return str(v)
+
+
 def norm(rows):
-    return sorted(tuple("" if v is None else str(v) for v in r) for r in rows)
+    return sorted(tuple(cell(v) for v in r) for r in rows)
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -40,6 +48,13 @@ def norm(rows):
     (cycle.patrol_feedback, cycle_sql.PATROL_FEEDBACK_SQL),
     (cycle.top_locations, cycle_sql.TOP_LOCATIONS_SQL),
     (cycle.cycle_scores_backfill, cycle_sql.CYCLE_SCORES_BACKFILL_SQL),
+    (quality.stage_exports, cleaning_sql.STAGE_EXPORTS_SQL),
+    (cleaning.exclude_sensitive_calls, cleaning_sql.EXCLUDE_SENSITIVE_CALLS_SQL),
+    (cleaning.dv_exclusion_audit, cleaning_sql.DV_EXCLUSION_AUDIT_SQL),
+    (persistent.location_keys, cleaning_sql.LOCATION_KEYS_SQL),
+    (persistent.filter_funnel, cleaning_sql.FILTER_FUNNEL_SQL),
+    (cleaning.link_calls_reports, cleaning_sql.LINK_CALLS_REPORTS_SQL),
+    (spatial.location_centroids, cleaning_sql.LOCATION_CENTROIDS_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
     df = job(spark, small_dir)
