@@ -19,16 +19,27 @@ def duck(data_dir, sql):
     return con.execute(sql).fetchall()
 
 
-def cell(v):
-    if v is None:
-        return ""
-    if isinstance(v, float):
-        return f"{v:.9g}"
-    return str(v)
+def _key(row):
+    return tuple("" if v is None else (f"{v:.6f}" if isinstance(v, float) else str(v)) for v in row)
 
 
-def norm(rows):
-    return sorted(tuple(cell(v) for v in r) for r in rows)
+def same_rows(got, want):
+    """Equal multisets of rows; floating values compare with a relative tolerance of 1e-9."""
+    import math
+
+    if len(got) != len(want):
+        return False
+    for a, b in zip(sorted(map(tuple, got), key=_key), sorted(map(tuple, want), key=_key)):
+        for x, y in zip(a, b):
+            if isinstance(x, float) or isinstance(y, float):
+                if x is None or y is None:
+                    if x is not y:
+                        return False
+                elif not math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-12):
+                    return False
+            elif ("" if x is None else str(x)) != ("" if y is None else str(y)):
+                return False
+    return True
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -57,7 +68,6 @@ def norm(rows):
     (spatial.location_centroids, cleaning_sql.LOCATION_CENTROIDS_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
-    df = job(spark, small_dir)
-    got = norm(df.collect())
-    want = norm(duck(small_dir, sql))
-    assert got == want
+    got = [tuple(r) for r in job(spark, small_dir).collect()]
+    want = duck(small_dir, sql)
+    assert same_rows(got, want)
