@@ -5,7 +5,9 @@ import os
 import duckdb
 import pytest
 
-from blockwatch.plans import cleaning, cleaning_sql, cycle, cycle_sql, panels, persistent, persistent_sql, quality, spatial
+from blockwatch.plans import (
+    cleaning, cleaning_sql, cycle, cycle_sql, panels, panels_sql, persistent, persistent_sql, quality, spatial,
+)
 
 TABLES = ["cad_calls", "rms_reports", "dv_blocklist", "incident_type_map", "call_type_categories", "cycle_calendar"]
 
@@ -66,6 +68,11 @@ def same_rows(got, want):
     (persistent.filter_funnel, cleaning_sql.FILTER_FUNNEL_SQL),
     (cleaning.link_calls_reports, cleaning_sql.LINK_CALLS_REPORTS_SQL),
     (spatial.location_centroids, cleaning_sql.LOCATION_CENTROIDS_SQL),
+    (panels.rolling_outliers, panels_sql.ROLLING_OUTLIERS_SQL),
+    (panels.classify_hotspots, panels_sql.CLASSIFY_HOTSPOTS_SQL),
+    (panels.cycle_movers, panels_sql.CYCLE_MOVERS_SQL),
+    (panels.effectiveness, panels_sql.EFFECTIVENESS_SQL),
+    (panels.cycle_rollup, panels_sql.CYCLE_ROLLUP_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
     got = [tuple(r) for r in job(spark, small_dir).collect()]
