@@ -139,7 +139,8 @@ WITH calls AS (
 ), kept_calls AS (
   SELECT 'CAD' AS source, district, report_number_new AS event_id, event_ts, {_strip('incident')} AS incident_type,
          {_rules('incident', config.PERSISTENT_CALL_RULES)} AS severity,
-         {_cleaned_address('full_address_2', _P.locality)} AS addr, folder_rank, source_file, source_row, pd_zone
+         {_cleaned_address('full_address_2', _P.locality)} AS addr, folder_rank, source_file, source_row, pd_zone,
+         latitude, longitude
   FROM calls
   WHERE event_ts BETWEEN TIMESTAMP '{_START}' AND TIMESTAMP '{_END}'
     AND {_rules('incident', config.PERSISTENT_CALL_RULES)} > 0
@@ -182,7 +183,8 @@ WITH calls AS (
     AND l.entry IS NULL AND f.district IS NULL
 ), scored_reports AS (
   SELECT source, district, event_id, event_ts, incident_type,
-         CASE incident_type {_REPORT_POINTS} ELSE 0 END AS severity, addr, folder_rank, source_file, source_row, pd_zone
+         CASE incident_type {_REPORT_POINTS} ELSE 0 END AS severity, addr, folder_rank, source_file, source_row, pd_zone,
+         NULL AS latitude, NULL AS longitude
   FROM kept_reports
 ), events AS (
   SELECT * FROM kept_calls UNION ALL SELECT * FROM scored_reports WHERE severity > 0
@@ -201,7 +203,7 @@ WITH calls AS (
        CASE WHEN day(event_ts) <= 10 THEN 'early (1-10)' WHEN day(event_ts) <= 20 THEN 'mid (11-20)'
             ELSE 'late (21-31)' END AS dom_band,
        isodow(event_ts) >= 6 AS is_weekend,
-         folder_rank, source_file, source_row, pd_zone
+         folder_rank, source_file, source_row, pd_zone, latitude, longitude
   FROM dated
 )"""
 

@@ -7,6 +7,7 @@ import pytest
 
 from blockwatch.plans import (
     cleaning, cleaning_sql, cycle, cycle_sql, panels, panels_sql, persistent, persistent_sql, quality, spatial,
+    spatial_sql,
 )
 
 TABLES = ["cad_calls", "rms_reports", "dv_blocklist", "incident_type_map", "call_type_categories", "cycle_calendar"]
@@ -73,6 +74,9 @@ def same_rows(got, want):
     (panels.cycle_movers, panels_sql.CYCLE_MOVERS_SQL),
     (panels.effectiveness, panels_sql.EFFECTIVENESS_SQL),
     (panels.cycle_rollup, panels_sql.CYCLE_ROLLUP_SQL),
+    (spatial.getis_ord, spatial_sql.GETIS_ORD_SQL),
+    (spatial.local_moran, spatial_sql.LOCAL_MORAN_SQL),
+    (spatial.kernel_density, spatial_sql.KERNEL_DENSITY_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
     got = [tuple(r) for r in job(spark, small_dir).collect()]
