@@ -129,10 +129,15 @@ def _components(edges: DataFrame, labels: DataFrame, spark: SparkSession) -> Dat
         cur = nxt.drop("_changed")
 
 
-def cluster_points(spark: SparkSession, data_dir: str, eps: float = 50.0, min_points: int = 5) -> DataFrame:
-    """Density clusters (core points within ``eps`` chain together; border points join the nearest core)."""
-    inputs = Inputs(spark, data_dir)
-    pts = demand_points(inputs).select("district", "event_id", "x", "y")
+def density_clusters(spark: SparkSession, pts: DataFrame, eps: float = 50.0, min_points: int = 5) -> DataFrame:
+    """Density clusters of (district, event_id, x, y) points.
+
+    A point is core when at least ``min_points`` points (itself included) lie
+    within ``eps``; core points within ``eps`` of each other share a cluster,
+    transitively; a non-core point within ``eps`` of a core point joins the
+    cluster of its nearest core point.  Identical coordinates are collapsed
+    first, so neighbour pairs are between distinct locations only.
+    """
     key = F.struct("district", "event_id")
     locs = pts.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"), F.min(key).alias("first"))
     locs = locs.withColumn("loc", F.xxhash64("x", "y"))
@@ -161,6 +166,12 @@ def cluster_points(spark: SparkSession, data_dir: str, eps: float = 50.0, min_po
     return out.select("district", "event_id", cid.alias("cluster_id"), "is_core")
 
 
+def cluster_points(spark: SparkSession, data_dir: str, eps: float = 50.0, min_points: int = 5) -> DataFrame:
+    """Density clusters of demand-call points (core points within ``eps`` chain; border points join the nearest core)."""
+    pts = demand_points(Inputs(spark, data_dir)).select("district", "event_id", "x", "y")
+    return density_clusters(spark, pts, eps, min_points)
+
+
 # ---------------------------------------------------------------- density
 
 

@@ -192,3 +192,44 @@ def test_rolling_baseline_equals_brute_force(spark, small_dir):
         assert abs(r.baseline_mean - statistics.mean(base)) < 1e-9
         assert abs(r.baseline_sd - statistics.stdev(base)) < 1e-9
         assert r.outlier == (r.baseline_sd > 0 and r.score > r.baseline_mean + 2 * r.baseline_sd)
+
+
+def test_density_clusters_equal_brute_force(spark):
+    import math
+    import random
+
+    from blockwatch.plans.spatial import density_clusters
+
+    rnd = random.Random(11)
+    pts = []
+    for c in range(6):  # made-up point clouds for the test, with repeated coordinates and stragglers
+        cx, cy = rnd.uniform(0, 2000), rnd.uniform(0, 2000)
+        for i in range(rnd.randint(2, 12)):
+            pts.append(("D1", f"c{c}-{i:02d}", round(cx + rnd.gauss(0, 25), 1), round(cy + rnd.gauss(0, 25), 1)))
+    pts += [("D1", "dup-a", 100.0, 100.0)] * 1 + [("D1", "dup-b", 100.0, 100.0), ("D1", "dup-c", 100.0, 100.0),
+                                                  ("D1", "dup-d", 100.0, 100.0), ("D2", "dup-e", 100.0, 100.0)]
+    df = spark.createDataFrame(pts, "district string, event_id string, x double, y double")
+    got = {(r.district, r.event_id): (r.cluster_id, r.is_core) for r in density_clusters(spark, df, 50.0, 5).collect()}
+
+    def near(a, b):
+        return math.hypot(a[2] - b[2], a[3] - b[3]) <= 50.0
+
+    core = {p[:2] for p in pts if sum(near(p, q) for q in pts) >= 5}
+    label = {p[:2]: p[:2] for p in pts if p[:2] in core}
+    changed = True
+    while changed:
+        changed = False
+        for p in pts:
+            for q in pts:
+                if p[:2] in core and q[:2] in core and near(p, q) and label[q[:2]] < label[p[:2]]:
+                    label[p[:2]] = label[q[:2]]
+                    changed = True
+    for p in pts:
+        k = p[:2]
+        if k in core:
+            want = label[k]
+        else:
+            cands = [(math.hypot(p[2] - q[2], p[3] - q[3]), min(r[:2] for r in pts if r[2:] == q[2:]), q[:2])
+                     for q in pts if q[:2] in core and near(p, q)]
+            want = label[min(cands)[2]] if cands else None
+        assert got[k] == ("/".join(want) if want else None, k in core), k
