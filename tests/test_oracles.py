@@ -6,8 +6,8 @@ import duckdb
 import pytest
 
 from blockwatch.plans import (
-    cleaning, cleaning_sql, cycle, cycle_sql, panels, panels_sql, persistent, persistent_sql, quality, spatial,
-    spatial_sql,
+    cleaning, cleaning_sql, cycle, cycle_sql, panels, panels_sql, persistent, persistent_sql, quality, sketches,
+    spatial, spatial_sql,
 )
 
 TABLES = ["cad_calls", "rms_reports", "dv_blocklist", "incident_type_map", "call_type_categories", "cycle_calendar"]
@@ -77,6 +77,12 @@ def same_rows(got, want):
     (spatial.getis_ord, spatial_sql.GETIS_ORD_SQL),
     (spatial.local_moran, spatial_sql.LOCAL_MORAN_SQL),
     (spatial.kernel_density, spatial_sql.KERNEL_DENSITY_SQL),
+    (cleaning.resolve_radio, cleaning_sql.RESOLVE_RADIO_SQL),
+    (cleaning.retain_repeat_goa, cleaning_sql.RETAIN_REPEAT_GOA_SQL),
+    (cleaning.triage_call_types, cleaning_sql.TRIAGE_CALL_TYPES_SQL),
+    (cleaning.rescue_case_matches, cleaning_sql.RESCUE_CASE_MATCHES_SQL),
+    (sketches.response_time_profile, cleaning_sql.RESPONSE_TIME_PROFILE_SQL),
+    (panels.cycle_confidence, cleaning_sql.CYCLE_CONFIDENCE_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
     got = [tuple(r) for r in job(spark, small_dir).collect()]
