@@ -383,3 +383,48 @@ SELECT location_key, dimension, value, n, n / sum(n) OVER (PARTITION BY location
 FROM counts
 """
 
+
+_TARGETS = ", ".join(f"('{k}', {v})" for k, v in config.POST_TARGETS.items())
+
+TOP_BY_POST_SQL = _PROFILE_CTES + f"""
+, votes AS (
+  SELECT location_key, district, {_strip('pd_zone')} AS post, count(*) AS n FROM events_full
+  WHERE source = 'CAD' AND {_strip('pd_zone')} <> '' GROUP BY ALL
+), home AS (
+  SELECT location_key, district, post FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_key ORDER BY n DESC, district, post) AS r FROM votes)
+  WHERE r = 1
+), targets(post, n) AS (VALUES {_TARGETS}
+), ranked AS (
+  SELECT h.district, h.post, p.location_key, p.persistent_risk_score,
+         row_number() OVER (PARTITION BY h.district, h.post ORDER BY p.persistent_risk_score DESC, p.location_key) AS rank
+  FROM profile p JOIN home h USING (location_key) WHERE p.confidence_band <> 'low'
+)
+SELECT r.district, r.post, CAST(r.rank AS INTEGER) AS rank, r.location_key, r.persistent_risk_score
+FROM ranked r JOIN targets t USING (post) WHERE r.rank <= t.n
+"""
+
+_LOC = _P.locality
+_B = config.BoundingBox()
+
+GEOCODE_LOCATIONS_SQL = _PROFILE_CTES + f"""
+, lines AS (
+  SELECT location_key, location_display || ', {_LOC.city}, {_LOC.state}, {_LOC.postcode}' AS single_line FROM profile
+), best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY single_line
+                                 ORDER BY CASE WHEN status = 'M' THEN 0 ELSE 1 END, score DESC,
+                                          lon NULLS FIRST, lat NULLS FIRST) AS r
+    FROM gazetteer WHERE status IN ('M', 'T')) WHERE r = 1
+), joined AS (
+  SELECT l.location_key, l.single_line, b.status, b.match_addr, b.lon, b.lat, b.score,
+         b.status IS NOT NULL AND b.lon IS NOT NULL AND b.lat IS NOT NULL AS ok
+  FROM lines l LEFT JOIN best b USING (single_line)
+)
+SELECT location_key, single_line, CASE WHEN ok THEN status ELSE 'failed' END AS geocode_status,
+       CASE WHEN ok THEN match_addr END AS match_addr, CASE WHEN ok THEN lon END AS lon,
+       CASE WHEN ok THEN lat END AS lat, CASE WHEN ok THEN score END AS score,
+       CASE WHEN ok THEN NOT (lat BETWEEN {_B.lat_min} AND {_B.lat_max} AND lon BETWEEN {_B.lon_min} AND {_B.lon_max})
+       END AS outside_box
+FROM joined
+"""

@@ -6,11 +6,12 @@ import duckdb
 import pytest
 
 from blockwatch.plans import (
-    cleaning, cleaning_sql, cycle, cycle_sql, panels, panels_sql, persistent, persistent_sql, quality, sketches,
+    cleaning, cleaning_sql, cycle, cycle_sql, linkage, panels, panels_sql, persistent, persistent_sql, quality, sketches,
     spatial, spatial_sql,
 )
 
-TABLES = ["cad_calls", "rms_reports", "dv_blocklist", "incident_type_map", "call_type_categories", "cycle_calendar"]
+TABLES = ["cad_calls", "rms_reports", "dv_blocklist", "incident_type_map", "call_type_categories", "cycle_calendar",
+          "gazetteer", "patrol_zones", "street_segments"]
 
 
 def duck(data_dir, sql):
@@ -83,6 +84,9 @@ def same_rows(got, want):
     (cleaning.rescue_case_matches, cleaning_sql.RESCUE_CASE_MATCHES_SQL),
     (sketches.response_time_profile, cleaning_sql.RESPONSE_TIME_PROFILE_SQL),
     (panels.cycle_confidence, cleaning_sql.CYCLE_CONFIDENCE_SQL),
+    (panels.top_by_post, persistent_sql.TOP_BY_POST_SQL),
+    (spatial.geocode_locations, persistent_sql.GEOCODE_LOCATIONS_SQL),
+    (linkage.precursor_links, cleaning_sql.PRECURSOR_LINKS_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
     got = [tuple(r) for r in job(spark, small_dir).collect()]
