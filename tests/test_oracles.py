@@ -87,6 +87,9 @@ def same_rows(got, want):
     (panels.top_by_post, persistent_sql.TOP_BY_POST_SQL),
     (spatial.geocode_locations, persistent_sql.GEOCODE_LOCATIONS_SQL),
     (linkage.precursor_links, cleaning_sql.PRECURSOR_LINKS_SQL),
+    (cleaning.qc_locations, cleaning_sql.QC_LOCATIONS_SQL),
+    (spatial.snap_to_streets, cleaning_sql.SNAP_TO_STREETS_SQL),
+    (spatial.assign_zones, cleaning_sql.ASSIGN_ZONES_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
     got = [tuple(r) for r in job(spark, small_dir).collect()]
