@@ -29,11 +29,12 @@ def _offsets_values(offsets) -> str:
     return ", ".join(f"({dc}, {dr})" for dc, dr in offsets)
 
 
-def getis_ord_sql(cell: float = 500.0, distance: float = 1000.0) -> str:
+def _gi_ctes(cell: float, distance: float) -> str:
+    """CTEs ending in ``gi`` (col, row, x_i, gi_z) over the whole city grid; needs ``events_full``."""
     ncols, nrows = grid_shape(cell)
     n = ncols * nrows
     offs = neighbour_offsets(cell, distance, include_self=True)
-    return _EVENT_CTES + _points_cte() + f"""
+    return _points_cte() + f"""
 , counts AS (
   SELECT CAST(floor(x / {cell}) AS BIGINT) AS col, CAST(floor(y / {cell}) AS BIGINT) AS row, count(*) AS x_i
   FROM points GROUP BY ALL
@@ -49,16 +50,20 @@ def getis_ord_sql(cell: float = 500.0, distance: float = 1000.0) -> str:
   FROM filled f JOIN offs o ON true
   JOIN filled g ON g.col = f.col + o.dc AND g.row = f.row + o.dr
   GROUP BY f.col, f.row
-), z AS (
+), gi AS (
   SELECT f.col, f.row, f.x_i,
          CASE WHEN m.s * sqrt(({n} * nb.sw - nb.sw * nb.sw) / {n - 1}) > 0
               THEN (nb.swx - m.mean * nb.sw) / (m.s * sqrt(({n} * nb.sw - nb.sw * nb.sw) / {n - 1})) ELSE 0 END AS gi_z
   FROM filled f JOIN nb USING (col, row) CROSS JOIN moments m
-)
+)"""
+
+
+def getis_ord_sql(cell: float = 500.0, distance: float = 1000.0) -> str:
+    return _EVENT_CTES + _gi_ctes(cell, distance) + """
 SELECT CAST(col AS INTEGER) AS col, CAST(row AS INTEGER) AS row, CAST(x_i AS BIGINT) AS n_points, gi_z,
        CAST(CASE WHEN abs(gi_z) >= 2.576 THEN 99 WHEN abs(gi_z) >= 1.960 THEN 95 WHEN abs(gi_z) >= 1.645 THEN 90 ELSE 0 END
             * CASE WHEN gi_z < 0 THEN -1 ELSE 1 END AS INTEGER) AS band
-FROM z
+FROM gi
 WHERE x_i > 0 OR abs(gi_z) >= 1.645
 """
 
@@ -113,3 +118,65 @@ HAVING sum(w * (1 - d2 / {radius * radius}) ^ 2) > 0
 GETIS_ORD_SQL = getis_ord_sql()
 LOCAL_MORAN_SQL = local_moran_sql()
 KERNEL_DENSITY_SQL = kernel_density_sql()
+
+
+def _centroid_ctes() -> str:
+    """CTE ``centroids`` (location_key, lat, lon, x, y) from deduplicated calls; needs the keyed-call helpers."""
+    from blockwatch.plans.cleaning_sql import _in_box, _key
+    from blockwatch.plans.persistent_sql import _dedup
+
+    lat, lon = _plain_number("latitude"), _plain_number("longitude")
+    return f"""
+, ccalls AS (
+  SELECT {_key('full_address_2')} AS location_key, {lat} AS lat, {lon} AS lon FROM {_dedup('cad_calls', 'report_number_new')}
+), centroids AS (
+  SELECT location_key, avg(lat) AS lat, avg(lon) AS lon,
+         {_FX!r} * (avg(lon) - ({_BOX.lon_min})) AS x, {_FY!r} * (avg(lat) - {_BOX.lat_min}) AS y
+  FROM ccalls WHERE location_key <> '' AND {_in_box('lat', 'lon')} GROUP BY location_key
+)"""
+
+
+def priority_overlay_sql(n: int = 50, cell: float = 500.0, z_min: float = 1.96) -> str:
+    from blockwatch.plans.persistent_sql import _PROFILE_CTES
+
+    return _PROFILE_CTES + _gi_ctes(cell, 1000.0) + _centroid_ctes() + f"""
+, top AS (
+  SELECT CAST(row_number() OVER (ORDER BY persistent_risk_score DESC, location_key) AS INTEGER) AS rank, location_key
+  FROM profile ORDER BY persistent_risk_score DESC, location_key LIMIT {n}
+)
+SELECT t.rank, t.location_key, CAST(floor(c.x / {cell}) AS INTEGER) AS col, CAST(floor(c.y / {cell}) AS INTEGER) AS row,
+       CASE WHEN c.location_key IS NULL THEN NULL ELSE coalesce(g.gi_z >= {z_min}, false) END AS in_priority_zone
+FROM top t LEFT JOIN centroids c USING (location_key)
+LEFT JOIN gi g ON g.col = CAST(floor(c.x / {cell}) AS BIGINT) AND g.row = CAST(floor(c.y / {cell}) AS BIGINT)
+"""
+
+
+def displacement_sql(inner_ft: float = 300.0, outer_ft: float = 900.0) -> str:
+    from blockwatch.plans.panels_sql import _PANEL_CTES
+
+    return _PANEL_CTES + _centroid_ctes() + f"""
+, ring AS (
+  SELECT a.location_key, b.location_key AS other FROM centroids a JOIN centroids b ON a.location_key <> b.location_key
+  WHERE sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2) BETWEEN {inner_ft} AND {outer_ft}
+), dim AS (
+  SELECT c.location_key, c.cycle_28day, c.prior FROM classified c JOIN centroids USING (location_key)
+  WHERE c.classification = 'Diminishing'
+), scored AS (
+  SELECT d.location_key, d.cycle_28day, r.other, coalesce(p.score, 0) AS s
+  FROM dim d JOIN ring r USING (location_key)
+  LEFT JOIN panel p ON p.location_key = r.other AND p.cycle_28day = d.cycle_28day
+), agg AS (
+  SELECT location_key, cycle_28day, sum(s) AS ring_score FROM scored GROUP BY ALL
+), cand AS (
+  SELECT location_key, cycle_28day, other AS candidate FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_key, cycle_28day ORDER BY s DESC, other) AS r FROM scored)
+  WHERE r = 1 AND s > 0
+)
+SELECT d.location_key, d.cycle_28day, d.prior, CAST(coalesce(a.ring_score, 0) AS BIGINT) AS ring_score,
+       coalesce(a.ring_score, 0) >= 0.5 * d.prior AS displacement_flag, c.candidate
+FROM dim d LEFT JOIN agg a USING (location_key, cycle_28day) LEFT JOIN cand c USING (location_key, cycle_28day)
+"""
+
+
+PRIORITY_OVERLAY_SQL = priority_overlay_sql()
+DISPLACEMENT_SQL = displacement_sql()

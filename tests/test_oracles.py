@@ -90,6 +90,8 @@ def same_rows(got, want):
     (cleaning.qc_locations, cleaning_sql.QC_LOCATIONS_SQL),
     (spatial.snap_to_streets, cleaning_sql.SNAP_TO_STREETS_SQL),
     (spatial.assign_zones, cleaning_sql.ASSIGN_ZONES_SQL),
+    (spatial.priority_overlay, spatial_sql.PRIORITY_OVERLAY_SQL),
+    (spatial.displacement, spatial_sql.DISPLACEMENT_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
     got = [tuple(r) for r in job(spark, small_dir).collect()]
