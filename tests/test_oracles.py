@@ -92,6 +92,8 @@ def same_rows(got, want):
     (spatial.assign_zones, cleaning_sql.ASSIGN_ZONES_SQL),
     (spatial.priority_overlay, spatial_sql.PRIORITY_OVERLAY_SQL),
     (spatial.displacement, spatial_sql.DISPLACEMENT_SQL),
+    (cleaning.complete_reports, cleaning_sql.COMPLETE_REPORTS_SQL),
+    (persistent.calibrate_confidence, cleaning_sql.CALIBRATE_CONFIDENCE_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
     got = [tuple(r) for r in job(spark, small_dir).collect()]
