@@ -94,6 +94,8 @@ def same_rows(got, want):
     (spatial.displacement, spatial_sql.DISPLACEMENT_SQL),
     (cleaning.complete_reports, cleaning_sql.COMPLETE_REPORTS_SQL),
     (persistent.calibrate_confidence, cleaning_sql.CALIBRATE_CONFIDENCE_SQL),
+    (linkage.merge_split_locations, cleaning_sql.MERGE_SPLIT_LOCATIONS_SQL),
+    (linkage.qc_coverage, cleaning_sql.QC_COVERAGE_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
     got = [tuple(r) for r in job(spark, small_dir).collect()]
