@@ -168,6 +168,7 @@ def run_cycle(spark: SparkSession, data_dir: str, out_dir: str, params: config.C
     note = {"cycle_id": params.cycle_id, "analysis_date": str(params.analysis_date),
             "call_window": [str(params.call_start), str(params.call_end)],
             "report_window": [str(params.report_start), str(params.report_end)],
-            "exclusions": counts, "locations_scored": spark.read.parquet(f"{out_dir}/scores").count()}
+            "exclusions": counts,
+            "locations_scored": spark.read.schema(scores.schema).parquet(f"{out_dir}/scores").count()}
     sinks.write_json_document(spark, note, f"{out_dir}/data_quality_note")
     return note
