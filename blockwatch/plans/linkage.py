@@ -66,7 +66,7 @@ def precursor_links(spark: SparkSession, data_dir: str, primary_days: int = 14,
         "*", block_street(F.col("report_key")).alias("street"), block_number(F.col("report_key")).alias("block"),
         bucket(F.col("report_ts")).alias("bucket"))
     j = c.join(r, ["street", "block", "bucket"])
-    secs = F.unix_timestamp(F.col("report_ts").cast("timestamp")) - F.unix_timestamp(F.col("call_ts").cast("timestamp"))
+    secs = F.timestamp_diff("SECOND", F.col("call_ts"), F.col("report_ts"))
     j = j.where((secs > 0) & (secs <= extended_days * 86400))
     days = F.timestamp_diff("DAY", F.col("call_ts"), F.col("report_ts")).cast("int")
     complete = F.timestamp_add("DAY", F.lit(extended_days), F.col("call_ts")) <= ts_literal(data_end)
