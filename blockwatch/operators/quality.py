@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blockwatch import config
 from blockwatch.functions.dates import parse_timestamp
-from blockwatch.functions.text import clean_lower, is_blank, parse_double, standard_case_number, strip_ws
+from blockwatch.functions.text import clean_lower, is_blank, parse_double, standard_case_number
 
 ERROR, WARNING, INFO = "ERROR", "WARNING", "INFO"
 FINDING_SCHEMA = "check string, severity string, n bigint, pct double, detail string"
@@ -39,10 +39,6 @@ def _unpack(agg_row: DataFrame, findings: list[Column], empty_check: str) -> Dat
     return (agg_row.select(F.inline(F.array(empty, *guarded))).where("_emit").drop("_emit"))
 
 
-def _fmt_n(c: Column) -> Column:
-    return F.format_number(c, 0)
-
-
 def _missing_share_finding(check: str, n: Column, warn_above_pct: float, what: str) -> Column:
     pct = F.lit(100.0) * n / F.col("_rows")
     sev = F.when(pct > warn_above_pct, F.lit(WARNING)).otherwise(F.lit(INFO))

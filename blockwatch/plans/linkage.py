@@ -23,7 +23,7 @@ from blockwatch.functions.text import clean_lower, offense_code
 from blockwatch.operators import events as ev
 from blockwatch.operators import exclusion
 from blockwatch.operators.profile import location_profile
-from blockwatch.plans.spatial import _components
+from blockwatch.operators.graph import connected_components
 from blockwatch.session import materialize
 from blockwatch.sources.tables import Inputs
 
@@ -91,8 +91,8 @@ def merge_split_locations(spark: SparkSession, data_dir: str, params: config.Per
     b = variants.select(F.col("location_key").alias("dst"), "n", "v", F.col("s").alias("s2"))
     pairs = a.join(b, ["n", "v"]).where((F.col("src") != F.col("dst")) & (F.levenshtein("s1", "s2") <= 1)).select(
         "src", "dst").distinct()
-    labels = _components(pairs, blocks.select(F.col("location_key").alias("node"), F.col("location_key").alias("label")),
-                         spark)
+    labels = connected_components(
+        spark, pairs, blocks.select(F.col("location_key").alias("node"), F.col("location_key").alias("label")))
     groups = labels.select(F.col("node").alias("location_key"), F.col("label").alias("_g")).join(keys, "location_key")
     canon = groups.groupBy("_g").agg(F.min_by("location_key", F.struct(-F.col("n_events"), F.col("location_key")))
                                      .alias("canonical_key"))

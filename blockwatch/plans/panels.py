@@ -19,7 +19,6 @@ from blockwatch.functions.address import add_location
 from blockwatch.functions.dates import ts_literal
 from blockwatch.functions.rules import in_box
 from blockwatch.functions.text import clean_lower, parse_double, strip_ws
-from blockwatch.operators import calendar as cal
 from blockwatch.operators import events as ev
 from blockwatch.operators import panel as pn
 from blockwatch.operators.profile import location_profile

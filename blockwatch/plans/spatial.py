@@ -20,7 +20,7 @@ from blockwatch.operators import events as ev
 from blockwatch.operators import panel as pn
 from blockwatch.operators import spatial as sp
 from blockwatch.operators.profile import PROFILE_COLUMNS, location_profile
-from blockwatch.session import checkpoint_dir, materialize
+from blockwatch.operators.graph import connected_components
 from blockwatch.sources import sinks
 from blockwatch.sources.tables import Inputs
 
@@ -110,25 +110,6 @@ def snap_to_streets(spark: SparkSession, data_dir: str, max_ft: float = 150.0) -
 # ---------------------------------------------------------------- clusters
 
 
-def _components(edges: DataFrame, labels: DataFrame, spark: SparkSession) -> DataFrame:
-    """Min-label propagation over an undirected edge list until no label changes.
-
-    ``labels`` has (node, label); ``edges`` has (src, dst) in both directions.
-    Each round cuts lineage with a checkpoint in the session's checkpoint folder.
-    """
-    cur = labels
-    while True:
-        prop = edges.join(cur.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("_nl"))
-        nxt = cur.join(prop, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label"),
-            (F.col("_nl") < F.col("label")).alias("_changed"))
-        nxt = materialize(nxt) if checkpoint_dir(spark) else nxt.cache()
-        if nxt.where("_changed").isEmpty():
-            return nxt.drop("_changed")
-        cur = nxt.drop("_changed")
-
-
 def density_clusters(spark: SparkSession, pts: DataFrame, eps: float = 50.0, min_points: int = 5) -> DataFrame:
     """Density clusters of (district, event_id, x, y) points.
 
@@ -151,7 +132,7 @@ def density_clusters(spark: SparkSession, pts: DataFrame, eps: float = 50.0, min
     edges = (pairs.join(core_ids.withColumnRenamed("loc", "loc_l"), "loc_l")
              .join(core_ids.withColumnRenamed("loc", "loc_r"), "loc_r")
              .where(F.col("loc_l") != F.col("loc_r")).select(F.col("loc_l").alias("src"), F.col("loc_r").alias("dst")))
-    labels = _components(edges, core_locs.select(F.col("loc").alias("node"), F.col("first").alias("label")), spark)
+    labels = connected_components(spark, edges, core_locs.select(F.col("loc").alias("node"), F.col("first").alias("label")))
     labels = labels.select(F.col("node").alias("loc"), "label")
     # Border locations join the cluster of their nearest core location (ties: that core's first point).
     border = (pairs.join(core.where(~F.col("is_core")).select(F.col("loc").alias("loc_l")), "loc_l")
