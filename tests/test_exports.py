@@ -56,3 +56,20 @@ def test_read_exports_tags_load_order_and_nulls(spark):
     kept = {r.report_number_new: r.source_file for r in first.collect()}
     assert kept["26-000101"].startswith("yearly/")
     assert len(kept) == 3
+
+
+def test_blocklist_csv_with_byte_order_mark(spark):
+    import datetime as dt
+
+    from blockwatch.sources.blocklist import coverage_end, listed_numbers, load_blocklist
+
+    root = tempfile.mkdtemp(prefix="run-list-")
+    with open(f"{root}/list.csv", "w", encoding="utf-8-sig") as f:
+        # Made-up case numbers for the test.
+        f.write("Case Number,source,source_date_end\n 26-000101 ,dv_case_extract,2026-03-31\n"
+                "26-000101,dv_case_extract,2026-03-31\nN/A,,\n   ,dv_roster_supplement,2026-04-16\n"
+                "26-000102a,dv_roster_supplement,2026-04-16\n")
+    bl = load_blocklist(spark, f"{root}/list.csv")
+    assert {r.case_number for r in listed_numbers(bl).collect()} == {"26-000101", "26-000102A"}
+    row = coverage_end(bl).first()
+    assert row.source_date_end == dt.date(2026, 4, 16) and row.n_rows == 5
