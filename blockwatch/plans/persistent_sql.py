@@ -428,3 +428,9 @@ SELECT location_key, single_line, CASE WHEN ok THEN status ELSE 'failed' END AS
        END AS outside_box
 FROM joined
 """
+
+# Features carry the 22 profile columns other than the key, plus the matched address.
+POINT_FEATURES_SQL = f"""
+SELECT location_key, lon, lat, CAST(23 AS INTEGER) AS n_attributes
+FROM ({GEOCODE_LOCATIONS_SQL}) WHERE geocode_status <> 'failed'
+"""

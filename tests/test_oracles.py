@@ -96,6 +96,7 @@ def same_rows(got, want):
     (persistent.calibrate_confidence, cleaning_sql.CALIBRATE_CONFIDENCE_SQL),
     (linkage.merge_split_locations, cleaning_sql.MERGE_SPLIT_LOCATIONS_SQL),
     (linkage.qc_coverage, cleaning_sql.QC_COVERAGE_SQL),
+    (spatial.point_features, persistent_sql.POINT_FEATURES_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
     got = [tuple(r) for r in job(spark, small_dir).collect()]
