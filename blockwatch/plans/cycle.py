@@ -172,3 +172,11 @@ def run_cycle(spark: SparkSession, data_dir: str, out_dir: str, params: config.C
             "locations_scored": spark.read.schema(scores.schema).parquet(f"{out_dir}/scores").count()}
     sinks.write_json_document(spark, note, f"{out_dir}/data_quality_note")
     return note
+
+
+def run_cycle_scores_backfill(spark: SparkSession, data_dir: str, out_dir: str,
+                              last_end: dt.date = dt.date(2026, 3, 31)) -> int:
+    """Writes every week's scores partitioned by cycle_id; only the cycles present are overwritten."""
+    scores = cycle_scores_backfill(spark, data_dir, last_end)
+    sinks.write_partitioned(scores, f"{out_dir}/scores", "cycle_id")
+    return spark.read.schema(scores.schema).parquet(f"{out_dir}/scores").count()

@@ -201,3 +201,12 @@ SELECT t.district, t.case_number, t.standard_case_number,
             WHEN t.dv_type THEN 'type_fallback' ELSE 'kept' END AS exclusion_reason
 FROM typed t LEFT JOIN listed l ON l.district = t.district AND l.entry = t.standard_case_number
 """
+
+
+def run_filter_funnel(spark: SparkSession, data_dir: str, out_path: str, params: config.PersistentParams = P) -> dict:
+    """Writes the stage counts with the run parameters as one JSON document."""
+    counts = [r.asDict() for r in filter_funnel(spark, data_dir, params).orderBy("feed", "stage_order").collect()]
+    doc = {"horizon_start": str(params.horizon_start), "horizon_end": str(params.horizon_end),
+           "anchor": str(params.anchor), "stages": counts}
+    sinks.write_json_document(spark, doc, out_path)
+    return doc

@@ -451,3 +451,14 @@ def run_point_features(spark: SparkSession, data_dir: str, out_path: str, params
     geo = geocode(prof, inputs.gazetteer, params.locality)
     sinks.write_lines(_features(geo), "feature", out_path)
     return {"without_point": geo.where(F.col("geocode_status") == "failed").count()}
+
+
+def run_geocode_locations(spark: SparkSession, data_dir: str, out_dir: str,
+                          params: config.PersistentParams = P) -> dict:
+    """Writes geocoded places and a run summary with the number of failed geocodes."""
+    geo = geocode_locations(spark, data_dir, params)
+    sinks.write_table(geo, f"{out_dir}/geocoded", geo.columns)
+    written = spark.read.parquet(f"{out_dir}/geocoded")
+    summary = {"places": written.count(), "failed": written.where(F.col("geocode_status") == "failed").count()}
+    sinks.write_json_document(spark, summary, f"{out_dir}/run_summary")
+    return summary

@@ -76,3 +76,18 @@ def test_cycle_gate_halts_on_stale_list(spark, tiny_dir):
     late = CycleParams(report_start=dt.date(2030, 1, 1), report_end=dt.date(2030, 1, 7))
     with pytest.raises(cycle.CycleGateError):
         cycle.cycle_scores(spark, tiny_dir, late)
+
+
+def test_summaries_of_secondary_runs(spark, tiny_dir, out_dir):
+    from blockwatch.plans import cleaning, spatial
+
+    triage = cleaning.run_triage_call_types(spark, tiny_dir, f"{out_dir}/triage")
+    assert sum(triage["status_counts"].values()) == cleaning.triage_call_types(spark, tiny_dir).count()
+    rescue = cleaning.run_rescue_case_matches(spark, tiny_dir, f"{out_dir}/rescue")
+    assert set(rescue["match_counts"]) <= {"exact", "rescued", "none"}
+    geo = spatial.run_geocode_locations(spark, tiny_dir, f"{out_dir}/geo")
+    assert read_json(f"{out_dir}/geo/run_summary")["failed"] == geo["failed"]
+    funnel = persistent.run_filter_funnel(spark, tiny_dir, f"{out_dir}/funnel")
+    assert read_json(f"{out_dir}/funnel")["stages"][0]["stage"] == funnel["stages"][0]["stage"]
+    n = cycle.run_cycle_scores_backfill(spark, tiny_dir, f"{out_dir}/backfill")
+    assert n == cycle.cycle_scores_backfill(spark, tiny_dir).count()
