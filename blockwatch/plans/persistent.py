@@ -210,3 +210,19 @@ def run_filter_funnel(spark: SparkSession, data_dir: str, out_path: str, params:
            "anchor": str(params.anchor), "stages": counts}
     sinks.write_json_document(spark, doc, out_path)
     return doc
+
+
+def run_unified_events(spark: SparkSession, data_dir: str, out_dir: str, params: config.PersistentParams = P) -> int:
+    """Writes the event table partitioned by year_month (only the months present are overwritten)."""
+    events = unified_events(spark, data_dir, params)
+    sinks.write_partitioned(events, out_dir, "year_month")
+    return spark.read.schema(events.schema).parquet(out_dir).count()
+
+
+def run_exclude_sensitive_reports(spark: SparkSession, data_dir: str, quarantine_dir: str) -> DataFrame:
+    """Writes excluded reports with their reason and load-order tags to a quarantine table; returns kept ones."""
+    screened = ev.screened_reports(Inputs(spark, data_dir))
+    sinks.write_table(exclusion.excluded(screened), quarantine_dir,
+                      ["district", "case_number", "standard_case_number", "exclusion_reason", "source_file",
+                       "source_row"])
+    return exclusion.kept(screened)

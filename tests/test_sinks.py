@@ -91,3 +91,11 @@ def test_summaries_of_secondary_runs(spark, tiny_dir, out_dir):
     assert read_json(f"{out_dir}/funnel")["stages"][0]["stage"] == funnel["stages"][0]["stage"]
     n = cycle.run_cycle_scores_backfill(spark, tiny_dir, f"{out_dir}/backfill")
     assert n == cycle.cycle_scores_backfill(spark, tiny_dir).count()
+
+
+def test_event_and_quarantine_writers(spark, tiny_dir, out_dir):
+    n = persistent.run_unified_events(spark, tiny_dir, f"{out_dir}/events")
+    assert n == persistent.unified_events(spark, tiny_dir).count()
+    kept = persistent.run_exclude_sensitive_reports(spark, tiny_dir, f"{out_dir}/quarantine")
+    quarantined = spark.read.parquet(f"{out_dir}/quarantine")
+    assert kept.count() + quarantined.count() == persistent.exclude_sensitive_reports(spark, tiny_dir).count()
