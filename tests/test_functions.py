@@ -129,3 +129,25 @@ def test_share_rounds_half_up(spark, n, total, expected):
 def test_snake_case():
     assert to_snake_case("some.Field-name") == "some_field_name"
     assert to_snake_case("FullAddress2") == "full_address2"
+
+
+def test_point_in_ring_counts_edges_as_inside(spark):
+    from blockwatch.operators.spatial import point_in_ring
+
+    square = [{"lon": 0.0, "lat": 0.0}, {"lon": 1.0, "lat": 0.0}, {"lon": 1.0, "lat": 1.0}, {"lon": 0.0, "lat": 1.0},
+              {"lon": 0.0, "lat": 0.0}]
+    pts = [(0.5, 0.5, True), (1.0, 0.5, True), (0.0, 0.0, True), (1.5, 0.5, False), (0.5, 1.0000001, False),
+           (0.999, 0.999, True)]
+    df = spark.createDataFrame([(x, y, square) for x, y, _ in pts],
+                               "x double, y double, ring array<struct<lon double, lat double>>")
+    got = [r[0] for r in df.select(point_in_ring(F.col("x"), F.col("y"), F.col("ring"))).collect()]
+    assert got == [want for _, _, want in pts]
+
+
+def test_point_segment_distance(spark):
+    from blockwatch.operators.spatial import point_segment_distance
+
+    df = spark.createDataFrame([(5.0, 3.0), (-4.0, 3.0), (13.0, 4.0)], "x double, y double")
+    seg = [F.lit(0.0), F.lit(0.0), F.lit(10.0), F.lit(0.0)]
+    got = [round(r[0], 9) for r in df.select(point_segment_distance(F.col("x"), F.col("y"), *seg)).collect()]
+    assert got == [3.0, 5.0, 5.0]
