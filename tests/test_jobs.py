@@ -233,3 +233,28 @@ def test_density_clusters_equal_brute_force(spark):
                      for q in pts if q[:2] in core and near(p, q)]
             want = label[min(cands)[2]] if cands else None
         assert got[k] == ("/".join(want) if want else None, k in core), k
+
+
+def test_approximate_summaries_meet_their_error_laws(spark, small_dir):
+    import bisect
+
+    from blockwatch.sources.tables import Inputs
+
+    calls = sketches.demand_calls(Inputs(spark, small_dir))
+    values = {}
+    for r in calls.where(F.col("response") > 0).collect():
+        values.setdefault(r.post, []).append(r.response)
+    for r in sketches.approx_response_quantiles(spark, small_dir).collect():
+        xs = sorted(values[r.post])
+        n = len(xs)
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            lo, hi = bisect.bisect_left(xs, v), bisect.bisect_right(xs, v)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+    events = cleaning.assign_cycles(spark, small_dir).join(
+        persistent.unified_events(spark, small_dir).select("source", "district", "event_id", "location_key"),
+        ["source", "district", "event_id"]).where(F.col("cycle_28day").isNotNull())
+    exact = {(r.cycle_28day, r.source): r.n for r in events.groupBy("cycle_28day", "source").agg(
+        F.count_distinct("location_key").alias("n")).collect()}
+    for r in sketches.approx_distinct_places(spark, small_dir).collect():
+        assert abs(r.n_places - exact[(r.cycle_28day, r.source)]) <= 0.05 * exact[(r.cycle_28day, r.source)]
