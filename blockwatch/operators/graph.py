@@ -1,30 +1,41 @@
-"""Connected components of an edge list by iterated min-label propagation."""
+"""Connected components of an edge list in a logarithmic number of rounds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwatch.session import checkpoint_dir, materialize
+from blockwatch.session import materialize
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Propagates the smallest label along edges until no label changes.
+    """Gives every node the smallest label of its connected component.
 
-    ``labels`` has (node, label) with a comparable label; ``edges`` has
-    (src, dst) in both directions.  Each round is a join and an aggregate; its
-    result is written to the session's checkpoint folder (or cached when none
-    is configured), so lineage stays short however many rounds a component's
-    diameter needs.
+    ``labels`` has (node, label) with a comparable label and one row per node;
+    ``edges`` has (src, dst), each pair in at least one direction.
+
+    Every round replaces a node's edges by edges to its smallest neighbour,
+    first for the larger neighbours (large star), then for the smaller ones
+    (small star).  Stars form in a number of rounds that grows with the
+    logarithm of a component's diameter, and no round makes more edges than
+    the one before.  Each round is a table in the shared checkpoint folder.
     """
-    cur = labels
+    links = materialize(edges.where("src <> dst").select(
+        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    total = None
     while True:
-        prop = edges.join(cur.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("_nl"))
-        nxt = cur.join(prop, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label"),
-            (F.col("_nl") < F.col("label")).alias("_changed"))
-        nxt = materialize(nxt) if checkpoint_dir(spark) else nxt.cache()
-        if nxt.where("_changed").isEmpty():
-            return nxt.drop("_changed")
-        cur = nxt.drop("_changed")
+        both = links.union(links.select("b", "a"))
+        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        large = both.where("b > a").join(low, "a").where("b <> low").select(F.col("low").alias("a"), "b").distinct()
+        low = large.groupBy("b").agg(F.min("a").alias("low"))
+        small = large.join(low, "b").select(
+            F.col("low").alias("a"), F.when(F.col("a") == F.col("low"), F.col("b")).otherwise(F.col("a")).alias("b"))
+        links = materialize(small.distinct())
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == total:
+            break
+        total = state
+    members = links.select(F.col("b").alias("node"), F.col("a").alias("root"))
+    rooted = labels.join(members, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = rooted.groupBy("root").agg(F.min("label").alias("label"))
+    return rooted.select("node", "root").join(smallest, "root").select("node", "label")

@@ -21,28 +21,35 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "block
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="blockwatch-ckpt-"))
+    checkpoint_dir(spark)
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder shared by the driver and all executors for intermediate tables.
+
+    A cluster names it in ``spark.checkpoint.dir``; a session that names none
+    (a local one) gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="blockwatch-ckpt-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cuts lineage by writing ``df`` as a Parquet table in the session's checkpoint folder.
+    """Cuts lineage by writing ``df`` as a Parquet table in the shared checkpoint folder.
 
     Used where a plan reads the same intermediate more than once (a two-pass
     scaling, a panel built from one event table).  The table is computed once
     and read back column-pruned; a lost executor recomputes nothing upstream.
-    Without a configured folder the plan is returned unchanged and the
-    intermediate is recomputed where it is read.
+    The table is deleted when the session's JVM ends.
     """
-    folder = df.sparkSession.sparkContext.getCheckpointDir()
-    if not folder:
-        return df
-    path = f"{folder.rstrip('/')}/blockwatch-{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/blockwatch-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
