@@ -87,11 +87,15 @@ class LanguageModel:
         scores = np.log(grams / grams.sum(1, keepdims=True)).T
         self.scores = (scores - scores.mean(1, keepdims=True)).astype(np.float32)
         allowed = scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(1, keepdims=True), 1)
-        allowed |= ~allowed.any(0)  # nothing is known of a script that no language uses
+        self.used = allowed.any(0)
+        allowed |= ~self.used  # nothing is known of a script that no language uses
         self.barred = np.where(allowed, 0, -1e3).T.astype(np.float32)
 
     def label(self, texts: list[str]) -> list[tuple[str, float, str]]:
-        """Language, share of letters in spans of it, and ``language:start:end`` of every span in code points."""
+        """Language, share of letters in spans of it, and ``language:start:end`` of every span in code points.
+
+        Letters of a script that no language uses count for none.
+        """
         if not self.langs:
             return [(UNKNOWN, 0.0, "")] * len(texts)
         at, bucket, script, ends = _trigrams(texts)
@@ -106,8 +110,8 @@ class LanguageModel:
         state = viterbi(score, begins, counts, SWITCH_PENALTY)
         doc = np.repeat(np.arange(len(texts)), counts)
         k = len(self.langs)
-        share = np.bincount(doc * k + state, weights=size, minlength=len(texts) * k).reshape(-1, k)
-        total = share.sum(1)
+        share = np.bincount(doc * k + state, weights=size * self.used[script[first]], minlength=len(texts) * k).reshape(-1, k)
+        total = np.bincount(doc, weights=size, minlength=len(texts))
         best = share.argmax(1)
         opens = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(state.astype(np.int16), prepend=-1) != 0))
         closes = np.append(opens[1:], len(state)) - 1
