@@ -43,20 +43,28 @@ CONTEXT_WORDS = r"(?i)pass|secret|token|key|auth|login|ssn|social|tax|iban|accou
 
 FEATURES = ("length", "digits", "upper", "changes", "vowels", "marks", "context", "assigned")
 EXAMPLES = 4000
-TREES = 10
+TREES = 6
 #: A threshold lets through this share of wrong candidates among the accepted ones, at most.
 FALSE_SHARE = 0.01
 
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
-def _located(text: Column, pattern: str, needs: Column | None = None) -> Column:
-    """Leftmost matches that don't overlap, as structs of ``start``, ``end`` and ``value`` in code points."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    both = F.when(F.size(matches) > 0, F.arrays_zip(matches.alias("value"), gaps.alias("gap")))
-    both = F.filter(both, lambda m: m["value"].isNotNull())  # the last gap has no match after it
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+def _locate(docs: DataFrame, source: Column, patterns: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Adds a column for each pattern: its leftmost matches that don't overlap, as ``start``, ``end`` and ``value``.
+
+    A pattern is tried on texts that meet its condition.  Places are in code points.
+    """
+    none = F.array().cast("array<string>")
+    matched = docs.withColumns({name: F.when(needs, F.regexp_extract_all(source, F.lit(pattern), F.lit(0))).otherwise(none)
+                                for name, (pattern, needs) in patterns.items()})
+    return matched.withColumns({name: _places(F.col(name), source, pattern) for name, (pattern, _) in patterns.items()})
+
+
+def _places(matches: Column, source: Column, pattern: str) -> Column:
+    gaps = F.transform(F.split(source, pattern, -1), F.length)
+    both = F.arrays_zip(matches.alias("value"), F.slice(gaps, 1, F.size(matches)).alias("gap"))
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def add(done: Column, m: Column) -> Column:
         begin = done["at"] + m["gap"]
@@ -64,8 +72,8 @@ def _located(text: Column, pattern: str, needs: Column | None = None) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), m["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    found = F.coalesce(F.aggregate(both, start, add, lambda done: done["found"]), start["found"])
-    return found if needs is None else F.when(needs, found).otherwise(start["found"])
+    found = F.aggregate(both, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
+    return F.when(F.size(matches) > 0, found).otherwise(none)
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -186,26 +194,21 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     model = CandidateModel(docs.sparkSession)
     source = F.coalesce(F.col(text), F.lit(""))
     digit = source.rlike("[0-9]")
-    found = docs
-    for kind, (pattern, needs) in BASE.items():
-        found = found.withColumn(f"_{kind}", _located(source, pattern, source.contains(needs)))
+    found = _locate(docs, source, {f"_{kind}": (pattern, source.contains(needs)) for kind, (pattern, needs) in BASE.items()})
     base = F.concat(*(_spans(_checked(F.col(f"_{kind}"), kind), kind) for kind in BASE))
     found = found.withColumn("base_spans", base).drop(*(f"_{kind}" for kind in BASE))
-
-    names = []
-    for kind, patterns in PROPOSED.items():
-        for i, pattern in enumerate(patterns):
-            names.append((kind, f"_{kind}{i}"))
-            found = found.withColumn(names[-1][1], _located(source, pattern, source.rlike(ASSIGNMENT) if (kind, i) == ("secret", 1) else digit))
+    names = [(kind, f"_{kind}{i}", pattern) for kind, patterns in PROPOSED.items() for i, pattern in enumerate(patterns)]
+    found = _locate(found, source, {name: (pattern, source.rlike(ASSIGNMENT) if pattern.startswith("(?<=") else source.rlike("[0-9]"))
+                                    for _, name, pattern in names})
     accepted = []
     for kind in PROPOSED:
-        spans = F.concat(*(F.col(name) for k, name in names if k == kind))
+        spans = F.concat(*(F.col(name) for k, name, _ in names if k == kind))
         spans = F.filter(spans, lambda s: ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
         scored = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _features(
             s["value"], F.substring(source, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS)))).alias("features")))
         kept = F.filter(scored, lambda s: model.score(s["features"]) >= model.threshold)
         accepted.append(_spans(_merged(F.array_sort(F.transform(kept, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))), kind))
-    return found.withColumn("spans", F.concat("base_spans", *accepted)).drop(*(name for _, name in names))
+    return found.withColumn("spans", F.concat("base_spans", *accepted)).drop(*(name for _, name, _ in names))
 
 
 def _merged(spans: Column) -> Column:
