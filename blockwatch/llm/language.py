@@ -83,6 +83,8 @@ class LanguageModel:
     def __init__(self, langs: list[str], counts: np.ndarray):
         """``counts``: trigram buckets, then scripts, for each language."""
         self.langs = langs
+        if not langs:
+            return
         grams, scripts = counts[:, :BUCKETS] + 0.05, counts[:, BUCKETS:]
         scores = np.log(grams / grams.sum(1, keepdims=True)).T
         self.scores = (scores - scores.mean(1, keepdims=True)).astype(np.float32)

@@ -9,8 +9,10 @@ length.  The plan's size doesn't depend on the number of documents.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -26,42 +28,65 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Words whose token ids a Python worker remembers at a time.
 REMEMBERED_WORDS = 600_000
+#: Texts that are split into words at a time.
+ENCODED_TOGETHER = 128
 #: Pieces of one length that are ranked together, about.
 RANKED_TOGETHER = 200_000
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that never join words across white space.
+    """Token ids of texts, for a tokenizer that lowers letters, splits off punctuation and marks the ends of words.
 
-    Each distinct word is encoded once and then remembered.
+    Each distinct word is encoded once and then remembered.  Words of letters
+    that end in plain punctuation, nearly all, go to the tokenizer's merges
+    together and without its patterns; it sees the others as they are.
     """
 
     #: These are white space to Python's ``split`` but not to the tokenizer.
     _odd = re.compile("[\x1c-\x1f]")
+    _punctuation = ".,;:!?#*$%&|\"()[]{}<>-+=/"
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        parts = json.loads(definition)
+        self.ends = np.zeros(max(parts["model"]["vocab"].values()) + 1, bool)
+        self.ends[[i for piece, i in parts["model"]["vocab"].items() if piece.endswith("</w>")]] = True
+        split = [{"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+        plain = parts | {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": split}, "added_tokens": []}
+        self.merges = Tokenizer.from_str(json.dumps(plain))
         self.known: dict[str, bytes] = {}
+        self.cores: dict[str, bytes] = {"": b""}
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        if self._odd.search(text):
-            return self._ids(self.tokenizer.encode(text, add_special_tokens=False))
-        words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(words)
-            return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[str]) -> None:
-        new = [w for w in set(words) if w not in self.known]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers."""
+        words = [() if self._odd.search(t) else t.split() for t in texts]
+        new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {}
-            new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known, self.cores, new = {}, {"": b""}, set().union(*words)
+        self._learn(new)
+        return [b"".join(map(self.known.__getitem__, w)) if w else self._ids(self.tokenizer.encode(t, add_special_tokens=False))
+                for w, t in zip(words, texts)]
+
+    def _learn(self, words: set[str]) -> None:
+        parts, others = [], []
+        for word in words:
+            low = word.lower()
+            core = low.rstrip(self._punctuation)
+            if core.isalpha() and (core.isascii() or "Σ" not in word and unicodedata.is_normalized("NFC", word)):
+                parts.append((word, core, low[len(core) :]))
+            else:
+                others.append(word)
+        if new := list({part for x in parts for part in x[1:]}.difference(self.cores)):
+            found = np.array(self.merges.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+            ids, begin = found.tobytes(), 0
+            for core, end in zip(new, (4 * np.flatnonzero(self.ends[found]) + 4).tolist(), strict=True):
+                self.cores[core] = ids[begin:end]
+                begin = end
+        for word, core, rest in parts:
+            self.known[word] = self.cores[core] + self.cores[rest]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[word] = self._ids(found)
 
     @staticmethod
@@ -82,10 +107,11 @@ def token_pieces(text: Column, tokenizer: str, size: int = SEQUENCE_TOKENS, end_
     def cut(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(shared.value)
         for part in parts:
-            rows = []
-            for text in part:
-                ids = encoder.encode(text or "") + end
-                rows.append((len(ids) // 4, [zlib.crc32(ids[i : i + 4 * size]) for i in range(0, len(ids), 4 * size)]))
+            texts, rows = [t or "" for t in part], []
+            for i in range(0, len(texts), ENCODED_TOGETHER):
+                for ids in encoder.encode(texts[i : i + ENCODED_TOGETHER]):
+                    ids += end
+                    rows.append((len(ids) // 4, [zlib.crc32(ids[i : i + 4 * size]) for i in range(0, len(ids), 4 * size)]))
             yield pd.DataFrame(rows, columns=["n_tokens", "crcs"])
 
     return cut(text)

@@ -156,7 +156,7 @@ class CandidateModel:
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where(~held))
         fitted = GBTClassifier(maxIter=TREES, maxDepth=3, seed=7).fit(vectors)
         self.trees = [(w, self._read(tree._call_java("rootNode"))) for w, tree in zip(fitted.treeWeights, fitted.trees)]
-        scored = rows.where(held).select("label", F.round(self.score(F.struct(*FEATURES)), 4).alias("score"))
+        scored = rows.where(held).select("label", (F.floor(10_000 * self.score(F.struct(*FEATURES))) / 10_000).alias("score"))
         counts = scored.groupBy("score").agg(F.sum("label"), F.count("*")).orderBy(F.desc("score")).collect()
         rows.unpersist()
         self.threshold, right, total = 1.0, 0.0, 0

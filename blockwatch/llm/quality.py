@@ -24,6 +24,8 @@ MAX_REPEATED_PERCENT = 50
 KEEP_FROM = 0.5
 #: No rule is taken to vote bad on more than this share of good texts.
 MAX_FALSE_ALARMS = 0.01
+#: The share of bad votes on bad texts before any are seen: such a text breaks a rule or two, not all.
+BAD_VOTES = 0.2
 
 _SPACE = b" \t\n\x0b\x0c\r"
 _INNER = bytes(range(0x80, 0xC0))  # all bytes of a character but its first
@@ -84,8 +86,8 @@ def rules() -> dict[str, Column]:
     length = c("word_chars") / words
     return {
         "symbols": low(c("n_symbols") / words, 0.02, 0.1),
-        "repeated_lines": low(c("n_dup_lines") / lines, 0.1, 0.3),
-        "repeated_words": low(c("n_repeat_words") / words, 0.1, 0.3),
+        "repeated_lines": low(c("n_dup_lines") / lines, 0.1, 0.5),
+        "repeated_words": low(c("n_repeat_words") / words, 0.1, 0.6),
         "capitals": low(c("n_upper") / letters, 0.15, 0.4),
         "word_length": vote(length, length.between(3, 8), ~length.between(2.5, 12)),
         "long_words": low(c("n_long") / words, 0.002, 0.02),
@@ -100,14 +102,14 @@ class VoteModel:
         n_rules = votes.shape[1]
         self.good = 0.8
         #: By rule: the share of bad votes among its votes on good and on bad texts.
-        self.bad_votes = np.tile([MAX_FALSE_ALARMS, 0.5], (n_rules, 1))
+        self.bad_votes = np.tile([MAX_FALSE_ALARMS, BAD_VOTES], (n_rules, 1))
         for _ in range(rounds if counts.sum() else 0):
             p = self.probability(votes)
             before = self.good
             self.good = float(((p * counts).sum() + 8) / (counts.sum() + 10))
             for k, weight in enumerate((p * counts, (1 - p) * counts)):
                 bad, voted = weight @ (votes == 2), weight @ (votes > 0)
-                self.bad_votes[:, k] = (bad + (0.01, 5)[k]) / (voted + 10)
+                self.bad_votes[:, k] = (bad + 10 * (0.001, BAD_VOTES)[k]) / (voted + 10)
             self.bad_votes[:, 0] = np.minimum(self.bad_votes[:, 0], MAX_FALSE_ALARMS)
             if abs(before - self.good) < 1e-9:
                 break
