@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockwatch.operators.joins import bounded_broadcast
 
 
 def cycle_28day(cycle_id: Column) -> Column:
@@ -23,7 +22,7 @@ def calendar_days(calendar: DataFrame) -> DataFrame:
     """(day, cycle_id, cycle_28day, start_date, end_date) for every day of every week."""
     days = calendar.select(
         "cycle_id", "start_date", "end_date", F.explode(F.sequence("start_date", "end_date")).alias("_day"))
-    return bounded_broadcast(days.withColumn("cycle_28day", cycle_28day(F.col("cycle_id"))))
+    return days.withColumn("cycle_28day", cycle_28day(F.col("cycle_id")))
 
 
 def assign_cycle(df: DataFrame, calendar: DataFrame, ts_col: str = "event_ts", how: str = "left") -> DataFrame:

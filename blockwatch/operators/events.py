@@ -43,8 +43,8 @@ REPORT_COLUMNS = [
 ]
 
 
-def _present(df: DataFrame, cols: list[str]) -> list[str]:
-    return [c for c in cols if c in df.columns]
+def _present(df: DataFrame, cols: list[str], key: list[str]) -> list[str]:
+    return [c for c in dict.fromkeys(cols) if c in df.columns and c not in key]
 
 
 def dedup_calls(calls: DataFrame, extra: list[str] = ()) -> DataFrame:
@@ -54,16 +54,19 @@ def dedup_calls(calls: DataFrame, extra: list[str] = ()) -> DataFrame:
     plain column instead of re-running the parser.
     """
     calls = calls.withColumn("_ts_call", dates.parse_timestamp(F.col("time_of_call")))
-    return first_by_load_order(calls, CALL_KEY, _present(calls, CALL_COLUMNS + list(extra) + ["_ts_call"]))
+    return first_by_load_order(calls, CALL_KEY, _present(calls, CALL_COLUMNS + list(extra) + ["_ts_call"], CALL_KEY))
 
 
-def dedup_reports(reports: DataFrame) -> DataFrame:
-    """First row per (district, case_number) in load order, with incident and report dates parsed."""
+def dedup_reports(reports: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """First row per (district, case_number) in load order, with incident and report dates parsed.
+
+    It has the default and ``extra`` columns.
+    """
     reports = reports.withColumn("_ts_incident", dates.parse_timestamp(F.col("incident_date")))
     if "report_date" in reports.columns:
         reports = reports.withColumn("_ts_report", dates.parse_timestamp(F.col("report_date")))
     return first_by_load_order(reports, REPORT_KEY,
-                               _present(reports, REPORT_COLUMNS + ["_ts_incident", "_ts_report"]))
+                               _present(reports, REPORT_COLUMNS + list(extra) + ["_ts_incident", "_ts_report"], REPORT_KEY))
 
 
 def date_calls(calls: DataFrame) -> DataFrame:

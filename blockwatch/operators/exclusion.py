@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from blockwatch.functions.rules import DV_KEYWORD_REGEX, dv_label
 from blockwatch.functions.text import clean_lower, standard_case_number, strip_ws
-from blockwatch.operators.joins import bounded_broadcast
 
 CASE_MATCH = "dv_case_match"
 TYPE_FALLBACK = "type_fallback"
@@ -57,7 +56,7 @@ def flag_by_type(df: DataFrame, vocabulary: DataFrame, columns, flag: str = "_dv
     present = [c for c in columns if c in df.columns]
     if not present:
         return df.withColumn(flag, F.lit(False))
-    vocab = bounded_broadcast(vocabulary.select(F.col("label"), F.lit(True).alias("_hit")))
+    vocab = vocabulary.select(F.col("label"), F.lit(True).alias("_hit"))
     out = df
     hits = []
     for i, c in enumerate(present):
@@ -82,7 +81,7 @@ def blocklist_entries(blocklist: DataFrame) -> DataFrame:
 def classify_exclusion(df: DataFrame, blocklist: DataFrame, vocabulary: DataFrame, id_col: str,
                        type_columns) -> DataFrame:
     """Adds ``standard_case_number`` and ``exclusion_reason`` (dv_case_match, type_fallback or kept)."""
-    entries = bounded_broadcast(blocklist_entries(blocklist).withColumn("_listed", F.lit(True)))
+    entries = blocklist_entries(blocklist).withColumn("_listed", F.lit(True))
     std = standard_case_number(F.col(id_col))
     out = df.withColumn("standard_case_number", std)
     out = out.join(

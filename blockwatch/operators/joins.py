@@ -1,24 +1,10 @@
-"""Join helpers that keep broadcasts behind a measured size."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables above this many rows are joined by shuffle instead of broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast only when a count shows it has at most ``max_rows`` rows.
-
-    Meant for lookup tables (vocabularies, calendars, exclusion lists).  Larger
-    tables fall back to a shuffle join chosen by the optimizer.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def one_row(df: DataFrame) -> DataFrame:
     """Broadcast hint for a global aggregate, which has exactly one row."""
     return F.broadcast(df)

@@ -19,7 +19,6 @@ from blockwatch.functions.rules import call_points, cycle_report_points
 from blockwatch.functions.text import offense_code
 from blockwatch.operators import events as ev
 from blockwatch.operators import exclusion
-from blockwatch.operators.joins import bounded_broadcast
 from blockwatch.sources import sinks
 from blockwatch.sources.tables import Inputs
 
@@ -64,7 +63,7 @@ def _window_days(cycles: DataFrame, start: str, end: str) -> DataFrame:
         "cycle_id", "analysis_date", F.col(end).alias("_win_end"),
         F.explode(F.sequence(F.col(start), F.col(end))).alias("_day"),
     )
-    return bounded_broadcast(days)
+    return days
 
 
 def _match(df: DataFrame, days: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ STAGE_COLUMNS = ["feed", "district", "id", "event_ts", "year_month", "quarantine
 CALL_NUMERIC = ["latitude", "longitude", "time_spent", "time_response"]
 
 
-def staged_calls(inputs: Inputs) -> DataFrame:
-    calls = ev.date_calls(ev.dedup_calls(inputs.calls, ev.CALL_DETAIL_COLUMNS))
+def staged_calls(inputs: Inputs, extra: list[str] = ()) -> DataFrame:
+    calls = ev.date_calls(ev.dedup_calls(inputs.calls, extra))
     for c in CALL_NUMERIC:
         if c in calls.columns:
             calls = calls.withColumn(c, parse_double(F.col(c)))
@@ -52,8 +52,8 @@ def staged_calls(inputs: Inputs) -> DataFrame:
         "year_month", year_month(F.col("event_ts")))
 
 
-def staged_reports(inputs: Inputs) -> DataFrame:
-    reports = ev.date_reports(ev.dedup_reports(inputs.reports), per_row_fallback=True)
+def staged_reports(inputs: Inputs, extra: list[str] = ()) -> DataFrame:
+    reports = ev.date_reports(ev.dedup_reports(inputs.reports, extra), per_row_fallback=True)
     return reports.withColumn("quarantined", F.col("event_ts").isNull()).withColumn(
         "year_month", year_month(F.col("event_ts")))
 
@@ -69,13 +69,14 @@ def stage_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stage_exports(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Writes staged calls and reports partitioned by month and the quarantined rows.
+    """Writes staged calls and reports, with all source columns, partitioned by month, and the quarantined rows.
 
     Month partitions are overwritten dynamically, so rerunning on the same
     exports gives the same tables and touches only the months it rewrites.
     """
     inputs = Inputs(spark, data_dir)
-    for name, df in (("calls", staged_calls(inputs)), ("reports", staged_reports(inputs))):
+    for name, df in (("calls", staged_calls(inputs, inputs.calls.columns)), ("reports", staged_reports(inputs, inputs.reports.columns))):
+        df = df.drop("_ts_incident", "_ts_report")
         sinks.write_partitioned(df.where(~F.col("quarantined")).drop("quarantined", "_folder_rank"),
                                 f"{out_dir}/{name}", "year_month")
         sinks.write_table(df.where(F.col("quarantined")).drop("_folder_rank"), f"{out_dir}/{name}_quarantine",

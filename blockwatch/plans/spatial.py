@@ -74,8 +74,9 @@ def assign_zones(spark: SparkSession, data_dir: str, cell_deg: float = 0.01) ->
     hits = pts.join(zcells, ["cx", "cy"]).where(sp.point_in_ring(F.col("_lon"), F.col("_lat"), F.col("ring")))
     best = hits.groupBy("district", "report_number_new").agg(
         F.min_by(F.struct("zone_id", "post"), F.col("zone_id")).alias("_z"))
-    out = pts.select("district", "report_number_new").join(best, ["district", "report_number_new"], "left")
-    return out.select("district", "report_number_new", F.col("_z.zone_id").alias("zone_id"),
+    best = best.withColumnsRenamed({"district": "_d", "report_number_new": "_n"})
+    same = F.col("district").eqNullSafe(F.col("_d")) & F.col("report_number_new").eqNullSafe(F.col("_n"))
+    return pts.join(best, same, "left").select("district", "report_number_new", F.col("_z.zone_id").alias("zone_id"),
                       F.col("_z.post").cast("int").alias("post"))
 
 
@@ -423,11 +424,8 @@ ATTRIBUTE_COLUMNS = [c for c in PROFILE_COLUMNS if c != "location_key"] + ["matc
 
 
 def _features(geocoded: DataFrame) -> DataFrame:
-    num = {"persistent_risk_score", "total_incidents", "active_weeks_count", "active_months_count",
-           "recency_weighted_incidents", "severity_weighted_incidents", "weekend_share", "weekday_share",
-           "top_dow_1_share", "top_dow_2_share", "top_time_window_1_share", "top_time_window_2_share"}
-    props = [(F.col(c).cast("string").try_cast("double") if c in num else F.coalesce(F.col(c).cast("string"), F.lit("")))
-             .alias(c) for c in ATTRIBUTE_COLUMNS]
+    numbers = {name for name, kind in geocoded.dtypes if kind.startswith(("int", "bigint", "double", "decimal"))}
+    props = [F.col(c) if c in numbers else F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ATTRIBUTE_COLUMNS]
     feats = geocoded.where(F.col("geocode_status") != "failed").select(
         "location_key", "lon", "lat", F.struct(*props).alias("properties"))
     geom = F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates"))

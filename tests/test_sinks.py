@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blockwatch.config import CycleParams
 from blockwatch.operators.profile import PROFILE_COLUMNS
-from blockwatch.plans import cycle, persistent, quality
+from blockwatch.plans import cycle, persistent, quality, spatial
 
 
 @pytest.fixture()
@@ -99,3 +99,17 @@ def test_event_and_quarantine_writers(spark, tiny_dir, out_dir):
     kept = persistent.run_exclude_sensitive_reports(spark, tiny_dir, f"{out_dir}/quarantine")
     quarantined = spark.read.parquet(f"{out_dir}/quarantine")
     assert kept.count() + quarantined.count() == persistent.exclude_sensitive_reports(spark, tiny_dir).count()
+
+
+def test_staged_and_quarantined_tables_keep_all_source_columns(spark, tiny_dir, out_dir):
+    quality.run_stage_exports(spark, tiny_dir, out_dir)
+    for name, source in (("calls", "cad_calls"), ("reports", "rms_reports")):
+        columns = set(spark.read.parquet(f"{tiny_dir}/{source}.parquet").columns) | {"event_ts", "year_month"}
+        assert set(spark.read.parquet(f"{out_dir}/{name}").columns) == columns
+        assert set(spark.read.parquet(f"{out_dir}/{name}_quarantine").columns) == columns | {"quarantined"}
+
+
+def test_feature_counts_are_whole_numbers(spark, tiny_dir, out_dir):
+    spatial.run_point_features(spark, tiny_dir, f"{out_dir}/features")
+    feature = json.loads(spark.read.text(f"{out_dir}/features").first()[0])
+    assert all(isinstance(feature["properties"][c], int) for c in ("total_incidents", "active_weeks_count", "active_months_count"))
