@@ -15,6 +15,7 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -64,7 +65,9 @@ class WordEncoder:
         words = [() if self._odd.search(t) else t.split() for t in texts]
         new = set().union(*words).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, self.cores, new = {}, {"": b""}, set().union(*words)
+            self.known, new = {}, set().union(*words)
+        if len(self.cores) > REMEMBERED_WORDS:
+            self.cores = {"": b""}
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, w)) if w else self._ids(self.tokenizer.encode(t, add_special_tokens=False))
                 for w, t in zip(words, texts)]
@@ -94,6 +97,12 @@ class WordEncoder:
         return np.array(found.ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that they share the words it remembers."""
+    return WordEncoder(definition)
+
+
 def token_pieces(text: Column, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> Column:
     """A struct of the number of tokens of each text and the CRC-32 of each piece of ``size`` tokens.
 
@@ -105,7 +114,7 @@ def token_pieces(text: Column, tokenizer: str, size: int = SEQUENCE_TOKENS, end_
 
     @F.pandas_udf("n_tokens long, crcs array<long>")
     def cut(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(shared.value)
+        encoder = _encoder(shared.value)
         for part in parts:
             texts, rows = [t or "" for t in part], []
             for i in range(0, len(texts), ENCODED_TOGETHER):
