@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwatch.llm.inputs import table
+from blockwatch.llm.inputs import columns_except, free_prefix, table
 
 #: Usual notices of each licence family.
 NOTICES = {
@@ -108,13 +108,14 @@ def find_notices(docs: DataFrame, text: str = "text") -> DataFrame:
 
     It is empty for a null or empty text.  Paragraphs are lines.  One that
     mentions licensing without being a known notice has the family ``unknown``.
-    Columns of ``docs`` are kept.
+    Other columns of ``docs`` are kept; one named ``notices`` is replaced.
     """
     model = NoticeModel(docs.sparkSession)
+    own = free_prefix(docs)
     lines = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line, i: F.struct(i.alias("paragraph"), line.alias("line")))
     lines = F.when(F.col(text).rlike(ANCHOR), F.filter(lines, lambda x: x["line"].rlike(ANCHOR)))
-    counted = F.transform("_lines", lambda x: F.struct(x["paragraph"].alias("paragraph"), _grams(x["line"]).alias("grams")))
-    scored = F.transform("_grams", lambda x: F.struct(x["paragraph"].alias("paragraph"), x["grams"].alias("grams"), model.probabilities(x["grams"]).alias("p")))
+    counted = F.transform(f"{own}lines", lambda x: F.struct(x["paragraph"].alias("paragraph"), _grams(x["line"]).alias("grams")))
+    scored = F.transform(f"{own}grams", lambda x: F.struct(x["paragraph"].alias("paragraph"), x["grams"].alias("grams"), model.probabilities(x["grams"]).alias("p")))
     templates = F.array(*(F.array(*(_grams(F.lit(notice)) for notice in NOTICES[family])) for family in model.families[:-1]))
 
     def decide(x: Column) -> Column:
@@ -125,8 +126,8 @@ def find_notices(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(family.alias("family"), top.alias("probability"), x["paragraph"].alias("paragraph"))
 
     empty = F.array().cast("array<struct<family:string,probability:double,paragraph:int>>")
-    return docs.withColumn("_lines", lines).withColumn("_grams", counted).withColumn("_scored", scored).withColumn(
-        "notices", F.coalesce(F.transform("_scored", decide), empty)).drop("_lines", "_grams", "_scored")
+    return docs.withColumn(f"{own}lines", lines).withColumn(f"{own}grams", counted).withColumn(f"{own}scored", scored).select(
+        *columns_except(docs, "notices"), F.coalesce(F.transform(f"{own}scored", decide), empty).alias("notices"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockwatch.llm.inputs import table
+from blockwatch.llm.inputs import columns_except, free_prefix, table
 from blockwatch.session import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -253,10 +253,11 @@ def plan_places(plan: list[tuple[dict[int, int], int]]) -> np.ndarray:
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``size``.
 
-    ``pieces`` is read several times, so it should be a stored table.  All its
+    ``pieces`` is read several times, so it should be a stored table.  Its other
     columns are kept, and equal rows get places of their own.
     """
-    spark = pieces.sparkSession
+    spark, own = pieces.sparkSession, free_prefix(pieces)
+    part, before, rank, at = (own + name for name in ("part", "before", "rank", "at"))
     counts = np.zeros(size + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():
         counts[length] = n
@@ -264,12 +265,11 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
     # Pieces of a length are ranked in parts, each from where the parts before it end.
     parts = int(counts.max() // RANKED_TOGETHER) + 1
-    parted = pieces.withColumn("_part", F.pmod(F.xxhash64(*pieces.columns), F.lit(parts)))
-    before = parted.groupBy("length", "_part").count().withColumn("_before", F.sum("count").over(
-        Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-    ranked = parted.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("length", "_part").orderBy(*pieces.columns)) - 1).join(
-        before.select("length", "_part", F.coalesce("_before", F.lit(0)).alias("_before")), ["length", "_part"])
+    parted = pieces.withColumn(part, F.pmod(F.xxhash64(*pieces.columns), F.lit(parts)))
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy(part).rowsBetween(Window.unboundedPreceding, -1))
+    starts = parted.groupBy("length", part).count().select("length", part, F.coalesce(earlier, F.lit(0)).alias(before))
+    ranked = parted.withColumn(rank, F.row_number().over(
+        Window.partitionBy("length", part).orderBy(*pieces.columns)) - 1).join(starts, ["length", part])
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
@@ -279,7 +279,8 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
         nth = rank.to_numpy() - row[:, 1]
         return pd.DataFrame({"sequence_id": row[:, 3] + nth // row[:, 2], "offset": row[:, 4] + nth % row[:, 2] * row[:, 0]})
 
-    return ranked.withColumn("_at", place("length", F.col("_rank") + F.col("_before"))).select(*pieces.columns, "_at.*")
+    return ranked.withColumn(at, place("length", F.col(rank) + F.col(before))).select(
+        *columns_except(pieces, "sequence_id", "offset"), f"{at}.*")
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:

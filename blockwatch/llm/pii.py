@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockwatch.llm.inputs import table
+from blockwatch.llm.inputs import columns_except, free_prefix, table
 
 #: Quantifiers with a further + never step back, so time grows with the text alone.
 #: A pattern's second item must occur in a text for the pattern to be tried.
@@ -188,27 +188,28 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     ``base_spans`` hold what the strict patterns find, by kind and then start;
     ``spans`` go on with accepted candidates that don't overlap any of them.
     Candidates of a kind that overlap each other become one span.  Both are
-    empty for null and empty texts.  Columns of ``docs`` are kept, so it must
-    not have columns with the new names.
+    empty for null and empty texts.  Other columns of ``docs`` are kept; one
+    with a new name is replaced.
     """
     model = CandidateModel(docs.sparkSession)
     source = F.coalesce(F.col(text), F.lit(""))
-    digit = source.rlike("[0-9]")
-    found = _locate(docs, source, {f"_{kind}": (pattern, source.contains(needs)) for kind, (pattern, needs) in BASE.items()})
-    base = F.concat(*(_spans(_checked(F.col(f"_{kind}"), kind), kind) for kind in BASE))
-    found = found.withColumn("base_spans", base).drop(*(f"_{kind}" for kind in BASE))
-    names = [(kind, f"_{kind}{i}", pattern) for kind, patterns in PROPOSED.items() for i, pattern in enumerate(patterns)]
+    own = free_prefix(docs)
+    found = _locate(docs, source, {own + kind: (pattern, source.contains(needs)) for kind, (pattern, needs) in BASE.items()})
+    base = F.concat(*(_spans(_checked(F.col(own + kind), kind), kind) for kind in BASE))
+    found = found.withColumn(f"{own}base", base).drop(*(own + kind for kind in BASE))
+    names = [(kind, f"{own}{kind}{i}", pattern) for kind, patterns in PROPOSED.items() for i, pattern in enumerate(patterns)]
     found = _locate(found, source, {name: (pattern, source.rlike(ASSIGNMENT) if pattern.startswith("(?<=") else source.rlike("[0-9]"))
                                     for _, name, pattern in names})
     accepted = []
     for kind in PROPOSED:
         spans = F.concat(*(F.col(name) for k, name, _ in names if k == kind))
-        spans = F.filter(spans, lambda s: ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+        spans = F.filter(spans, lambda s: ~F.exists(f"{own}base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
         scored = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _features(
             s["value"], F.substring(source, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS)))).alias("features")))
         kept = F.filter(scored, lambda s: model.score(s["features"]) >= model.threshold)
         accepted.append(_spans(_merged(F.array_sort(F.transform(kept, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))), kind))
-    return found.withColumn("spans", F.concat("base_spans", *accepted)).drop(*(name for _, name, _ in names))
+    return found.select(*columns_except(docs, "base_spans", "spans"), F.col(f"{own}base").alias("base_spans"),
+                        F.concat(f"{own}base", *accepted).alias("spans"))
 
 
 def _merged(spans: Column) -> Column:

@@ -267,3 +267,20 @@ def test_blocks_of_benchmark_items_add_up(spark, texts, monkeypatch):
 def test_hash_is_sparks(spark):
     assert spark.range(1).select(F.xxhash64(F.lit("a b c"))).first()[0] % 2**64 == xxhash.xxh64_intdigest(b"a b c", 42)
     assert hashlib.md5(b"").hexdigest() == spark.range(1).select(F.md5(F.lit(b""))).first()[0]
+
+
+def test_columns_with_clashing_names_are_kept_or_replaced(spark):
+    # Made-up rows for the test.
+    docs = spark.createDataFrame([("a@b.org, licensed under the MIT license", 1, 2, 3, 4, 5)],
+                                 "text string, _base int, _email int, spans int, notices int, _lines int")
+    found = pii.find_personal_data(docs)
+    assert found.columns == ["text", "_base", "_email", "notices", "_lines", "base_spans", "spans"]
+    row = found.first()
+    assert (row._base, row._email, row.notices) == (1, 2, 4)
+    assert [tuple(s) for s in row.base_spans] == [("email", 0, 7)]
+    row = licences.find_notices(docs).first()
+    assert (row._lines, row.spans, [n.family for n in row.notices]) == (5, 3, ["mit"])
+    pieces = spark.createDataFrame([(i, 40, 7, 8, 9) for i in range(5)], "id int, length long, _part int, offset int, count int")
+    rows = packing.pack(pieces, 100).collect()
+    assert sorted((r.id, r._part, r["count"]) for r in rows) == [(i, 7, 9) for i in range(5)]
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 5 and {r.offset for r in rows} == {0, 40}
