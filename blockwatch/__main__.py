@@ -1,11 +1,12 @@
 """Command line for the production runs.
 
-    spark-submit -m blockwatch preflight  DATA OUT [--report-start 2026-03-09]
-    spark-submit -m blockwatch stage      DATA OUT
-    spark-submit -m blockwatch persistent DATA OUT
-    spark-submit -m blockwatch cycle      DATA OUT --cycle-id CY_26C03W02 --call-start 2026-03-09 ...
+    python -m blockwatch preflight  DATA OUT [--report-start 2026-03-09]
+    python -m blockwatch stage      DATA OUT
+    python -m blockwatch persistent DATA OUT [--horizon-start 2024-01-01 --horizon-end 2026-03-31]
+    python -m blockwatch exports    DATA OUT --calls FOLDER ... --reports FOLDER ...
+    python -m blockwatch cycle      DATA OUT --cycle-id CY_26C03W02 --call-start 2026-03-09 ...
 
-The session comes from the submitting environment (master, executors,
+The session comes from the environment's Spark settings (master, executors,
 ``spark.checkpoint.dir``); nothing here assumes a local machine.
 """
 
@@ -19,7 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from blockwatch import config
-from blockwatch.plans import cycle, persistent, quality
+from blockwatch.plans import cycle, persistent, quality, records
 
 
 def _date(text: str) -> dt.date:
@@ -29,13 +30,21 @@ def _date(text: str) -> dt.date:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="blockwatch", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("preflight", "stage", "persistent", "cycle"):
+    for name in ("preflight", "stage", "persistent", "exports", "cycle"):
         p = sub.add_parser(name)
         p.add_argument("data_dir")
         p.add_argument("out_dir")
         if name == "preflight":
             p.add_argument("--report-start", type=_date, default=quality.REPORT_WINDOW_START)
+        if name in ("persistent", "exports"):
+            p.add_argument("--horizon-start", type=_date, default=config.PersistentParams.horizon_start.date())
+            p.add_argument("--horizon-end", type=_date, default=config.PersistentParams.horizon_end.date())
+        if name == "exports":
+            p.add_argument("--calls", nargs="+", required=True, help="folders of call exports")
+            p.add_argument("--reports", nargs="+", required=True, help="folders of report exports")
         if name == "cycle":
+            p.add_argument("--include-end-day", action="store_true", help="count all of each window's last day")
+            p.add_argument("--parse-currency", action="store_true", help="read stolen values such as $1,200.00")
             d = config.CycleParams()
             p.add_argument("--cycle-id", default=d.cycle_id)
             for field in ("call_start", "call_end", "report_start", "report_end", "analysis_date"):
@@ -47,12 +56,19 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "stage":
         quality.run_stage_exports(spark, args.data_dir, args.out_dir)
         return 0
-    if args.command == "persistent":
-        print(json.dumps(persistent.run_persistent(spark, args.data_dir, args.out_dir), default=str))
+    if args.command in ("persistent", "exports"):
+        day = dt.datetime.combine(args.horizon_end, dt.time())
+        horizon = config.PersistentParams(horizon_start=dt.datetime.combine(args.horizon_start, dt.time()),
+                                          horizon_end=day + dt.timedelta(days=1, seconds=-1), anchor=day)
+        if args.command == "persistent":
+            print(json.dumps(persistent.run_persistent(spark, args.data_dir, args.out_dir, horizon), default=str))
+        else:
+            records.run_score_exports(spark, args.calls, args.reports, args.data_dir, args.out_dir, horizon)
         return 0
     params = config.CycleParams(cycle_id=args.cycle_id, call_start=args.call_start, call_end=args.call_end,
                                 report_start=args.report_start, report_end=args.report_end,
-                                analysis_date=args.analysis_date)
+                                analysis_date=args.analysis_date, include_end_day=args.include_end_day,
+                                parse_currency=args.parse_currency)
     try:
         print(json.dumps(cycle.run_cycle(spark, args.data_dir, args.out_dir, params), default=str))
     except cycle.CycleGateError as err:

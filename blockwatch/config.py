@@ -185,7 +185,11 @@ class PersistentParams:
 
 @dataclass(frozen=True)
 class CycleParams:
-    """Parameters of one weekly cycle-score run.  Windows include both end days at 00:00."""
+    """Parameters of one weekly cycle-score run.
+
+    Windows end at 00:00 of their last day, unless ``include_end_day`` takes in
+    the whole of it.  ``parse_currency`` reads stolen values such as ``$1,200``.
+    """
 
     cycle_id: str = "CY_26C03W02"
     call_start: dt.date = dt.date(2026, 3, 9)
@@ -195,6 +199,8 @@ class CycleParams:
     analysis_date: dt.date = dt.date(2026, 3, 15)
     boost_min_calls: int = 3
     boost: float = 1.25
+    include_end_day: bool = False
+    parse_currency: bool = False
 
 
 # Feet per degree of latitude and the reference latitude for longitude scaling.

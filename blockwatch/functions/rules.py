@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from blockwatch import config
-from blockwatch.functions.text import clean_lower, parse_double
+from blockwatch.functions.text import clean_lower, parse_double, parse_money
 
 
 def call_points(incident: Column, rules=config.PERSISTENT_CALL_RULES) -> Column:
@@ -25,10 +25,13 @@ def report_points(code: Column, points: dict[str, int] = config.PERSISTENT_REPOR
     return F.coalesce(F.try_element_at(m, code), F.lit(0)).cast("int")
 
 
-def cycle_report_points(code: Column, value_stolen: Column) -> Column:
-    """Cycle offense points; larceny scores only when the stolen value parses and reaches the minimum."""
+def cycle_report_points(code: Column, value_stolen: Column, parse_currency: bool = False) -> Column:
+    """Cycle offense points; larceny scores only when the stolen value parses and reaches the minimum.
+
+    Plain numbers parse; ``parse_currency`` also reads amounts such as ``$1,200.00``.
+    """
     base = report_points(code, config.CYCLE_REPORT_POINTS)
-    value = F.coalesce(parse_double(value_stolen), F.lit(0.0))
+    value = F.coalesce((parse_money if parse_currency else parse_double)(value_stolen), F.lit(0.0))
     larceny = code.isin(*config.LARCENY_CODES)
     return F.when(larceny & (value < F.lit(config.LARCENY_MIN_VALUE)), F.lit(0)).otherwise(base).cast("int")
 

@@ -104,7 +104,12 @@ def flag_calls(calls: DataFrame, params: config.PersistentParams) -> DataFrame:
 
 def persistent_calls(inputs: Inputs, params: config.PersistentParams = config.PersistentParams()) -> DataFrame:
     """Kept calls of the persistent product with place keys."""
-    calls = flag_calls(date_calls(dedup_calls(inputs.calls)), params)
+    return scored_calls(date_calls(dedup_calls(inputs.calls)), params)
+
+
+def scored_calls(dated: DataFrame, params: config.PersistentParams) -> DataFrame:
+    """The calls that count, with place keys, among deduplicated and dated ones."""
+    calls = flag_calls(dated, params)
     calls = calls.where(F.col("_in_horizon") & (F.col("severity") > 0) & F.col("_citizen") & F.col("_disp_ok"))
     calls = add_location(calls, "full_address_2", params.locality)
     return calls.where(F.col("location_key") != F.lit("")).drop("_in_horizon", "_citizen", "_disp_ok")
@@ -120,8 +125,14 @@ def screened_reports(inputs: Inputs, per_row_fallback: bool = True) -> DataFrame
 def persistent_reports(inputs: Inputs, params: config.PersistentParams = config.PersistentParams(),
                        window: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
     """Kept, scored reports of the persistent product with place keys."""
+    return scored_reports(date_reports(dedup_reports(inputs.reports), True), inputs, params, window)
+
+
+def scored_reports(dated: DataFrame, inputs: Inputs, params: config.PersistentParams,
+                   window: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
+    """The reports that count, with place keys, among deduplicated and dated ones."""
     start, end = window or (params.horizon_start, params.horizon_end)
-    reports = date_reports(dedup_reports(inputs.reports), True).where(in_window(start, end))
+    reports = dated.where(in_window(start, end))
     vocab = exclusion.dv_vocabulary(inputs.type_map, inputs.call_categories)
     reports = exclusion.kept(
         exclusion.classify_exclusion(reports, inputs.blocklist, vocab, "case_number", exclusion.REPORT_TYPE_COLUMNS)

@@ -54,18 +54,18 @@ def cycle_scores_panel(events: DataFrame, calendar: DataFrame, last_end: dt.date
 def with_top_flag(panel: DataFrame, share: float = 0.10, period: str = "cycle_28day") -> DataFrame:
     """``top``: score > 0 and fewer than ``share`` of the period's scoring places score strictly higher.
 
-    Uses counts per (period, score value) and a running sum over score values,
-    so no task holds all places of a period.
+    Counts per (period, score value) give each period's lowest top score, so no
+    task holds all places of a period and places without a score meet nothing.
     """
     pos = panel.where(F.col("score") > 0)
     per_value = pos.groupBy(period, "score").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(period).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_value = per_value.withColumn("_higher", F.sum("_c").over(w) - F.col("_c"))
     totals = per_value.groupBy(period).agg(F.sum("_c").alias("_n_pos"))
-    ranks = per_value.join(totals, period).select(period, "score", "_higher", "_n_pos")
-    out = panel.join(ranks, [period, "score"], "left")
-    top = (F.col("score") > 0) & (F.col("_higher") < F.lit(share) * F.col("_n_pos"))
-    return out.withColumn("top", F.coalesce(top, F.lit(False))).drop("_higher", "_n_pos")
+    lowest = per_value.join(totals, period).where(F.col("_higher") < F.lit(share) * F.col("_n_pos")).groupBy(period).agg(
+        F.min("score").alias("_lowest"))
+    top = F.coalesce(F.col("score") >= F.col("_lowest"), F.lit(False))
+    return panel.join(F.broadcast(lowest), period, "left").withColumn("top", top).drop("_lowest")  # a row for each period
 
 
 def daily_rolling(events: DataFrame, calendar: DataFrame, last_end: dt.date = HORIZON_END,
@@ -106,8 +106,15 @@ def rolling_outliers(events: DataFrame, calendar: DataFrame, last_end: dt.date =
     return r.withColumn("outlier", F.coalesce(flag, F.lit(False)))
 
 
-def classify(panel: DataFrame, outliers: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Chronic, Persistent, Emerging, Diminishing or One-off per (place, cycle); first match wins."""
+def classify(panel: DataFrame, outliers: DataFrame, calendar: DataFrame, priority: str = "written") -> DataFrame:
+    """Chronic, Persistent, Emerging, Diminishing or One-off per (place, cycle); first match wins.
+
+    In the ``written`` order, every place that is active in both cycles is at
+    least Persistent.  ``change_first`` tests for Emerging and Diminishing before
+    that, so that a place which is still active can be either.
+    """
+    if priority not in ("written", "change_first"):
+        raise ValueError(f"unknown priority {priority!r}")
     weeks = indexed_weeks(calendar).groupBy("cycle_28day").agg(F.max_by("cycle_id", "end_date").alias("_last_week"))
     flagged = outliers.where("outlier").select("location_key", F.col("cycle_id").alias("_last_week"),
                                                F.lit(True).alias("_outlier"))
@@ -118,10 +125,10 @@ def classify(panel: DataFrame, outliers: DataFrame, calendar: DataFrame) -> Data
         F.lag("top", 2).over(w), F.lit(False))
     p = p.withColumn("_chronic", chronic)
     s, pr = F.col("score"), F.col("prior")
-    label = (F.when(F.col("_chronic"), F.lit("Chronic"))
-             .when((s > 0) & (pr > 0), F.lit("Persistent"))
-             .when(((pr > 0) & (s >= 2 * pr)) | F.coalesce(F.col("_outlier"), F.lit(False)), F.lit("Emerging"))
-             .when((pr > 0) & (s < 0.5 * pr), F.lit("Diminishing"))
-             .when(s > 0, F.lit("One-off"))
-             .otherwise(F.lit("")))
-    return p.withColumn("classification", label)
+    lasting = [((s > 0) & (pr > 0), "Persistent")]
+    changing = [(((pr > 0) & (s >= 2 * pr)) | F.coalesce(F.col("_outlier"), F.lit(False)), "Emerging"),
+                ((pr > 0) & (s < 0.5 * pr), "Diminishing")]
+    label = F.when(F.col("_chronic"), F.lit("Chronic"))
+    for rule, name in (lasting + changing if priority == "written" else changing + lasting):
+        label = label.when(rule, F.lit(name))
+    return p.withColumn("classification", label.when(s > 0, F.lit("One-off")).otherwise(F.lit("")))

@@ -9,6 +9,7 @@ every week share the same plan; a single run is a one-row cycle table.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from blockwatch.functions.rules import call_points, cycle_report_points
 from blockwatch.functions.text import offense_code
 from blockwatch.operators import events as ev
 from blockwatch.operators import exclusion
+from blockwatch.session import materialize
 from blockwatch.sources import sinks
 from blockwatch.sources.tables import Inputs
 
@@ -66,9 +68,11 @@ def _window_days(cycles: DataFrame, start: str, end: str) -> DataFrame:
     return days
 
 
-def _match(df: DataFrame, days: DataFrame) -> DataFrame:
+def _match(df: DataFrame, days: DataFrame, include_end_day: bool) -> DataFrame:
     out = df.withColumn("_day", F.to_date("event_ts")).join(days, "_day")
-    return out.where(F.col("event_ts") <= F.col("_win_end").cast("timestamp_ntz")).drop("_day", "_win_end")
+    if not include_end_day:
+        out = out.where(F.col("event_ts") <= F.col("_win_end").cast("timestamp_ntz"))
+    return out.drop("_day", "_win_end")
 
 
 def blocklist_gate(inputs: Inputs, report_start: dt.date) -> None:
@@ -81,10 +85,10 @@ def blocklist_gate(inputs: Inputs, report_start: dt.date) -> None:
 
 
 def score_cycles(inputs: Inputs, cycles: DataFrame, boost_min_calls: int = C.boost_min_calls,
-                 boost: float = C.boost) -> DataFrame:
+                 boost: float = C.boost, include_end_day: bool = False, parse_currency: bool = False) -> DataFrame:
     """Cycle scores per (cycle_id, raw call address)."""
     calls = ev.date_calls(ev.dedup_calls(inputs.calls)).where(F.col("event_ts").isNotNull())
-    calls = _match(calls, _window_days(cycles, "call_start", "call_end"))
+    calls = _match(calls, _window_days(cycles, "call_start", "call_end"), include_end_day)
     patrol = F.coalesce(F.lower(F.col("how_reported")) == F.lit("self-initiated"), F.lit(False)) \
         if "how_reported" in calls.columns else F.lit(False)
     calls = calls.where(F.col("full_address_2").isNotNull()).withColumn("_patrol", patrol)
@@ -99,12 +103,14 @@ def score_cycles(inputs: Inputs, cycles: DataFrame, boost_min_calls: int = C.boo
         F.count(F.lit(1)).alias("self_init_count"))
 
     reports = ev.date_reports(ev.dedup_reports(inputs.reports), per_row_fallback=False)
-    reports = _match(reports.where(F.col("event_ts").isNotNull()), _window_days(cycles, "report_start", "report_end"))
+    reports = _match(reports.where(F.col("event_ts").isNotNull()), _window_days(cycles, "report_start", "report_end"),
+                     include_end_day)
     vocab = exclusion.dv_vocabulary(inputs.type_map, inputs.call_categories)
     reports = exclusion.kept(exclusion.classify_exclusion(reports, inputs.blocklist, vocab, "case_number",
                                                           exclusion.REPORT_TYPE_COLUMNS))
     value = F.col("total_value_stolen") if "total_value_stolen" in reports.columns else F.lit(None).cast("string")
-    reports = reports.withColumn("_pts", cycle_report_points(offense_code(F.col("nibrs_classification")), value))
+    reports = reports.withColumn("_pts", cycle_report_points(
+        offense_code(F.col("nibrs_classification")), value, parse_currency))
     reports = reports.where((F.col("_pts") > 0) & F.col("full_address").isNotNull())
     reports = reports.withColumn("_decay", decay_weight(F.col("event_ts"), F.col("analysis_date")))
     report_agg = reports.groupBy("cycle_id", F.col("full_address").alias("location")).agg(
@@ -125,7 +131,7 @@ def cycle_scores(spark: SparkSession, data_dir: str, params: config.CycleParams
     inputs = Inputs(spark, data_dir)
     cycles = cycles_from_params(spark, params)
     blocklist_gate(inputs, params.report_start)
-    return score_cycles(inputs, cycles, params.boost_min_calls, params.boost)
+    return score_cycles(inputs, cycles, params.boost_min_calls, params.boost, params.include_end_day, params.parse_currency)
 
 
 def top_locations(spark: SparkSession, data_dir: str, n: int = 5, params: config.CycleParams = C) -> DataFrame:
@@ -152,12 +158,19 @@ def cycle_scores_backfill(spark: SparkSession, data_dir: str, last_end: dt.date
 
 
 def run_cycle(spark: SparkSession, data_dir: str, out_dir: str, params: config.CycleParams = C) -> dict:
-    """Production run: scores partitioned by cycle, excluded reports and a data-quality note."""
+    """Production run: scores partitioned by cycle, excluded reports and a data-quality note.
+
+    A rerun replaces its cycle's scores, also when nothing scores any more.
+    """
     inputs = Inputs(spark, data_dir)
-    scores = cycle_scores(spark, data_dir, params)
-    sinks.write_partitioned(scores, f"{out_dir}/scores", "cycle_id", fmt="parquet")
+    scores = materialize(cycle_scores(spark, data_dir, params))
+    partition = f"{out_dir}/scores/cycle_id={quote(params.cycle_id)}"
+    columns = [c for c in scores.columns if c != "cycle_id"]
+    sinks.write_table(scores, partition, columns)
+    report_end = params.report_end + dt.timedelta(days=1 if params.include_end_day else 0)
     reports = ev.date_reports(ev.dedup_reports(inputs.reports), per_row_fallback=False).where(
-        F.col("event_ts").between(ts_literal(params.report_start), ts_literal(params.report_end)))
+        (F.col("event_ts") >= ts_literal(params.report_start)) & (
+            F.col("event_ts") < ts_literal(report_end) if params.include_end_day else F.col("event_ts") <= ts_literal(report_end)))
     vocab = exclusion.dv_vocabulary(inputs.type_map, inputs.call_categories)
     screened = exclusion.classify_exclusion(reports, inputs.blocklist, vocab, "case_number",
                                             exclusion.REPORT_TYPE_COLUMNS)
@@ -168,14 +181,14 @@ def run_cycle(spark: SparkSession, data_dir: str, out_dir: str, params: config.C
             "call_window": [str(params.call_start), str(params.call_end)],
             "report_window": [str(params.report_start), str(params.report_end)],
             "exclusions": counts,
-            "locations_scored": spark.read.schema(scores.schema).parquet(f"{out_dir}/scores").count()}
+            "locations_scored": scores.count()}
     sinks.write_json_document(spark, note, f"{out_dir}/data_quality_note")
     return note
 
 
 def run_cycle_scores_backfill(spark: SparkSession, data_dir: str, out_dir: str,
                               last_end: dt.date = dt.date(2026, 3, 31)) -> int:
-    """Writes every week's scores partitioned by cycle_id; only the cycles present are overwritten."""
-    scores = cycle_scores_backfill(spark, data_dir, last_end)
+    """Writes every week's scores partitioned by cycle_id, and returns their number; only the cycles present are overwritten."""
+    scores = materialize(cycle_scores_backfill(spark, data_dir, last_end))
     sinks.write_partitioned(scores, f"{out_dir}/scores", "cycle_id")
-    return spark.read.schema(scores.schema).parquet(f"{out_dir}/scores").count()
+    return scores.count()

@@ -19,7 +19,7 @@ from blockwatch import config
 from blockwatch.functions.address import add_location, block_number, block_street
 from blockwatch.functions.dates import ts_literal
 from blockwatch.functions.rules import call_points
-from blockwatch.functions.text import clean_lower, offense_code
+from blockwatch.functions.text import clean_lower, offense_code, strip_ws
 from blockwatch.operators import events as ev
 from blockwatch.operators import exclusion
 from blockwatch.operators.profile import location_profile
@@ -101,34 +101,24 @@ def merge_split_locations(spark: SparkSession, data_dir: str, params: config.Per
         "location_key", F.coalesce(F.col("canonical_key"), F.col("location_key")).alias("canonical_key"), "n_events")
 
 
-# Standard spellings of call origins and dispositions: (trimmed lowercase variant, standard value).
-ORIGIN_SPELLINGS = {"911": "9-1-1", "9-1-1": "9-1-1", "self initiated": "self-initiated",
-                    "self-initiated": "self-initiated", "walk in": "walk-in", "walk-in": "walk-in"}
-DISPOSITION_SPELLINGS = {"cancelled": "canceled", "canceled": "canceled", "g.o.a.": "goa", "goa": "goa",
-                         "gone on arrival": "goa", "checked ok": "checked ok", "unfounded": "unfounded"}
-
-
-def weight_dispositions(spark: SparkSession, data_dir: str, weights: dict[str, float] | None = None,
-                        params: config.PersistentParams = P) -> DataFrame:
+def weight_dispositions(spark: SparkSession, data_dir: str, params: config.PersistentParams = P) -> DataFrame:
     """Calls with standardized origin and disposition and a disposition weight applied to their points.
 
-    ``weights`` maps standard dispositions to a multiplier; unlisted ones weigh 1.
+    Standard values and weights come from the table of call values.  Spellings
+    that it doesn't list stay as they are; dispositions without a weight count in full.
     """
-    weights = weights or {}
     inputs = Inputs(spark, data_dir)
     calls = ev.date_calls(ev.dedup_calls(inputs.calls)).where(ev.in_window(params.horizon_start, params.horizon_end))
-
-    def standard(c, table):
-        m = F.create_map(*[x for k, v in table.items() for x in (F.lit(k), F.lit(v))])
-        v = clean_lower(c)
-        return F.coalesce(F.try_element_at(m, v), v)
-
-    origin = standard(F.col("how_reported"), ORIGIN_SPELLINGS)
-    disp = standard(F.col("disposition"), DISPOSITION_SPELLINGS)
-    wmap = F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(float(v)))]) if weights else None
-    weight = F.coalesce(F.try_element_at(wmap, disp), F.lit(1.0)) if wmap is not None else F.lit(1.0)
+    values = inputs.call_values.where(F.col("raw").isNotNull())
+    for field in ("how_reported", "disposition"):
+        standard = values.where(F.col("field") == field).groupBy(clean_lower(F.col("raw")).alias(f"_{field}")).agg(
+            F.min(F.struct("standard", "weight")).alias(f"_{field}_value"))
+        calls = calls.withColumn(f"_{field}", F.coalesce(clean_lower(F.col(field)), F.lit(""))).join(standard, f"_{field}", "left")
+    weight = F.coalesce(F.col("_disposition_value.weight"), F.lit(1.0))
     pts = call_points(F.col("incident"), config.PERSISTENT_CALL_RULES)
-    return calls.select("district", "report_number_new", origin.alias("origin"), disp.alias("disposition"),
+    return calls.select("district", "report_number_new",
+                        F.coalesce("_how_reported_value.standard", strip_ws(F.col("how_reported"))).alias("origin"),
+                        F.coalesce("_disposition_value.standard", strip_ws(F.col("disposition"))).alias("disposition"),
                         pts.alias("severity"), weight.alias("weight"), (pts * weight).alias("weighted_severity"))
 
 

@@ -22,6 +22,7 @@ from blockwatch.functions.text import clean_lower, parse_double, strip_ws
 from blockwatch.operators import events as ev
 from blockwatch.operators import panel as pn
 from blockwatch.operators.profile import location_profile
+from blockwatch.plans.persistent import deployment_tier
 from blockwatch.session import materialize
 from blockwatch.sources.tables import Inputs
 
@@ -70,16 +71,17 @@ def rolling_outliers(spark: SparkSession, data_dir: str, last_end: dt.date = LAS
         "location_key", "cycle_id", "score", "baseline_mean", "baseline_sd", "outlier")
 
 
-def _classified(spark, data_dir, last_end=LAST_END):
+def _classified(spark, data_dir, last_end=LAST_END, priority="written"):
     inputs, events = _events(spark, data_dir)
     panel = pn.cycle_scores_panel(events, inputs.calendar, last_end)
     outliers = pn.rolling_outliers(events, inputs.calendar, last_end)
-    return inputs, events, pn.classify(panel, outliers, inputs.calendar)
+    return inputs, events, pn.classify(panel, outliers, inputs.calendar, priority)
 
 
-def classify_hotspots(spark: SparkSession, data_dir: str, last_end: dt.date = LAST_END) -> DataFrame:
+def classify_hotspots(spark: SparkSession, data_dir: str, last_end: dt.date = LAST_END,
+                      priority: str = "written") -> DataFrame:
     """Each place in each 28-day cycle with activity now or before, classified."""
-    _, _, c = _classified(spark, data_dir, last_end)
+    _, _, c = _classified(spark, data_dir, last_end, priority)
     return c.where((F.col("score") > 0) | (F.col("prior") > 0)).select(
         "location_key", "cycle_28day", "score", "prior", "classification")
 
@@ -170,16 +172,42 @@ def post_workload(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("location_key").alias("n_places"))
 
 
+def _home_posts(events: DataFrame) -> DataFrame:
+    """``_h``, the (district, post) that most of a place's calls name; ties go to the smallest."""
+    post = strip_ws(F.col("pd_zone"))
+    votes = (events.where((F.col("source") == "CAD") & post.isNotNull() & (post != ""))
+             .groupBy("location_key", "district", post.alias("post")).agg(F.count(F.lit(1)).alias("_n")))
+    return votes.groupBy("location_key").agg(
+        F.min_by(F.struct("district", "post"), F.struct(-F.col("_n"), F.col("district"), F.col("post"))).alias("_h"))
+
+
+def patrol_schedule(spark: SparkSession, data_dir: str, params: config.PersistentParams = P) -> DataFrame:
+    """Which places each patrol post visits on which weekday and in which time window.
+
+    Places of tier A are mandatory and those of tier B discretionary.  Each is
+    due on its busiest weekdays in its busiest window.  ``stop`` is the order of
+    visits; places without a known post form one group.
+    """
+    _, events = _events(spark, data_dir, params)
+    places = location_profile(events, params.anchor).withColumn("_tier", deployment_tier()).where(F.col("_tier") != "C")
+    due = places.join(_home_posts(events), "location_key", "left").select(
+        F.col("_h.district").alias("district"), F.col("_h.post").alias("post"),
+        F.explode(F.filter(F.array("top_dow_1", "top_dow_2"), lambda d: d != "")).alias("dow"),
+        F.col("top_time_window_1").alias("time_bin"), "location_key",
+        F.when(F.col("_tier") == "A", F.lit("Mandatory")).otherwise(F.lit("Discretionary")).alias("duty"),
+        "persistent_risk_score")
+    order = Window.partitionBy("district", "post", "dow", "time_bin").orderBy(
+        F.desc("duty"), F.desc("persistent_risk_score"), "location_key")
+    return due.select("district", "post", "dow", "time_bin", F.row_number().over(order).alias("stop"), "location_key",
+                      "duty", "persistent_risk_score")
+
+
 def top_by_post(spark: SparkSession, data_dir: str, targets: dict[str, int] | None = None,
                 params: config.PersistentParams = P) -> DataFrame:
     """Best persistent places per patrol post up to its target, skipping low-confidence places."""
     targets = targets or config.POST_TARGETS
     inputs, events = _events(spark, data_dir, params)
-    post = strip_ws(F.col("pd_zone"))
-    votes = (events.where((F.col("source") == "CAD") & post.isNotNull() & (post != ""))
-             .groupBy("location_key", "district", post.alias("post")).agg(F.count(F.lit(1)).alias("_n")))
-    home = votes.groupBy("location_key").agg(
-        F.min_by(F.struct("district", "post"), F.struct(-F.col("_n"), F.col("district"), F.col("post"))).alias("_h"))
+    home = _home_posts(events)
     prof = location_profile(events, params.anchor).where(F.col("confidence_band") != "low")
     tmap = F.create_map(*[x for k, v in targets.items() for x in (F.lit(k), F.lit(v))])
     j = prof.join(home, "location_key").select("location_key", "persistent_risk_score", "_h.district", "_h.post")
@@ -223,7 +251,7 @@ def _roster_steps(pdf: pd.DataFrame) -> pd.DataFrame:
         conf = "High" if r.n_calls >= 5 else ("Medium" if r.n_calls >= 3 else "Low")
         out_streak = 0 if r.top else out_streak + 1
         low_streak = low_streak + 1 if conf == "Low" else 0
-        down_streak = down_streak + 1 if r.classification == "Diminishing" else 0
+        down_streak = down_streak + 1 if r.score < r.prior else 0
         action = ""
         if not on and r.top and r.n_calls >= 3 and conf in ("Medium", "High"):
             on, action = True, "admit"
@@ -245,12 +273,12 @@ def hotspot_roster(spark: SparkSession, data_dir: str, last_end: dt.date = LAST_
 
     A place is admitted when it is in the citywide top 10% with at least three
     calls (medium or high confidence).  It is removed after two cycles out of
-    the top 10%, two low-confidence cycles, or two declining cycles confirmed
-    by a supervisor's validation.  Each place's series is short (one row per
+    the top 10%, two low-confidence cycles, or two cycles in a row with a lower
+    score than the one before, once a supervisor has validated the removal.  Each place's series is short (one row per
     cycle), so the walk runs per place in a grouped pandas function.
     """
     inputs, _, c = _classified(spark, data_dir, last_end)
     val = inputs.validations.groupBy("location_key", "cycle_28day").agg(F.max("validated").alias("validated"))
     c = c.join(val, ["location_key", "cycle_28day"], "left")
-    cols = ["location_key", "cycle_28day", "ci", "score", "top", "n_calls", "classification", "validated"]
+    cols = ["location_key", "cycle_28day", "ci", "score", "prior", "top", "n_calls", "classification", "validated"]
     return c.select(*cols).groupBy("location_key").applyInPandas(_roster_steps, ROSTER_SCHEMA)

@@ -17,6 +17,7 @@ from blockwatch.operators import events as ev
 from blockwatch.operators import exclusion
 from blockwatch.operators.funnel import filter_funnel as _funnel
 from blockwatch.operators.profile import PROFILE_COLUMNS, location_profile
+from blockwatch.session import materialize
 from blockwatch.sources import sinks
 from blockwatch.sources.tables import Inputs
 
@@ -95,13 +96,17 @@ def risk_classes(spark: SparkSession, data_dir: str, bounds=config.RISK_CLASS_BO
                                                               cls.alias("risk_class"))
 
 
-def deployment_tiers(spark: SparkSession, data_dir: str, params: config.PersistentParams = P) -> DataFrame:
+def deployment_tier():
     """Tier A: high confidence and risk >= 0.70; B: high or medium and >= 0.55; else C."""
     s, b = F.col("persistent_risk_score"), F.col("confidence_band")
-    tier = (F.when((b == "high") & (s >= 0.70), F.lit("A"))
+    return (F.when((b == "high") & (s >= 0.70), F.lit("A"))
             .when(b.isin("high", "medium") & (s >= 0.55), F.lit("B")).otherwise(F.lit("C")))
+
+
+def deployment_tiers(spark: SparkSession, data_dir: str, params: config.PersistentParams = P) -> DataFrame:
+    """The deployment tier of every persistent place."""
     return persistent_hotspots(spark, data_dir, params).select("location_key", "confidence_band",
-                                                              "persistent_risk_score", tier.alias("tier"))
+                                                              "persistent_risk_score", deployment_tier().alias("tier"))
 
 
 def calibrate_confidence(spark: SparkSession, data_dir: str, params: config.PersistentParams = P) -> DataFrame:
@@ -123,21 +128,20 @@ def calibrate_confidence(spark: SparkSession, data_dir: str, params: config.Pers
 def run_persistent(spark: SparkSession, data_dir: str, out_dir: str, params: config.PersistentParams = P) -> dict:
     """Production run: writes events, excluded reports, the profile, a briefing table and a run summary.
 
-    The event table is written first and read back, so the profile and its
-    sinks reuse it instead of recomputing the cleaning and exclusion plan.
+    The events are computed once.  The written event table keeps months of
+    earlier runs; the profile and the summary are of this run's events alone.
     """
     inputs = Inputs(spark, data_dir)
-    events = ev.persistent_events(inputs, params)
+    events = materialize(ev.persistent_events(inputs, params))
     sinks.write_partitioned(events, f"{out_dir}/events", "year_month")
     screened = ev.screened_reports(inputs)
     sinks.write_table(exclusion.excluded(screened), f"{out_dir}/excluded_reports",
                       ["district", "case_number", "standard_case_number", "exclusion_reason", "source_file",
                        "source_row"])
-    prof = location_profile(spark.read.parquet(f"{out_dir}/events"), params.anchor)
+    prof = materialize(location_profile(events, params.anchor))
     sinks.write_table(prof.orderBy(F.desc("persistent_risk_score"), "location_key"), f"{out_dir}/profile",
                       PROFILE_COLUMNS, fmt="csv")
-    written = spark.read.option("header", True).csv(f"{out_dir}/profile")
-    n_locations = written.count()
+    n_locations = prof.count()
     if n_locations == 0:
         raise ValueError("no locations were scored")
     brief = briefing_from_profile(prof, 10)
@@ -213,10 +217,10 @@ def run_filter_funnel(spark: SparkSession, data_dir: str, out_path: str, params:
 
 
 def run_unified_events(spark: SparkSession, data_dir: str, out_dir: str, params: config.PersistentParams = P) -> int:
-    """Writes the event table partitioned by year_month (only the months present are overwritten)."""
-    events = unified_events(spark, data_dir, params)
+    """Writes the event table partitioned by year_month, and returns its rows; only the months present are overwritten."""
+    events = materialize(unified_events(spark, data_dir, params))
     sinks.write_partitioned(events, out_dir, "year_month")
-    return spark.read.schema(events.schema).parquet(out_dir).count()
+    return events.count()
 
 
 def run_exclude_sensitive_reports(spark: SparkSession, data_dir: str, quarantine_dir: str) -> DataFrame:

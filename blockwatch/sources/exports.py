@@ -6,7 +6,7 @@ file per row of a ``mapInPandas`` batch, so every cell stays text and each row
 keeps its file name (``source_file`` as ``<folder>/<name>``) and 1-based row
 number (``source_row``) — the load order that deduplication relies on.
 Spreadsheet workbooks are read with the standard library (``zipfile`` and
-``xml.etree``): the first sheet, shared and inline strings, and cell
+``xml.etree``): the first tab, shared and inline strings, and cell
 references.  Empty files are skipped; a folder that does not exist is skipped.
 """
 
@@ -21,12 +21,15 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockwatch.session import materialize
 from blockwatch.sources.tables import normalize_columns
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_TAB_LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _REF = re.compile(r"([A-Z]+)(\d+)")
 _MISSING = ("", "N/A", "NA", "NULL", "None", "#N/A", "nan", "NaN", "n/a", "null", "<NA>")
 
@@ -39,6 +42,13 @@ def _col_index(letters: str) -> int:
 
 
 def _first_sheet(book: zipfile.ZipFile) -> str:
+    """The file of the workbook's first tab; file numbers tell nothing once tabs have been moved."""
+    if {"xl/workbook.xml", "xl/_rels/workbook.xml.rels"} <= set(book.namelist()):
+        tab = ElementTree.fromstring(book.read("xl/workbook.xml")).find("m:sheets/m:sheet", _NS)
+        for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
+            if tab is not None and link.get("Id") == tab.get(_TAB_LINK):
+                target = link.get("Target", "")
+                return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
     names = sorted(n for n in book.namelist() if n.startswith("xl/worksheets/sheet") and n.endswith(".xml"))
     return "xl/worksheets/sheet1.xml" if "xl/worksheets/sheet1.xml" in names else names[0]
 
@@ -96,26 +106,46 @@ def _decode(null_tokens: tuple[str, ...]):
     return decode
 
 
+def _files(spark: SparkSession, folders: list[str], pattern: str) -> DataFrame:
+    """The files of those folders that Spark can find."""
+    found = None
+    for folder in folders:
+        try:
+            files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        found = files if found is None else found.unionByName(files)
+    if found is None:
+        raise FileNotFoundError(f"no export folder found among {folders}")
+    return found
+
+
+def with_district(exports: DataFrame, pattern: str = r"_([A-Z]\d+)_") -> DataFrame:
+    """Takes the district from the file name where the exports have no such column."""
+    if "district" in exports.columns:
+        return exports
+    return exports.withColumn("district", F.regexp_extract("source_file", pattern, 1))
+
+
 def read_exports(spark: SparkSession, folders: list[str], pattern: str = "*.{xlsx,csv}",
                  null_tokens: tuple[str, ...] = _MISSING) -> DataFrame:
     """All export files of the given folders as one text table, headers normalized to snake_case.
 
     Cells equal to a missing-value token (``N/A``, ``NULL``, ``#N/A``...) become null.
+    Fails when the folders hold no export rows.
     """
-    present = [f for f in folders if os.path.isdir(f) or "://" in f]
-    if not present:
-        raise FileNotFoundError(f"no export folder found among {folders}")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(present).where(
-        F.col("length") > 0).select("path", "content")
-    rows = files.mapInPandas(_decode(null_tokens),
-                             "cells map<string,string>, source_file string, source_row bigint")
+    files = _files(spark, folders, pattern).where(F.col("length") > 0).select("path", "content")
+    rows = materialize(files.mapInPandas(_decode(null_tokens),
+                                         "cells map<string,string>, source_file string, source_row bigint"))
     keys = [r[0] for r in rows.select(F.explode(F.map_keys("cells"))).distinct().collect()]
+    if not keys:
+        raise FileNotFoundError(f"no export file with rows found in {folders}")
     wide = rows.select(*[F.col("cells")[k].alias(k) for k in sorted(keys)], "source_file", "source_row")
     return normalize_columns(wide)
 
 
 def export_file_sizes(spark: SparkSession, folders: list[str], pattern: str = "*.{xlsx,csv}") -> DataFrame:
     """File name and size of every export file, for coverage checks (small or empty files)."""
-    present = [f for f in folders if os.path.isdir(f) or "://" in f]
-    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(present).select(
-        "path", "length")
+    return _files(spark, folders, pattern).select("path", "length")

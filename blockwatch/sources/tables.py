@@ -58,21 +58,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass
 class Inputs:
-    """The project tables of one data folder, read lazily."""
+    """The project tables of one data folder, read lazily.
+
+    Calls and reports that were read elsewhere, such as from export files, take
+    the place of the folder's own.
+    """
 
     spark: SparkSession
     data_dir: str
+    exported_calls: DataFrame | None = None
+    exported_reports: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     @property
     def calls(self) -> DataFrame:
-        return require(normalize_columns(self.table("cad_calls")), CALL_REQUIRED, "cad_calls")
+        raw = self.table("cad_calls") if self.exported_calls is None else self.exported_calls
+        return require(normalize_columns(raw), CALL_REQUIRED, "cad_calls")
 
     @property
     def reports(self) -> DataFrame:
-        return require(normalize_columns(self.table("rms_reports")), REPORT_REQUIRED, "rms_reports")
+        raw = self.table("rms_reports") if self.exported_reports is None else self.exported_reports
+        return require(normalize_columns(raw), REPORT_REQUIRED, "rms_reports")
 
     @property
     def blocklist(self) -> DataFrame:
@@ -86,6 +94,10 @@ class Inputs:
     def call_categories(self) -> DataFrame:
         return self.table("call_type_categories")
 
+    @property
+    def call_values(self) -> DataFrame:
+        return self.table("call_value_map")
+
     @property
     def calendar(self) -> DataFrame:
         return require(self.table("cycle_calendar"), ("cycle_id", "start_date", "end_date"), "cycle_calendar")
