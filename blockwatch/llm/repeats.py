@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ RUN_SUFFIXES = 200_000
 MERGED_SUFFIXES = 100_000
 #: Bits of the filter for anchors that occur twice. Its size is fixed; beyond its capacity it lets more anchors pass.
 FILTER_BITS = 27
+#: Compression level of what tasks exchange: time is cheaper here than disks and network.
+PACKED_LEVEL = 9
 
 _POSITION = np.uint64((1 << 24) - 1)
 _BASE = 0x9E3779B97F4A7C15
@@ -173,6 +176,18 @@ def _front_coded(bucket: int, rows: list[tuple]) -> tuple:
             b"".join(s[p:] for s, p in zip(strings, prefix.tolist())), np.array(left, "<u4").tobytes(), b"".join(key), np.array(start, "<i8").tobytes())
 
 
+def _packed_runs(rows: dict[int, list[tuple]]) -> pd.DataFrame:
+    """A front-coded run of each bucket's rows, compressed for the exchange."""
+    pack = zstandard.ZstdCompressor(level=PACKED_LEVEL).compress
+    runs = (_front_coded(bucket, r) for bucket, r in rows.items())
+    return pd.DataFrame([(bucket, *map(pack, columns)) for bucket, *columns in runs], columns=RUN_COLUMNS)
+
+
+def _unpacked_runs(runs: pd.DataFrame) -> pd.DataFrame:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return runs.assign(**{c: runs[c].map(unpack) for c in RUN_COLUMNS[1:]})
+
+
 def _decoded(prefix: bytes, size: bytes, rest: bytes) -> tuple[list[bytes], list[int]]:
     strings, at, last = [], 0, b""
     prefixes = np.frombuffer(prefix, "<u4").tolist()
@@ -289,12 +304,12 @@ def repeated_ranges(text: DataFrame, length: int = REPEAT_BYTES, anchor: int = A
                     rows.setdefault(b, []).append((data[a:z] + data[f:a], a - f, keys[t], s))
                 n += len(use)
                 if n > RUN_SUFFIXES:
-                    yield pd.DataFrame([_front_coded(b, r) for b, r in rows.items()], columns=RUN_COLUMNS)
+                    yield _packed_runs(rows)
                     rows, n = {}, 0
-        yield pd.DataFrame([_front_coded(b, r) for b, r in rows.items()], columns=RUN_COLUMNS)
+        yield _packed_runs(rows)
 
     def merge(runs: pd.DataFrame) -> pd.DataFrame:
-        found = list(repeated_starts(runs, length, anchor, Hasher()))
+        found = list(repeated_starts(_unpacked_runs(runs), length, anchor, Hasher()))
         return pd.DataFrame({"key": [k for k, _, _ in found], "range": [a << 32 | b for _, a, b in found]})
 
     found = text.mapInPandas(sort, RUN).groupBy("bucket").applyInPandas(merge, "key binary, range long")
@@ -325,11 +340,18 @@ def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES, anchor: int = A
     keyed = text.withColumn("key", F.unhex(F.md5("data")))
     ranges = repeated_ranges(keyed.where(F.octet_length("data") >= length).select("key", "data"), length, anchor)
 
+    @F.pandas_udf("binary")
+    def packed(data: pd.Series) -> pd.Series:
+        return data.map(zstandard.ZstdCompressor(level=PACKED_LEVEL).compress)
+
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(data: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(d, r, length) for d, r in zip(data, ranges)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
+        unpack = zstandard.ZstdDecompressor().decompress
+        return pd.DataFrame([_cut(unpack(d), r, length) for d, r in zip(data, ranges)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return keyed.join(ranges, "key", "left").select("id", cut("data", "ranges").alias("c")).select("id", "c.*")
+    # Whole texts meet their ranges in an exchange, so they travel compressed.
+    travelling = keyed.select("id", "key", packed("data").alias("data"))
+    return travelling.join(ranges, "key", "left").select("id", cut("data", "ranges").alias("c")).select("id", "c.*")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
