@@ -11,6 +11,10 @@ without what it shares with the one before.  Runs are merged by a tree of
 losers that knows how long a prefix each suffix shares with the last one that
 came out, so no shared prefix is compared again.  Suffixes that share an
 anchor come out together, where the strings around it are compared.
+
+A passage or text with very many copies would fill one merge.  The strings
+around such common anchors are counted by their hashes instead, first within
+each task, so that no task receives more than a few rows from each other one.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ BLOCK_BYTES = 1 << 21
 #: Suffixes that a task sorts into one run, and those that one merge handles, about.
 RUN_SUFFIXES = 200_000
 MERGED_SUFFIXES = 100_000
+#: An anchor in more places than this is not merged, as one task would hold all that surrounds it.
+COMMON_PLACES = 20_000
 #: Bits of the filter for anchors that occur twice. Its size is fixed; beyond its capacity it lets more anchors pass.
 FILTER_BITS = 27
 #: Compression level of what tasks exchange: time is cheaper here than disks and network.
@@ -282,11 +288,48 @@ def _filter(counts: DataFrame) -> np.ndarray:
     return out
 
 
-def repeated_ranges(text: DataFrame, length: int = REPEAT_BYTES, anchor: int = ANCHOR_BYTES) -> DataFrame:
-    """``key`` and ``ranges`` (first start << 32 | last start) of repeated strings, for ``text`` (key, data)."""
-    counts = materialize(_anchor_counts(text, length, anchor))
-    buckets = int((counts.agg(F.sum("n")).first()[0] or 0) // MERGED_SUFFIXES) + text.sparkSession.sparkContext.defaultParallelism
-    passing = text.sparkSession.sparkContext.broadcast(_filter(counts))
+def _common_strings(text: DataFrame, common: np.ndarray, length: int, anchor: int) -> DataFrame:
+    """``key`` and ``range`` of repeated strings around the anchors whose hashes are in ``common``.
+
+    Strings that a block holds twice are settled there, and only one of them is
+    counted with those of other blocks.
+    """
+    shared = text.sparkSession.sparkContext.broadcast(common)
+
+    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = Hasher()
+        for part in parts:
+            keys = np.array([*part["key"], None], object)
+            for data, text_no, offset, sizes in blocks(list(part["data"]), length):
+                _, hashed, first, last = anchors(data, sizes, length, anchor, hasher)
+                use = np.flatnonzero(np.isin(hashed, shared.value))
+                if not len(use):
+                    continue
+                n = last[use] - first[use] + 1
+                start = np.arange(n.sum()) + np.repeat(first[use] - (np.cumsum(n) - n), n)
+                found = hasher.hashes(np.frombuffer(data, np.uint8), length)[start].view(np.int64)
+                begin = np.cumsum(sizes) - sizes
+                no = np.searchsorted(begin, start, side="right") - 1
+                place = start - begin[no] + offset[no]
+                _, one, which, times = np.unique(found, return_index=True, return_inverse=True, return_counts=True)
+                often = times[which] > 1
+                apart = (np.diff(start, prepend=-2) != 1) | (np.diff(no, prepend=-1) != 0)
+                opens = np.flatnonzero(often & (apart | ~np.append(False, often[:-1])))
+                closes = np.flatnonzero(often & (np.append(apart[1:], True) | ~np.append(often[1:], False)))
+                yield pd.DataFrame({"anchor": 0, "string": 0, "n": 0, "key": keys[text_no[no[opens]]], "range": place[opens] << 32 | place[closes]}).drop_duplicates()
+                yield pd.DataFrame({"anchor": np.repeat(hashed[use], n)[one], "string": found[one], "n": times,
+                                    "key": keys[np.where(times > 1, -1, text_no[no[one]])], "range": place[one] << 32 | place[one]})
+
+    rows = materialize(text.mapInPandas(count, "anchor long, string long, n long, key binary, range long"))
+    places = F.collect_set(F.when(F.col("key").isNotNull(), F.struct("key", "range")))
+    counted = rows.where("n > 0").groupBy("anchor", "string").agg(F.sum("n").alias("n"), places.alias("places")).where("n > 1")
+    return rows.where("n = 0").select("key", "range").unionByName(counted.select(F.explode("places").alias("p")).select("p.*"))
+
+
+def sorted_runs(text: DataFrame, buckets: int, bits: np.ndarray, common: np.ndarray, length: int, anchor: int) -> DataFrame:
+    """Front-coded runs of the suffixes at anchors that pass the filter ``bits`` and aren't in ``common``."""
+    passing = text.sparkSession.sparkContext.broadcast(bits)
+    left_out = text.sparkSession.sparkContext.broadcast(common)
 
     def sort(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher, rows, n = Hasher(), {}, 0
@@ -296,6 +339,7 @@ def repeated_ranges(text: DataFrame, length: int = REPEAT_BYTES, anchor: int = A
                 at, hashed, first, last = anchors(data, sizes, length, anchor, hasher)
                 slot = hashed.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
                 use = np.flatnonzero(passing.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+                use = use[~np.isin(hashed[use], left_out.value)]
                 begin = np.cumsum(sizes) - sizes
                 no = np.searchsorted(begin, first[use], side="right") - 1
                 start = first[use] - begin[no] + offset[no]
@@ -308,11 +352,28 @@ def repeated_ranges(text: DataFrame, length: int = REPEAT_BYTES, anchor: int = A
                     rows, n = {}, 0
         yield _packed_runs(rows)
 
+    return text.mapInPandas(sort, RUN)
+
+
+def common_anchors(counts: DataFrame) -> np.ndarray:
+    """Hashes of the anchors in more than ``COMMON_PLACES`` places."""
+    return np.array([r[0] for r in counts.where(F.col("n") > COMMON_PLACES).select("hash").toLocalIterator()], np.int64)
+
+
+def repeated_ranges(text: DataFrame, length: int = REPEAT_BYTES, anchor: int = ANCHOR_BYTES) -> DataFrame:
+    """``key`` and ``ranges`` (first start << 32 | last start) of repeated strings, for ``text`` (key, data)."""
+    counts = materialize(_anchor_counts(text, length, anchor))
+    buckets = int((counts.agg(F.sum("n")).first()[0] or 0) // MERGED_SUFFIXES) + text.sparkSession.sparkContext.defaultParallelism
+    common = common_anchors(counts)
+
     def merge(runs: pd.DataFrame) -> pd.DataFrame:
         found = list(repeated_starts(_unpacked_runs(runs), length, anchor, Hasher()))
         return pd.DataFrame({"key": [k for k, _, _ in found], "range": [a << 32 | b for _, a, b in found]})
 
-    found = text.mapInPandas(sort, RUN).groupBy("bucket").applyInPandas(merge, "key binary, range long")
+    runs = sorted_runs(text, buckets, _filter(counts), common, length, anchor)
+    found = runs.groupBy("bucket").applyInPandas(merge, "key binary, range long")
+    if len(common):
+        found = found.unionByName(_common_strings(text, common, length, anchor))
     return found.groupBy("key").agg(F.collect_set("range").alias("ranges"))
 
 

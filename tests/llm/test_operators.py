@@ -284,3 +284,22 @@ def test_columns_with_clashing_names_are_kept_or_replaced(spark):
     rows = packing.pack(pieces, 100).collect()
     assert sorted((r.id, r._part, r["count"]) for r in rows) == [(i, 7, 9) for i in range(5)]
     assert len({(r.sequence_id, r.offset) for r in rows}) == 5 and {r.offset for r in rows} == {0, 40}
+
+
+def test_copies_beyond_what_a_task_holds_are_counted_apart(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON_PLACES", 5)
+    rng = random.Random(6)
+    part = lambda n: "".join(rng.choice("abcdef ") for _ in range(n))
+    passage, copy = part(90), part(120)
+    texts = [part(rng.randint(0, 60)) + passage + part(rng.randint(0, 60)) for _ in range(20)] + [copy] * 20 + [part(80) for _ in range(5)]
+    length, count = 30, Counter(t[i : i + 30] for t in texts for i in range(len(t) - 29))
+    docs = spark.createDataFrame([*enumerate(texts)], SCHEMA).repartition(4)
+    for r in repeats.without_repeats(docs, length, 8).collect():
+        text = texts[r.id]
+        gone = [any(count[text[j : j + length]] > 1 for j in range(max(0, k - length + 1), min(k, len(text) - length) + 1)) for k in range(len(text))]
+        assert r.kept.decode() == "".join(c for c, g in zip(text, gone) if not g)
+    data = docs.select(F.unhex(F.md5("text")).alias("key"), F.col("text").cast("binary").alias("data"))
+    counts = repeats._anchor_counts(data, length, 8)
+    runs = repeats.sorted_runs(data, 1, repeats._filter(counts), repeats.common_anchors(counts), length, 8).toPandas()
+    merged = [s[:8] for r in repeats._unpacked_runs(runs).itertuples() for s in repeats._decoded(r.prefix, r.size, r.rest)[0]]
+    assert max(Counter(merged).values(), default=0) <= 5
