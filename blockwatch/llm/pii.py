@@ -29,21 +29,29 @@ BASE = {
 PROPOSED = {
     "secret": (
         r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,}+",
-        r"(?<=(?:password|passwd|secret|token|key)[ ]{0,3}[=:][ ]{0,3}[\"']?)[^\s\"',;=]{6,}+",
+        r"(?<=(?i:password|passwd|secret|token|key)[ ]{0,3}[=:][ ]{0,3}[\"']?)[^\s\"',;=]{6,}+",
     ),
     "identity": (
         r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
         r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     ),
+    # Nine to twelve digits in groups, as national phone numbers are written.
+    "phone": (
+        r"(?<![0-9A-Za-z.,+/:-])(?<![0-9] )(?=\(?(?:[0-9]\)?[ ./-]{0,2}+){9,12}+(?![0-9]))\(?[0-9]++\)?(?:(?:[ ./-]{1,2}|(?<=\)))[0-9]++)*+(?![0-9A-Za-z:-])",
+    ),
 }
 #: Texts without this have no candidate of the second secret pattern.
-ASSIGNMENT = r"(?:password|passwd|secret|token|key) {0,3}[=:]"
+ASSIGNMENT = r"(?i)(?:password|passwd|secret|token|key) {0,3}[=:]"
 CONTEXT_CHARS = 24
 CONTEXT_WORDS = r"(?i)pass|secret|token|key|auth|login|ssn|social|tax|iban|account|identity"
-
-FEATURES = ("length", "digits", "upper", "changes", "vowels", "marks", "context", "assigned")
-EXAMPLES = 4000
-TREES = 6
+CALL_WORDS = r"(?i)phone|\b(?:call|dial|tel|fax|cell|mobile|text|ring|contact)\b"
+NUMBER_WORDS = r"(?i)\b(?:order|part|serial|isbn|item|ticket|invoice|iban|account|article|number of|no)\b"
+#: An area code in brackets or a leading zero, or groups of three, three and four digits.
+NATIONAL = r"^(?:1[ .-])?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}$|^\(0[0-9]+\)|^0[1-9][0-9]{0,3}[ /-][0-9]{2,}(?: [0-9]{2,})*$"
+
+FEATURES = ("length", "digits", "upper", "changes", "vowels", "marks", "context", "assigned", "call", "numbered", "national")
+EXAMPLES = 8000
+TREES = 10
 #: A threshold lets through this share of wrong candidates among the accepted ones, at most.
 FALSE_SHARE = 0.01
 
@@ -111,7 +119,8 @@ def _features(value: Column, before: Column) -> Column:
         (F.size(F.split(value, "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")) / length).alias("changes"),
         share("AEIOUaeiou").alias("vowels"), share("+/_ -").alias("marks"),
         before.rlike(CONTEXT_WORDS).cast("double").alias("context"),
-        before.rlike("[=:] {0,3}[\"']?$").cast("double").alias("assigned"))
+        before.rlike("[=:] {0,3}[\"']?$").cast("double").alias("assigned"), before.rlike(CALL_WORDS).cast("double").alias("call"),
+        before.rlike(NUMBER_WORDS).cast("double").alias("numbered"), value.rlike(NATIONAL).cast("double").alias("national"))
 
 
 def _examples(spark: SparkSession) -> DataFrame:
@@ -129,7 +138,18 @@ def _examples(spark: SparkSession) -> DataFrame:
     prose = pick(["as shown in ", "see the ", "and then ", "of the ", "called ", "file ", "in ", "", "page "], 3)
     secret_context = pick(["password=", "token = \"", "secret: ", "api_key=", "the key ", "", "of the ", "login ", "and "], 4)
     identity_context = pick(["SSN ", "social security ", "tax id ", "IBAN ", "account ", "her identity number is "], 5)
+    call_context = pick(["call ", "phone: ", "Tel. ", "mobile ", "fax ", "reach us at ", "", "and ", "of the ", "or "], 30)
+    number_context = pick(["order ", "part no. ", "serial ", "ISBN ", "ticket ", "invoice ", "item "], 31)
+    area, exchange = (F.concat(F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(8)).cast("int") + 2, digits(2, salt + 1)) for salt in (32, 34))
+    mark = pick(["-", ".", " "], 37)
+    american = [F.concat(F.lit("("), area, F.lit(") "), exchange, F.lit("-"), digits(4, 36)), F.concat(area, mark, exchange, mark, digits(4, 36))]
+    european = F.concat(F.lit("0"), area, pick([" ", "/", "-"], 38), digits(7, 39))
     made = [
+        *((1, call_context, number) for number in (*american, european)), (1, F.lit("call "), F.concat(area, exchange, digits(4, 36))),
+        *((0, number_context, number) for number in (american[1], european)), (0, prose, F.concat(area, exchange, digits(4, 36))),
+        (0, prose, F.concat_ws(" ", digits(3, 40), digits(3, 41), digits(3, 42))), (0, prose, F.concat_ws("-", F.concat(F.lit("20"), digits(2, 43)), digits(2, 44), digits(4, 45))),
+        (0, number_context, F.concat_ws("-", F.lit("978"), digits(1, 46), digits(4, 47), digits(4, 48))), (0, F.lit("IBAN DE12 "), F.concat_ws(" ", digits(4, 49), digits(4, 50), digits(4, 51))),
+        (1, pick(["Password: ", "DB_PASSWORD=", "Secret = "], 52), F.concat(F.initcap(word), digits(4, 53))), (1, pick(["PASSWORD=", "passwd: "], 54), F.concat(word, digits(2, 55))),
         (1, secret_context, F.substring(text, 1, 40)), (1, secret_context, F.substring(text, 1, 18)),
         (1, secret_context, F.concat(F.lit("AKIA"), F.upper(F.substring(coded, 1, 16)))), (1, secret_context, F.substring(coded, 1, 32)),
         (1, F.lit("password="), F.concat(word, digits(3, 6))),

@@ -303,3 +303,12 @@ def test_copies_beyond_what_a_task_holds_are_counted_apart(spark, monkeypatch):
     runs = repeats.sorted_runs(data, 1, repeats._filter(counts), repeats.common_anchors(counts), length, 8).toPandas()
     merged = [s[:8] for r in repeats._unpacked_runs(runs).itertuples() for s in repeats._decoded(r.prefix, r.size, r.rest)[0]]
     assert max(Counter(merged).values(), default=0) <= 5
+
+
+def test_capitalised_passwords_and_national_phone_numbers(spark):
+    # Passwords and numbers are made up.
+    rows = [(1, "Password: Winter2024 is set"), (2, "export DB_PASSWORD=hunter22"), (3, "Call (555) 234-4567 now"), (4, "or 555-234-4567."), (5, "Tel. 030 1234567"),
+            (6, "order 555-234-4567"), (7, "on 2024-05-12 1030 people"), (8, "about 123 456 789 people")]
+    got = {r.id: [(s.kind, r.text[s.start : s.end]) for s in r.spans] for r in pii.find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: [("secret", "Winter2024")], 2: [("secret", "hunter22")], 3: [("phone", "(555) 234-4567")], 4: [("phone", "555-234-4567")],
+                   5: [("phone", "030 1234567")], 6: [], 7: [], 8: []}
