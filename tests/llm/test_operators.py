@@ -312,3 +312,9 @@ def test_capitalised_passwords_and_national_phone_numbers(spark):
     got = {r.id: [(s.kind, r.text[s.start : s.end]) for s in r.spans] for r in pii.find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {1: [("secret", "Winter2024")], 2: [("secret", "hunter22")], 3: [("phone", "(555) 234-4567")], 4: [("phone", "555-234-4567")],
                    5: [("phone", "030 1234567")], 6: [], 7: [], 8: []}
+
+
+def test_names_that_mention_furniture_don_t_remove_text():
+    page = ("<html><body class='has-sidebar'><article class='post category-social'><h2 id='social-impact'>Impact</h2><section id='related-work'>Work</section>"
+            "<h3 class='notice'>Note</h3><div class='share-buttons'>Share</div><div class='big sidebar'>Side</div></article></body></html>")
+    assert pages.page_blocks(page) == (["Impact", "Work", "Note"], [("Share", True), ("Side", True)])
