@@ -318,3 +318,11 @@ def test_names_that_mention_furniture_don_t_remove_text():
     page = ("<html><body class='has-sidebar'><article class='post category-social'><h2 id='social-impact'>Impact</h2><section id='related-work'>Work</section>"
             "<h3 class='notice'>Note</h3><div class='share-buttons'>Share</div><div class='big sidebar'>Side</div></article></body></html>")
     assert pages.page_blocks(page) == (["Impact", "Work", "Note"], [("Share", True), ("Side", True)])
+
+
+def test_copies_of_a_page_under_other_urls_keep_their_text(spark):
+    plain = "<div id=menu>%s</div><p>%s<p>A legal line of ten words that every page here has.</div>"
+    story = "One story of more than eight words which only this page tells"
+    rows = [(1, "http://a.b/1", plain % ("Home", story)), (2, "http://a.b/1?print=1", plain % ("Print", story)), (3, "http://a.b/2", plain % ("Home", "Something else"))]
+    got = pages.main_text(spark.createDataFrame(rows, "id long, url string, html string")).collect()
+    assert sorted((r.id, r.text) for r in got) == [(1, story), (2, story), (3, "Something else")]
