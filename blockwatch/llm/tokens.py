@@ -3,7 +3,8 @@
 The vocabulary is a trie.  Every node that can't be extended by the next
 character has a failure link to the node that holds what is left after the
 longest tokens have been taken, and the number of tokens taken on that way.
-Counting a word's tokens is then one pass over its characters.
+Counting a word's tokens is then one pass over its characters.  A character
+that no token covers counts as the bytes of its UTF-8 form, each a token.
 """
 
 from __future__ import annotations
@@ -30,47 +31,50 @@ class TokenCounter:
     def __init__(self, vocabulary: Iterable[str], word_start: str = WORD_START):
         self.word_start = word_start
         self.next: list[dict[str, int]] = [{}]
-        token = [False]
-        for piece in vocabulary:
+        cost = [0]  # tokens that a node stands for, if it ends one
+        pieces = list(vocabulary)
+        for char in sorted(set("".join(pieces))):
+            self.next[0][char] = len(self.next)
+            self.next.append({})
+            cost.append(len(char.encode()))
+        for piece in filter(None, pieces):
             node = 0
             for char in piece:
                 node = self.next[node].setdefault(char, len(self.next))
                 if node == len(self.next):
                     self.next.append({})
-                    token.append(False)
-            token[node] = token[node] or bool(piece)
-        #: Where matching goes on when a node has no next character (-1: nowhere), and the tokens taken by then.
-        self.fail, self.taken = [-1] * len(self.next), [0] * len(self.next)
+                    cost.append(0)
+            cost[node] = 1
+        #: Where matching goes on when a node has no next character, and the tokens taken by then.
+        self.fail, self.taken = [0] * len(self.next), [0] * len(self.next)
         queue = deque([0])
         while queue:
             parent = queue.popleft()
             for char, node in self.next[parent].items():
                 queue.append(node)
-                if token[node]:
-                    self.fail[node], self.taken[node] = 0, 1
+                if cost[node]:
+                    self.fail[node], self.taken[node] = 0, cost[node]
                     continue
                 back, taken = self.fail[parent], self.taken[parent]
-                while back >= 0 and char not in self.next[back]:
+                while char not in self.next[back]:
                     taken += self.taken[back]
                     back = self.fail[back]
-                if back >= 0:
-                    self.fail[node], self.taken[node] = self.next[back][char], taken
+                self.fail[node], self.taken[node] = self.next[back][char], taken
 
     def count(self, word: str) -> int:
-        """Tokens of ``word``; 1, for an unknown token, if longest matches don't cover it."""
+        """Tokens of ``word``, with those for the bytes of characters that no token covers."""
         node = total = 0
         for char in self.word_start + word:
-            while char not in self.next[node]:
+            while node and char not in self.next[node]:
                 total += self.taken[node]
                 node = self.fail[node]
-                if node < 0:
-                    return 1
-            node = self.next[node][char]
+            if char in self.next[node]:
+                node = self.next[node][char]
+            else:
+                total += len(char.encode())
         while node:
             total += self.taken[node]
             node = self.fail[node]
-            if node < 0:
-                return 1
         return total
 
 
@@ -101,7 +105,7 @@ def token_counts(text: Column, vocabulary: Iterable[str], word_start: str = WORD
 
 
 def piece_vocabulary(path: str) -> list[str]:
-    """The ordinary tokens of a sentencepiece model."""
+    """The ordinary tokens of a sentencepiece model, without those for single bytes."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)

@@ -67,9 +67,7 @@ def test_token_counts_equal_longest_match(spark, texts):
         word, n = "▁" + word, 0
         while word:
             piece = max((p for p in vocabulary if word.startswith(p)), key=len, default=None)
-            if piece is None:
-                return 1
-            word, n = word[len(piece) :], n + 1
+            word, n = word[len(piece or word[0]) :], n + (1 if piece else len(word[0].encode()))
         return n
 
     counter = tokens.TokenCounter(vocabulary)
@@ -326,3 +324,8 @@ def test_copies_of_a_page_under_other_urls_keep_their_text(spark):
     rows = [(1, "http://a.b/1", plain % ("Home", story)), (2, "http://a.b/1?print=1", plain % ("Print", story)), (3, "http://a.b/2", plain % ("Home", "Something else"))]
     got = pages.main_text(spark.createDataFrame(rows, "id long, url string, html string")).collect()
     assert sorted((r.id, r.text) for r in got) == [(1, story), (2, story), (3, "Something else")]
+
+
+def test_characters_without_a_token_count_as_bytes():
+    counter = tokens.TokenCounter(["▁", "今天", "天", "abc"])
+    assert [counter.count(w) for w in ("今天昨天", "昨", "abx", "ababc", "今")] == [1 + 1 + 3 + 1, 1 + 3, 1 + 3, 1 + 3, 1 + 3]
