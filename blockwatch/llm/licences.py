@@ -8,7 +8,7 @@ and variants of them, and then applied as column expressions.
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -47,6 +47,16 @@ OTHER = [
     "you need a license to sell food at the market", "permission was granted by the mayor to use the hall", "the nature reserve is open to the public",
     "the committee asked for permission to copy the records", "copyright and the press were the subject of the talk", "a general licence for the public house",
 ]
+#: Licence identifiers by family, as SPDX tags name them.
+IDENTIFIERS = {
+    "agpl": "AGPL-", "apache": "Apache-", "bsd": "0?BSD", "cc-by": "CC-BY-[0-9]", "cc-by-nc": "CC-BY-NC-", "cc-by-sa": "CC-BY-SA-", "gpl": "GPL-", "lgpl": "LGPL-",
+    "mit": "MIT(?:-|$)", "mpl": "MPL-", "proprietary": "LicenseRef-.*Proprietary", "public-domain": "CC0-|Unlicense$|PDDL-",
+}
+_IDENTIFIER = r"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
+TAG = rf"(?i)SPDX-License-Identifier:\s*({_IDENTIFIER}(?:\s+(?:AND|OR|WITH)\s+{_IDENTIFIER})*)"
+#: A notice may be wrapped over so many lines before and after one that mentions licensing; longer lines aren't wrapped ones.
+NEAR_LINES = 2
+WRAPPED_CHARS = 120
 #: Every notice has one of these, so other paragraphs need no features.
 ANCHOR = r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|public domain"
 #: The share of a notice's word pairs that a paragraph must hold to confirm a prediction.
@@ -107,27 +117,64 @@ def find_notices(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``notices``, an array of ``family``, ``probability`` and ``paragraph`` (its line, from 0), to ``docs``.
 
     It is empty for a null or empty text.  Paragraphs are lines.  One that
-    mentions licensing without being a known notice has the family ``unknown``.
+    mentions licensing without being a known notice is read again together with
+    the lines around it, as notices are often wrapped; a wrapped notice counts
+    once, at its first such line.  What stays unknown has the family
+    ``unknown``.  An SPDX tag gives one notice for each licence it names.
     Other columns of ``docs`` are kept; one named ``notices`` is replaced.
     """
     model = NoticeModel(docs.sparkSession)
     own = free_prefix(docs)
-    lines = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line, i: F.struct(i.alias("paragraph"), line.alias("line")))
-    lines = F.when(F.col(text).rlike(ANCHOR), F.filter(lines, lambda x: x["line"].rlike(ANCHOR)))
-    counted = F.transform(f"{own}lines", lambda x: F.struct(x["paragraph"].alias("paragraph"), _grams(x["line"]).alias("grams")))
-    scored = F.transform(f"{own}grams", lambda x: F.struct(x["paragraph"].alias("paragraph"), x["grams"].alias("grams"), model.probabilities(x["grams"]).alias("p")))
+    families = F.array(*map(F.lit, model.families))
     templates = F.array(*(F.array(*(_grams(F.lit(notice)) for notice in NOTICES[family])) for family in model.families[:-1]))
+    empty = F.array().cast("array<struct<family:string,probability:double,paragraph:int>>")
 
     def decide(x: Column) -> Column:
         top = F.array_max(F.slice(x["p"], 1, len(NOTICES)))
         place = F.array_position(x["p"], top).cast("int")
         holds = F.exists(templates[place - 1], lambda t: F.size(F.array_intersect(t, x["grams"])) >= CONFIRMED_SHARE * F.size(t))
-        family = F.when((top >= model.threshold) & holds, F.element_at(F.array(*map(F.lit, model.families)), place)).otherwise(UNKNOWN)
+        family = F.when((top >= model.threshold) & holds, F.element_at(families, place)).otherwise(UNKNOWN)
         return F.struct(family.alias("family"), top.alias("probability"), x["paragraph"].alias("paragraph"))
 
-    empty = F.array().cast("array<struct<family:string,probability:double,paragraph:int>>")
-    return docs.withColumn(f"{own}lines", lines).withColumn(f"{own}grams", counted).withColumn(f"{own}scored", scored).select(
-        *columns_except(docs, "notices"), F.coalesce(F.transform(f"{own}scored", decide), empty).alias("notices"))
+    def judged(table: DataFrame, lines: str, name: str) -> DataFrame:
+        """Adds the verdict on each of ``lines`` (paragraph, line)."""
+        counted = F.transform(lines, lambda x: F.struct(x["paragraph"].alias("paragraph"), _grams(x["line"]).alias("grams")))
+        scored = F.transform(f"{own}grams", lambda x: F.struct(x["paragraph"].alias("paragraph"), x["grams"].alias("grams"), model.probabilities(x["grams"]).alias("p")))
+        return table.withColumn(f"{own}grams", counted).withColumn(f"{own}scored", scored).withColumn(name, F.coalesce(F.transform(f"{own}scored", decide), empty))
+
+    def tagged(x: Column) -> Column:
+        names = F.regexp_replace(F.regexp_extract(x["line"], TAG, 1), r"(?i)\s+WITH\s+\S+|[()]", "")
+        family = lambda name: reduce(lambda rest, f: F.when(name.rlike(f"(?i)^(?:{IDENTIFIERS[f]})"), f).otherwise(rest), IDENTIFIERS, F.lit(UNKNOWN))
+        return F.transform(F.split(names, r"(?i)\s+(?:AND|OR)\s+"), lambda n: F.struct(
+            family(n).alias("family"), F.lit(1.0).alias("probability"), x["paragraph"].alias("paragraph")))
+
+    def around(x: Column) -> Column:
+        """The line with its neighbours, but for those that are notices themselves or too long to be wrapped."""
+        near = F.slice(f"{own}all", F.greatest(x["paragraph"] - NEAR_LINES, F.lit(0)) + 1, F.least(x["paragraph"], F.lit(NEAR_LINES)) + NEAR_LINES + 1)
+        near = F.filter(near, lambda y: (y["paragraph"] == x["paragraph"]) | (F.length(y["line"]) <= WRAPPED_CHARS) & ~F.array_contains(f"{own}settled", y["paragraph"]))
+        return F.struct(x["paragraph"].alias("paragraph"), F.array_join(F.transform(near, lambda y: y["line"]), " ").alias("line"))
+
+    def once(done: Column, n: Column) -> Column:
+        """Leaves out further lines of a wrapped notice."""
+        last = F.try_element_at(done, F.lit(-1))
+        again = (n["family"] == last["family"]) & (n["paragraph"] - last["paragraph"] <= 2 * NEAR_LINES)
+        return F.when(F.coalesce(again, F.lit(False)) & (n["family"] != UNKNOWN), done).otherwise(F.concat(done, F.array(n)))
+
+    every = F.transform(F.split(F.col(text), "\n"), lambda line, i: F.struct(i.alias("paragraph"), line.alias("line")))
+    found = docs.withColumn(f"{own}all", F.when(F.col(text).rlike(ANCHOR), every))
+    found = found.withColumn(f"{own}tags", F.coalesce(F.flatten(F.transform(F.filter(f"{own}all", lambda x: x["line"].rlike(TAG)), tagged)), empty))
+    found = found.withColumn(f"{own}lines", F.filter(f"{own}all", lambda x: x["line"].rlike(ANCHOR) & ~x["line"].rlike(TAG)))
+    found = judged(found, f"{own}lines", f"{own}alone")
+    known = F.filter(f"{own}alone", lambda n: n["family"] != UNKNOWN)
+    found = found.withColumn(f"{own}settled", F.transform(F.concat(known, f"{own}tags"), lambda n: n["paragraph"]))
+    unsettled = F.filter(f"{own}lines", lambda x: ~F.array_contains(f"{own}settled", x["paragraph"]) & (F.length(x["line"]) <= WRAPPED_CHARS))
+    found = judged(found.withColumn(f"{own}near", F.transform(unsettled, around)), f"{own}near", f"{own}wrapped")
+    wrapped = F.filter(f"{own}wrapped", lambda n: n["family"] != UNKNOWN)
+    joined = F.transform(wrapped, lambda n: n["paragraph"])
+    rest = F.filter(f"{own}alone", lambda n: ~F.array_contains(joined, n["paragraph"]))
+    notices = F.concat(rest, f"{own}tags", F.aggregate(wrapped, empty, once))
+    in_order = F.array_sort(notices, lambda a, b: a["paragraph"] - b["paragraph"])
+    return found.select(*columns_except(docs, "notices"), in_order.alias("notices"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -329,3 +329,12 @@ def test_copies_of_a_page_under_other_urls_keep_their_text(spark):
 def test_characters_without_a_token_count_as_bytes():
     counter = tokens.TokenCounter(["▁", "今天", "天", "abc"])
     assert [counter.count(w) for w in ("今天昨天", "昨", "abx", "ababc", "今")] == [1 + 1 + 3 + 1, 1 + 3, 1 + 3, 1 + 3, 1 + 3]
+
+
+def test_wrapped_notices_and_licence_tags(spark):
+    header = ("    This program is free software: you can redistribute it and/or modify\n    it under the terms of the GNU General Public License as published by\n"
+              "    the Free Software Foundation, either version 3 of the License, or\n    (at your option) any later version.\n")
+    rows = [(1, header), (2, "// SPDX-License-Identifier: MIT"), (3, "SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR Apache-2.0 */"), (4, "SPDX-License-Identifier: Zlib"),
+            (5, "Released under the MIT License.\nHer driving license was renewed.")]
+    got = {r.id: [n.family for n in r.notices] for r in licences.find_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: ["gpl"], 2: ["mit"], 3: ["gpl", "apache"], 4: ["unknown"], 5: ["mit", "unknown"]}
