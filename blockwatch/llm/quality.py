@@ -8,6 +8,7 @@ text is kept by the probability that these rates give it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from blockwatch.llm.inputs import table
 from blockwatch.session import materialize
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_long")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_long", "n_unspaced")
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 KEEP_FROM = 0.5
@@ -32,6 +33,12 @@ _INNER = bytes(range(0x80, 0xC0))  # all bytes of a character but its first
 _SYMBOLS = b"#*$%&|<>"
 _UPPER = bytes(range(65, 91))
 _LETTERS = _UPPER + bytes(range(97, 123))
+#: Characters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+#: Characters of such a script that make about one word.
+UNSPACED_WORD_CHARS = 2
+#: From this share of such characters on, the length of words between spaces says nothing.
+UNSPACED_SHARE = 0.1
 
 
 def _measure(data: bytes | None) -> tuple[int, ...]:
@@ -53,7 +60,8 @@ def _measure(data: bytes | None) -> tuple[int, ...]:
     del seen
     count = lambda chars: len(data) - len(data.translate(None, chars))
     return (len(words), len(data.translate(None, _SPACE + _INNER)), count(_SYMBOLS), len(lines) - len(set(lines)), repeated,
-            len(lines), count(_UPPER), count(_LETTERS), sum(len(w) > 30 for w in words))
+            len(lines), count(_UPPER), count(_LETTERS), sum(len(w) > 30 and len(w.translate(None, _INNER)) > 30 for w in words),
+            0 if data.isascii() else sum(map(len, _UNSPACED.findall(data.decode(errors="replace")))))
 
 
 def measures(text: Column) -> Column:
@@ -61,7 +69,9 @@ def measures(text: Column) -> Column:
 
     Words are split at ASCII white space.  ``n_dup_lines`` are lines with a word
     that equal an earlier line, ``n_repeat_words`` the words in windows of
-    three words that occur twice or more, the first time included.
+    three words that occur twice or more, the first time included.  ``n_long``
+    are words of more than 30 characters, ``n_unspaced`` the characters of
+    scripts that don't separate words.
     """
 
     @F.pandas_udf(", ".join(f"{m} long" for m in MEASURES))
@@ -72,6 +82,11 @@ def measures(text: Column) -> Column:
     return measure(text.cast("binary"))
 
 
+def word_count() -> Column:
+    """Words by ``measures``, where text in a script without spaces counts by its characters."""
+    return F.col("n_words") + F.floor(F.col("n_unspaced") / UNSPACED_WORD_CHARS)
+
+
 def rules() -> dict[str, Column]:
     """Votes on the columns of ``measures``: 1 is good, 2 is bad, 0 abstains."""
     c = F.col
@@ -83,14 +98,15 @@ def rules() -> dict[str, Column]:
         return vote(value, value <= good, value >= bad)
 
     words, lines, letters = (F.nullif(c(x), F.lit(0)) for x in ("n_words", "n_lines", "n_letters"))
-    length = c("word_chars") / words
+    spaced = c("n_unspaced") < UNSPACED_SHARE * c("word_chars")
+    length = F.when(spaced, c("word_chars") / words)
     return {
-        "symbols": low(c("n_symbols") / words, 0.02, 0.1),
+        "symbols": low(c("n_symbols") / F.nullif(word_count(), F.lit(0)), 0.02, 0.1),
         "repeated_lines": low(c("n_dup_lines") / lines, 0.1, 0.5),
         "repeated_words": low(c("n_repeat_words") / words, 0.1, 0.6),
         "capitals": low(c("n_upper") / letters, 0.15, 0.4),
         "word_length": vote(length, length.between(3, 8), ~length.between(2.5, 12)),
-        "long_words": low(c("n_long") / words, 0.002, 0.02),
+        "long_words": low(F.when(spaced, c("n_long") / words), 0.002, 0.02),
     }
 
 
@@ -145,7 +161,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document, whether it fails the base limits, and whether it is kept."""
     documents = table(spark, data_dir, "documents")
     measured = materialize(documents.select("doc_id", measures(F.col("text")).alias("m")).select("doc_id", "m.*"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    failed = (word_count() < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return score_quality(measured, judged=~failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & (F.col("quality") >= KEEP_FROM)).alias("kept"), "quality")

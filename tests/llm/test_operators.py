@@ -338,3 +338,14 @@ def test_wrapped_notices_and_licence_tags(spark):
             (5, "Released under the MIT License.\nHer driving license was renewed.")]
     got = {r.id: [n.family for n in r.notices] for r in licences.find_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {1: ["gpl"], 2: ["mit"], 3: ["gpl", "apache"], 4: ["unknown"], 5: ["mit", "unknown"]}
+
+
+def test_clean_texts_in_other_scripts_are_good(spark):
+    rng = random.Random(4)
+    run = lambda first, n: "".join(chr(first + rng.randrange(40)) for _ in range(n))
+    rows = [(i, " ".join(f"word{i}x{j}" for j in range(80))) for i in range(60)]
+    rows += [(100, "。".join(run(0x4E00, 25) for _ in range(20)) + " 5%"), (101, " ".join(run(0x0E01, 40) for _ in range(20))), (102, " ".join(run(0x0430, 7) for _ in range(78)) + " " + run(0x0430, 18))]
+    measured = spark.createDataFrame(rows, SCHEMA).select("id", quality.measures(F.col("text")).alias("m")).select("id", "m.*")
+    got = {r.id: r for r in measured.withColumn("words", quality.word_count()).transform(quality.score_quality).collect()}
+    assert got[102].n_long == 0
+    assert all(got[i].quality > 0.5 and got[i].words >= quality.MIN_WORDS for i in (100, 101, 102))
