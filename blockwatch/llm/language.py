@@ -21,6 +21,9 @@ from blockwatch.llm.inputs import table
 UNKNOWN = "und"
 #: Documents of each language that a model is fitted on, at most.
 TRAINING_DOCUMENTS = 1500
+#: Parts in which a language's documents are ranked first, and the rows kept of each: Spark cuts rankings early up to this many.
+RANKED_PARTS = 32
+RANKED_ROWS = 1000
 #: What a change of language costs, in natural-log units of likelihood.
 SWITCH_PENALTY = 12.0
 #: A language is a candidate for a script that holds this share of its training letters.
@@ -155,6 +158,17 @@ def viterbi(score: np.ndarray, begins: np.ndarray, counts: np.ndarray, penalty:
     return state
 
 
+def first_documents(labelled: DataFrame, per_language: int) -> DataFrame:
+    """``id`` and ``lang`` of the documents of each language with the smallest hashes of their ids."""
+    # The first ones of each part are found before any exchange, and few rows are left to rank by language.
+    parts = labelled.select("id", "lang", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(RANKED_PARTS)).alias("part"))
+    order = F.xxhash64("id"), F.col("id")
+    first = parts.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(
+        F.col("rank") <= min(per_language, RANKED_ROWS))
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+    return ranked.where(F.col("rank") <= per_language).select("id", "lang").distinct()
+
+
 def fit(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fits a model on (id, text, lang) rows; rows without a text or language are left out.
 
@@ -163,9 +177,7 @@ def fit(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> Language
     driver receives one count for each language and trigram bucket.
     """
     known = labelled.where("text is not null and lang is not null")
-    ranked = known.select("id", "lang").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")))
-    chosen = ranked.where(F.col("rank") <= per_language).select("id", "lang").distinct()
+    chosen = first_documents(known, per_language)
     sample = known.join(F.broadcast(chosen), ["id", "lang"], "left_semi").select("lang", "text")
     counted = sample.mapInPandas(_counts, "lang string, feature long, n long")
     rows = counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()

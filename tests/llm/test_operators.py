@@ -349,3 +349,11 @@ def test_clean_texts_in_other_scripts_are_good(spark):
     got = {r.id: r for r in measured.withColumn("words", quality.word_count()).transform(quality.score_quality).collect()}
     assert got[102].n_long == 0
     assert all(got[i].quality > 0.5 and got[i].words >= quality.MIN_WORDS for i in (100, 101, 102))
+
+
+def test_training_documents_are_cut_before_the_exchange(spark, capsys):
+    rows = spark.range(3000).select("id", F.lit("the river").alias("text"), F.lit("en").alias("lang"))
+    language.first_documents(rows, 1500).explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out
+    ids = [r.id for r in rows.orderBy(F.xxhash64("id")).limit(1500).collect()]
+    assert sorted(r.id for r in language.first_documents(rows, 1500).collect()) == sorted(ids)
