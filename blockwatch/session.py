@@ -39,17 +39,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Cuts lineage by writing ``df`` as a Parquet table in the shared checkpoint folder.
 
     Used where a plan reads the same intermediate more than once (a two-pass
     scaling, a panel built from one event table).  The table is computed once
     and read back column-pruned; a lost executor recomputes nothing upstream.
-    The table is deleted when the session's JVM ends.
+    The table is deleted when the session's JVM ends.  A table that is read part
+    by part names the column that tells the parts, so that each read sees its own files.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/blockwatch-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    (df.write.partitionBy(partition_by) if partition_by else df.write).parquet(path)
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
     return spark.read.schema(df.schema).parquet(path)
