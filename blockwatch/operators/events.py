@@ -107,10 +107,13 @@ def persistent_calls(inputs: Inputs, params: config.PersistentParams = config.Pe
     return scored_calls(date_calls(dedup_calls(inputs.calls)), params)
 
 
-def scored_calls(dated: DataFrame, params: config.PersistentParams) -> DataFrame:
-    """The calls that count, with place keys, among deduplicated and dated ones."""
+def scored_calls(dated: DataFrame, params: config.PersistentParams, min_severity: int = 1) -> DataFrame:
+    """The calls that count, with place keys, among deduplicated and dated ones.
+
+    With ``min_severity`` 0, calls of types without points count too.
+    """
     calls = flag_calls(dated, params)
-    calls = calls.where(F.col("_in_horizon") & (F.col("severity") > 0) & F.col("_citizen") & F.col("_disp_ok"))
+    calls = calls.where(F.col("_in_horizon") & (F.col("severity") >= min_severity) & F.col("_citizen") & F.col("_disp_ok"))
     calls = add_location(calls, "full_address_2", params.locality)
     return calls.where(F.col("location_key") != F.lit("")).drop("_in_horizon", "_citizen", "_disp_ok")
 

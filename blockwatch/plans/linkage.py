@@ -1,8 +1,7 @@
 """Precursor links, split-key merging, disposition weighting and coverage checks.
 
-Precursor links are an interval join: calls and reports are keyed by street,
-hundred block and a 30-day time bucket, calls are replicated to the adjacent
-blocks and the next bucket, and only candidates sharing a key are compared.
+Precursor links are an interval join: calls are copied to the adjacent blocks,
+and only calls and reports of one block and time bucket are compared.
 Split place keys are found with deletion-neighbourhood keys (every spelling
 and every spelling with one character removed), so only spellings within one
 edit meet in the join; components then chain them.
@@ -11,8 +10,9 @@ edit meet in the join; components then chain them.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwatch import config
@@ -22,6 +22,7 @@ from blockwatch.functions.rules import call_points
 from blockwatch.functions.text import clean_lower, offense_code, strip_ws
 from blockwatch.operators import events as ev
 from blockwatch.operators import exclusion
+from blockwatch.operators.intervals import join_following
 from blockwatch.operators.profile import location_profile
 from blockwatch.operators.graph import connected_components
 from blockwatch.session import materialize
@@ -37,13 +38,11 @@ def precursor_links(spark: SparkSession, data_dir: str, primary_days: int = 14,
                     params: config.PersistentParams = P, data_end: dt.datetime = REPORT_DATA_END) -> DataFrame:
     """Disorder calls paired with later serious reports on the same or an adjacent block."""
     inputs = Inputs(spark, data_dir)
-    events = ev.persistent_events(inputs, params)
-    t = F.lower(F.col("incident_type"))
-    disorder = F.lit(False)
-    for w in DISORDER_WORDS:
-        disorder = disorder | t.contains(w)
-    calls = events.where((F.col("source") == "CAD") & disorder).select(
-        F.col("district").alias("call_district"), F.col("event_id").alias("call_id"),
+    dated = ev.date_calls(ev.dedup_calls(inputs.calls))
+    incident = clean_lower(F.col("incident"))
+    disorder = reduce(Column.__or__, (incident.contains(word) for word in DISORDER_WORDS))
+    calls = ev.scored_calls(dated.where(disorder), params, min_severity=0).select(
+        F.col("district").alias("call_district"), F.col("report_number_new").alias("call_id"),
         F.col("location_key").alias("call_key"), F.col("event_ts").alias("call_ts"))
     reports = ev.date_reports(ev.dedup_reports(inputs.reports), True).where(
         ev.in_window(params.horizon_start, data_end))
@@ -55,19 +54,12 @@ def precursor_links(spark: SparkSession, data_dir: str, primary_days: int = 14,
         F.col("district").alias("report_district"), "case_number", F.col("location_key").alias("report_key"),
         F.col("event_ts").alias("report_ts"))
 
-    def bucket(ts):
-        return F.floor(F.unix_date(F.to_date(ts)) / extended_days)
-
-    c = calls.where(block_number(F.col("call_key")).isNotNull()).select(
-        "*", block_street(F.col("call_key")).alias("street"),
-        F.explode(F.array(*[block_number(F.col("call_key")) + d for d in (-100, 0, 100)])).alias("block"))
-    c = c.select("*", F.explode(F.array(bucket(F.col("call_ts")), bucket(F.col("call_ts")) + 1)).alias("bucket"))
-    r = reports.where(block_number(F.col("report_key")).isNotNull()).select(
-        "*", block_street(F.col("report_key")).alias("street"), block_number(F.col("report_key")).alias("block"),
-        bucket(F.col("report_ts")).alias("bucket"))
-    j = c.join(r, ["street", "block", "bucket"])
-    secs = F.timestamp_diff("SECOND", F.col("call_ts"), F.col("report_ts"))
-    j = j.where((secs > 0) & (secs <= extended_days * 86400))
+    number, street = block_number(F.col("call_key")), block_street(F.col("call_key"))
+    near = calls.where(number.isNotNull()).select(
+        "*", street.alias("street"), F.explode(F.array(*(number + d for d in (-100, 0, 100)))).alias("block"))
+    placed = reports.where(block_number(F.col("report_key")).isNotNull()).select(
+        "*", block_street(F.col("report_key")).alias("street"), block_number(F.col("report_key")).alias("block"))
+    j = join_following(near, placed, ["street", "block"], "call_ts", "report_ts", extended_days)
     days = F.timestamp_diff("DAY", F.col("call_ts"), F.col("report_ts")).cast("int")
     complete = F.timestamp_add("DAY", F.lit(extended_days), F.col("call_ts")) <= ts_literal(data_end)
     return j.select("call_district", "call_id", "report_district", "case_number", "call_key", "report_key",

@@ -57,6 +57,17 @@ def location_keys(spark: SparkSession, data_dir: str, locality: config.Locality
                                                                "n_rows")
 
 
+def address_repairs(spark: SparkSession, data_dir: str, locality: config.Locality = config.Locality()) -> DataFrame:
+    """Raw addresses that the place rules misread or drop, with the place each one belongs to.
+
+    Either key may be empty.  The list shows what a change to ``strict_tokens`` would move.
+    """
+    keys = location_keys(spark, data_dir, locality).drop("location_display")
+    read = add_location(keys, "raw_address", locality, "corrected_key", "corrected_display", strict_tokens=True)
+    return read.where(F.col("corrected_key") != F.col("location_key")).select(
+        "raw_address", "location_key", "corrected_key", "n_rows")
+
+
 def briefing_from_profile(profile: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` profile rows as rank, place, risk, volume, months, trend, days, bins and confidence."""
     top = profile.orderBy(F.desc("persistent_risk_score"), "location_key").limit(n)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockwatch import config
@@ -22,6 +22,7 @@ from blockwatch.operators import spatial as sp
 from blockwatch.operators.profile import PROFILE_COLUMNS, location_profile
 from blockwatch.operators.graph import connected_components
 from blockwatch.sources import sinks
+from blockwatch.session import materialize
 from blockwatch.sources.tables import Inputs
 
 P = config.PersistentParams()
@@ -111,41 +112,83 @@ def snap_to_streets(spark: SparkSession, data_dir: str, max_ft: float = 150.0) -
 # ---------------------------------------------------------------- clusters
 
 
+#: Parts of a cell's side by which cells are compared before any of their points are.
+CELL_PARTS = 8
+
+
 def density_clusters(spark: SparkSession, pts: DataFrame, eps: float = 50.0, min_points: int = 5) -> DataFrame:
     """Density clusters of (district, event_id, x, y) points.
 
     A point is core when at least ``min_points`` points (itself included) lie
     within ``eps``; core points within ``eps`` of each other share a cluster,
     transitively; a non-core point within ``eps`` of a core point joins the
-    cluster of its nearest core point.  Identical coordinates are collapsed
-    first, so neighbour pairs are between distinct locations only.
+    cluster of its nearest core point.
+
+    Points of one grid cell are always within ``eps`` of each other.  So a cell
+    that holds ``min_points`` is core as a whole, neighbours are counted only
+    for the few points of other cells, and clusters are chains of cells.
     """
+    part = eps / 1.4143 / CELL_PARTS  # a cell's diagonal is just under eps
     key = F.struct("district", "event_id")
-    locs = pts.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"), F.min(key).alias("first"))
-    locs = locs.withColumn("loc", F.xxhash64("x", "y"))
-    pairs = sp.near_pairs(locs, locs, eps, "loc", "loc")
-    weights = locs.select(F.col("loc").alias("loc_r"), "w")
-    density = pairs.join(weights, "loc_r").groupBy("loc_l").agg(F.sum("w").alias("_n"))
-    core = locs.join(density.withColumnRenamed("loc_l", "loc"), "loc").withColumn(
-        "is_core", F.col("_n") >= min_points)
-    core_locs = core.where("is_core").select("loc", "first")
-    core_ids = core_locs.select("loc")
-    edges = (pairs.join(core_ids.withColumnRenamed("loc", "loc_l"), "loc_l")
-             .join(core_ids.withColumnRenamed("loc", "loc_r"), "loc_r")
-             .where(F.col("loc_l") != F.col("loc_r")).select(F.col("loc_l").alias("src"), F.col("loc_r").alias("dst")))
-    labels = connected_components(spark, edges, core_locs.select(F.col("loc").alias("node"), F.col("first").alias("label")))
-    labels = labels.select(F.col("node").alias("loc"), "label")
-    # Border locations join the cluster of their nearest core location (ties: that core's first point).
-    border = (pairs.join(core.where(~F.col("is_core")).select(F.col("loc").alias("loc_l")), "loc_l")
-              .join(core_locs.select(F.col("loc").alias("loc_r"), F.col("first").alias("_cf")), "loc_r")
-              .groupBy("loc_l").agg(F.min_by("loc_r", F.struct("d", "_cf")).alias("_nearest"))
-              .join(labels.withColumnRenamed("loc", "_nearest"), "_nearest")
-              .select(F.col("loc_l").alias("loc"), "label"))
-    assigned = labels.unionByName(border)
-    loc_of = core.select("x", "y", "loc", "is_core").join(assigned, "loc", "left")
-    out = pts.join(loc_of, ["x", "y"])
-    cid = F.when(F.col("label").isNotNull(), F.concat_ws("/", F.col("label.district"), F.col("label.event_id")))
-    return out.select("district", "event_id", cid.alias("cluster_id"), "is_core")
+    locs = pts.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"), F.min(key).alias("first")).select(
+        "*", *(F.floor(F.col(c) / part).alias(f"p{c}") for c in "xy")).select(
+        "*", *(F.floor(F.col(f"p{c}") / CELL_PARTS).alias(f"c{c}") for c in "xy"))
+    full = locs.groupBy("cx", "cy").agg((F.sum("w") >= min_points).alias("full"))
+    locs = materialize(locs.join(full, ["cx", "cy"]))
+
+    # Each location of a cell that isn't full, with all that lies within eps.
+    few = locs.where(~F.col("full")).select(
+        F.col("x").alias("x0"), F.col("y").alias("y0"), F.inline(sp.neighbour_cells(F.col("cx"), F.col("cy"), 2)))
+    apart = F.sqrt((F.col("x") - F.col("x0")) ** 2 + (F.col("y") - F.col("y0")) ** 2)
+    near = materialize(few.join(locs.withColumnsRenamed({"cx": "ncx", "cy": "ncy"}), ["ncx", "ncy"]).withColumn("d", apart)
+                       .where(F.col("d") <= eps).select("x0", "y0", "x", "y", "w", "first", "full", "d", "ncx", "ncy"))
+    dense = materialize(near.groupBy("x0", "y0").agg(F.sum("w").alias("n")).where(F.col("n") >= min_points).select(
+        F.col("x0").alias("x"), F.col("y0").alias("y"), F.lit(True).alias("dense")))
+    core = materialize(locs.join(dense, ["x", "y"], "left").where(F.col("full") | F.col("dense")).select(
+        "x", "y", "first", "px", "py", "cx", "cy", _cell_id("cx", "cy").alias("cell")))
+
+    labels = connected_components(spark, _linked_cells(core, eps, part),
+                                  core.groupBy(F.col("cell").alias("node")).agg(F.min("first").alias("label")))
+    labels = labels.withColumnRenamed("node", "cell")
+    # Other locations join the cell of their nearest core location (ties: that one's first point).
+    border = (near.join(dense, ["x", "y"], "left").where(F.col("full") | F.col("dense"))
+              .withColumn("cell", _cell_id("ncx", "ncy")).groupBy("x0", "y0").agg(
+                  F.min_by("cell", F.struct("d", "first")).alias("cell"))
+              .withColumnsRenamed({"x0": "x", "y0": "y"}).join(core.select("x", "y"), ["x", "y"], "left_anti"))
+    member = core.select("x", "y", "cell", F.lit(True).alias("core")).unionByName(
+        border.select("x", "y", "cell", F.lit(False).alias("core"))).join(labels, "cell")
+    return pts.join(member, ["x", "y"], "left").select(
+        "district", "event_id",
+        F.when(F.col("label").isNotNull(), F.concat_ws("/", F.col("label.district"), F.col("label.event_id"))).alias("cluster_id"),
+        F.coalesce("core", F.lit(False)).alias("is_core"))
+
+
+def _cell_id(cx: str, cy: str) -> Column:
+    return F.shiftleft(F.col(cx), 32).bitwiseOR(F.col(cy).bitwiseAND(F.lit((1 << 32) - 1)))
+
+
+def _linked_cells(core: DataFrame, eps: float, part: float) -> DataFrame:
+    """Pairs (src, dst) of cells with core locations within ``eps`` of each other.
+
+    Cells are cut into parts.  Most pairs are settled by two parts that are
+    near enough wherever their points lie; points are compared only between
+    parts of the other pairs that may be near enough.
+    """
+    parts = materialize(core.select("cell", "cx", "cy", "px", "py").distinct())
+    right = parts.select(F.col("cell").alias("dst"), F.col("cx").alias("ncx"), F.col("cy").alias("ncy"),
+                         F.col("px").alias("qx"), F.col("py").alias("qy"))
+    left = parts.select(F.col("cell").alias("src"), "px", "py", F.inline(sp.neighbour_cells(F.col("cx"), F.col("cy"), 2)))
+    dx, dy = F.abs(F.col("px") - F.col("qx")), F.abs(F.col("py") - F.col("qy"))
+    most = ((dx + 1) ** 2 + (dy + 1) ** 2) * part**2
+    least = (F.greatest(dx - 1, F.lit(0)) ** 2 + F.greatest(dy - 1, F.lit(0)) ** 2) * part**2
+    maybe = left.join(right, ["ncx", "ncy"]).where(F.col("src") < F.col("dst")).where(least <= eps**2)
+    sure = materialize(maybe.where(most <= eps**2).select("src", "dst").distinct())
+    a = core.select(F.col("cell").alias("src"), "px", "py", F.col("x").alias("x0"), F.col("y").alias("y0"))
+    b = core.select(F.col("cell").alias("dst"), F.col("px").alias("qx"), F.col("py").alias("qy"), "x", "y")
+    apart = F.sqrt((F.col("x") - F.col("x0")) ** 2 + (F.col("y") - F.col("y0")) ** 2)
+    compared = (maybe.select("src", "dst", "px", "py", "qx", "qy").join(sure, ["src", "dst"], "left_anti")
+                .join(a, ["src", "px", "py"]).join(b, ["dst", "qx", "qy"]).where(apart <= eps))
+    return sure.unionByName(compared.select("src", "dst").distinct())
 
 
 def cluster_points(spark: SparkSession, data_dir: str, eps: float = 50.0, min_points: int = 5) -> DataFrame:

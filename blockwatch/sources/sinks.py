@@ -2,12 +2,15 @@
 
 Every sink writes a fixed column list and fails when a column is missing.
 Partitioned tables use dynamic partition overwrite, so a rerun replaces only
-the partitions it rewrites.
+the partitions it rewrites.  A table that must never be half written or lost is
+replaced as a whole, and what it held before stays beside it.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +32,31 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "
      .partitionBy(partition_col).format(fmt).save(path))
 
 
+def replace_table(df: DataFrame, path: str, check: Callable[[DataFrame], None] = lambda written: None) -> str | None:
+    """Puts ``df`` in the place of the Parquet table at ``path``, which it may have been read from.
+
+    The new table is written aside and given to ``check`` as written.  If that
+    raises, the old table stays as it is.  Otherwise the old one is renamed and
+    the new one takes its name; returns the old one's new name, or None if
+    there was no table.  Nothing is deleted.
+    """
+    spark, mark = df.sparkSession, uuid.uuid4().hex
+    path = path.rstrip("/")
+    aside, before = f"{path}.new-{mark}", f"{path}.before-{mark}"
+    df.write.parquet(aside)
+    check(spark.read.schema(df.schema).parquet(aside))
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    had = fs.exists(hadoop(path))
+    if had and not fs.rename(hadoop(path), hadoop(before)):
+        raise OSError(f"{path} could not be renamed; it is unchanged")
+    if not fs.rename(hadoop(aside), hadoop(path)):
+        if had:
+            fs.rename(hadoop(before), hadoop(path))
+        raise OSError(f"{aside} could not take the place of {path}, which is unchanged")
+    return before if had else None
+
+
 def write_json_document(spark: SparkSession, doc: dict, path: str) -> None:
     """Writes one small JSON document (a run summary or findings list) as a single text file."""
     spark.createDataFrame([(json.dumps(doc, default=str, sort_keys=True),)], "value string").coalesce(1) \

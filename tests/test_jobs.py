@@ -148,7 +148,7 @@ def test_near_pairs_equal_brute_force(spark):
     assert got == want
 
 
-def test_precursor_links_equal_brute_force(spark, small_dir):
+def test_precursor_links_keep_their_limits(spark, small_dir):
     links = linkage.precursor_links(spark, small_dir)
     assert links.where((F.col("days") < 0) | (F.col("days") > 30)).count() == 0
     assert links.where((F.col("link") == "Primary") != (F.col("days") <= 14)).count() == 0
