@@ -28,7 +28,7 @@ BASE = {
 }
 PROPOSED = {
     "secret": (
-        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,}+",
+        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+",
         r"(?<=(?i:password|passwd|secret|token|key)[ ]{0,3}[=:][ ]{0,3}[\"']?)[^\s\"',;=]{6,}+",
     ),
     "identity": (
@@ -55,6 +55,8 @@ TREES = 10
 #: A threshold lets through this share of wrong candidates among the accepted ones, at most.
 FALSE_SHARE = 0.01
 
+PLACES_IN_GROUP = 500
+
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -70,9 +72,15 @@ def _locate(docs: DataFrame, source: Column, patterns: dict[str, tuple[str, Colu
 
 
 def _places(matches: Column, source: Column, pattern: str) -> Column:
+    """Start and end of each match, from its length and that of the text before it.
+
+    Adding to an array copies it, so places are gathered in groups: time then
+    stays near the number of matches even for texts with hundreds of thousands.
+    """
     gaps = F.transform(F.split(source, pattern, -1), F.length)
     both = F.arrays_zip(matches.alias("value"), F.slice(gaps, 1, F.size(matches)).alias("gap"))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    no_groups = F.array().cast("array<array<struct<start:int,end:int,value:string>>>")
 
     def add(done: Column, m: Column) -> Column:
         begin = done["at"] + m["gap"]
@@ -80,8 +88,17 @@ def _places(matches: Column, source: Column, pattern: str) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), m["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    found = F.aggregate(both, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
-    return F.when(F.size(matches) > 0, found).otherwise(none)
+    def add_group(done: Column, group: Column) -> Column:
+        last = F.aggregate(group, F.struct(done["at"].alias("at"), none.alias("found")), add)
+        return F.transform(F.array(last), lambda x: F.struct(
+            x["at"].alias("at"), F.concat(done["found"], F.array(x["found"])).alias("found")))[0]
+
+    def locate(all_matches: Column) -> Column:
+        first = F.sequence(F.lit(1), F.size(all_matches), F.lit(PLACES_IN_GROUP))
+        groups = F.transform(first, lambda i: F.slice(all_matches, i, PLACES_IN_GROUP))
+        return F.flatten(F.aggregate(groups, F.struct(F.lit(0).alias("at"), no_groups.alias("found")), add_group, lambda done: done["found"]))
+
+    return F.when(F.size(matches) > 0, F.transform(F.array(both), locate)[0]).otherwise(none)
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -205,8 +222,9 @@ class CandidateModel:
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``base_spans`` and ``spans``, arrays of ``kind``, ``start`` and ``end`` (exclusive) in code points.
 
-    ``base_spans`` hold what the strict patterns find, by kind and then start;
-    ``spans`` go on with accepted candidates that don't overlap any of them.
+    ``base_spans`` hold what the strict patterns find; ``spans`` also have the
+    accepted candidates that don't overlap any of them.  Both go by kind, in the
+    order of ``BASE`` and then ``PROPOSED``, and by start.
     Candidates of a kind that overlap each other become one span.  Both are
     empty for null and empty texts.  Other columns of ``docs`` are kept; one
     with a new name is replaced.
@@ -220,16 +238,19 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     names = [(kind, f"{own}{kind}{i}", pattern) for kind, patterns in PROPOSED.items() for i, pattern in enumerate(patterns)]
     found = _locate(found, source, {name: (pattern, source.rlike(ASSIGNMENT) if pattern.startswith("(?<=") else source.rlike("[0-9]"))
                                     for _, name, pattern in names})
-    accepted = []
+    accepted = {}
     for kind in PROPOSED:
         spans = F.concat(*(F.col(name) for k, name, _ in names if k == kind))
         spans = F.filter(spans, lambda s: ~F.exists(f"{own}base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
         scored = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _features(
             s["value"], F.substring(source, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS)))).alias("features")))
         kept = F.filter(scored, lambda s: model.score(s["features"]) >= model.threshold)
-        accepted.append(_spans(_merged(F.array_sort(F.transform(kept, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))), kind))
+        accepted[kind] = _spans(_merged(F.array_sort(F.transform(kept, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))), kind)
+    base_of = lambda kind: F.filter(f"{own}base", lambda s: s["kind"] == kind)
+    spans = [F.array_sort(F.concat(base_of(kind), accepted[kind])) if kind in accepted else base_of(kind) for kind in BASE]
+    spans += [found_spans for kind, found_spans in accepted.items() if kind not in BASE]
     return found.select(*columns_except(docs, "base_spans", "spans"), F.col(f"{own}base").alias("base_spans"),
-                        F.concat(f"{own}base", *accepted).alias("spans"))
+                        F.concat(*spans).alias("spans"))
 
 
 def _merged(spans: Column) -> Column:

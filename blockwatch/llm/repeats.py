@@ -288,6 +288,12 @@ def _filter(counts: DataFrame) -> np.ndarray:
     return out
 
 
+def _passes(bits: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+    """Whether the filter ``bits`` may hold each hash."""
+    slot = hashed.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def _common_strings(text: DataFrame, common: np.ndarray, length: int, anchor: int) -> DataFrame:
     """``key`` and ``range`` of repeated strings around the anchors whose hashes are in ``common``.
 
@@ -337,8 +343,7 @@ def sorted_runs(text: DataFrame, buckets: int, bits: np.ndarray, common: np.ndar
             keys = list(part["key"])
             for data, text_no, offset, sizes in blocks(list(part["data"]), length):
                 at, hashed, first, last = anchors(data, sizes, length, anchor, hasher)
-                slot = hashed.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-                use = np.flatnonzero(passing.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+                use = np.flatnonzero(_passes(passing.value, hashed))
                 use = use[~np.isin(hashed[use], left_out.value)]
                 begin = np.cumsum(sizes) - sizes
                 no = np.searchsorted(begin, first[use], side="right") - 1
@@ -399,7 +404,12 @@ def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES, anchor: int = A
     """
     text = docs.select("id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"))
     keyed = text.withColumn("key", F.unhex(F.md5("data")))
-    ranges = repeated_ranges(keyed.where(F.octet_length("data") >= length).select("key", "data"), length, anchor)
+    ranges = materialize(repeated_ranges(keyed.where(F.octet_length("data") >= length).select("key", "data"), length, anchor))
+    listed = text.sparkSession.sparkContext.broadcast(_filter(ranges.select(F.xxhash64("key").alias("hash"))))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(hashed: pd.Series) -> pd.Series:
+        return pd.Series(_passes(listed.value, hashed.to_numpy(np.int64)))
 
     @F.pandas_udf("binary")
     def packed(data: pd.Series) -> pd.Series:
@@ -410,9 +420,12 @@ def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES, anchor: int = A
         unpack = zstandard.ZstdDecompressor().decompress
         return pd.DataFrame([_cut(unpack(d), r, length) for d, r in zip(data, ranges)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    # Whole texts meet their ranges in an exchange, so they travel compressed.
-    travelling = keyed.select("id", "key", packed("data").alias("data"))
-    return travelling.join(ranges, "key", "left").select("id", cut("data", "ranges").alias("c")).select("id", "c.*")
+    # Whole texts meet their ranges in an exchange, so only those that may have some travel, and compressed.
+    maybe = may_repeat(F.xxhash64("key"))
+    travelling = keyed.where(maybe).select("id", "key", packed("data").alias("data"))
+    whole = keyed.where(~maybe).select("id", F.octet_length("data").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+                                       F.lit(0).cast("long").alias("n_spans"), F.col("data").alias("kept"))
+    return travelling.join(ranges, "key", "left").select("id", cut("data", "ranges").alias("c")).select("id", "c.*").unionByName(whole)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
