@@ -34,9 +34,9 @@ REPEAT_BYTES = 200
 #: Bytes that are hashed to choose anchors.
 ANCHOR_BYTES = 48
 #: Bytes that are hashed at a time; longer texts are cut into parts that overlap by a string's length.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 #: Suffixes that a task sorts into one run, and those that one merge handles, about.
-RUN_SUFFIXES = 200_000
+RUN_SUFFIXES = 120_000
 MERGED_SUFFIXES = 100_000
 #: An anchor in more places than this is not merged, as one task would hold all that surrounds it.
 COMMON_PLACES = 20_000
@@ -412,8 +412,10 @@ def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES, anchor: int = A
         return pd.Series(_passes(listed.value, hashed.to_numpy(np.int64)))
 
     @F.pandas_udf("binary")
-    def packed(data: pd.Series) -> pd.Series:
-        return data.map(zstandard.ZstdCompressor(level=PACKED_LEVEL).compress)
+    def packed(data: pd.Series, hashed: pd.Series) -> pd.Series:
+        """Compressed texts that may have ranges; the others are null."""
+        pack = zstandard.ZstdCompressor(level=PACKED_LEVEL).compress
+        return pd.Series([pack(d) if m else None for d, m in zip(data, _passes(listed.value, hashed.to_numpy(np.int64)))], dtype=object)
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(data: pd.Series, ranges: pd.Series) -> pd.DataFrame:
@@ -421,9 +423,9 @@ def without_repeats(docs: DataFrame, length: int = REPEAT_BYTES, anchor: int = A
         return pd.DataFrame([_cut(unpack(d), r, length) for d, r in zip(data, ranges)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
     # Whole texts meet their ranges in an exchange, so only those that may have some travel, and compressed.
-    maybe = may_repeat(F.xxhash64("key"))
-    travelling = keyed.where(maybe).select("id", "key", packed("data").alias("data"))
-    whole = keyed.where(~maybe).select("id", F.octet_length("data").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+    # A nondeterministic function runs once, in one worker, although its result is also filtered.
+    travelling = keyed.select("id", "key", packed.asNondeterministic()("data", F.xxhash64("key")).alias("data")).where("data is not null")
+    whole = keyed.where(~may_repeat(F.xxhash64("key"))).select("id", F.octet_length("data").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
                                        F.lit(0).cast("long").alias("n_spans"), F.col("data").alias("kept"))
     return travelling.join(ranges, "key", "left").select("id", cut("data", "ranges").alias("c")).select("id", "c.*").unionByName(whole)
 
