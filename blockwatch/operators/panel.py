@@ -70,38 +70,41 @@ def with_top_flag(panel: DataFrame, share: float = 0.10, period: str = "cycle_28
 
 def daily_rolling(events: DataFrame, calendar: DataFrame, last_end: dt.date = HORIZON_END,
                   window_days: int = 28, baseline_days: int = 90) -> DataFrame:
-    """Per place and week end E: S(E) (severity over E-27..E) and mean / sample SD of S over E-90..E-1.
+    """Per place and week end E with S(E) > 0: S(E) (severity over E-27..E), and mean and sample SD of S over E-90..E-1.
 
-    Each place's series is dense over the calendar's days, so frames are row
-    offsets.  Window sums come from running (prefix) sums and lags in exact
-    integer arithmetic: O(days) per place instead of re-aggregating every frame.
+    S only changes when a day with events enters or leaves its window.  One
+    sweep over these change points, and the days that are asked for, adds up
+    the runs of equal sums between them, so rows grow with events and not with
+    days, and all sums are exact.
     """
     weeks = indexed_weeks(calendar, last_end).select("cycle_id", "end_date")
-    bounds = weeks.agg(F.date_sub(F.min("end_date"), baseline_days + window_days).alias("_lo"),
-                       F.max("end_date").alias("_hi"))
     daily = events.groupBy("location_key", F.to_date("event_ts").alias("day")).agg(
-        F.sum("severity").cast("long").alias("x"))
-    days = events.select("location_key").distinct().crossJoin(F.broadcast(bounds)).select(
-        "location_key", F.explode(F.sequence("_lo", "_hi")).alias("day"))
-    series = days.join(daily, ["location_key", "day"], "left").fillna({"x": 0})
+        F.sum("severity").cast("long").alias("x")).where("x <> 0")
+    reach = weeks.select("cycle_id", "end_date", F.explode(F.sequence(F.date_sub("end_date", window_days - 1), "end_date")).alias("day"))
+    bounds = F.array(F.struct(F.col("end_date").alias("day"), F.lit(1).alias("sign")),
+                     F.struct(F.date_sub("end_date", baseline_days).alias("day"), F.lit(-1).alias("sign")))
+    asked = daily.join(F.broadcast(reach), "day").select("location_key", "cycle_id", "end_date").distinct().select(
+        "location_key", "cycle_id", F.inline(bounds))  # the calendar bounds the broadcast
+    changes = daily.select("location_key", F.inline(F.array(
+        F.struct("day", "x"), F.struct(F.date_add("day", window_days).alias("day"), (-F.col("x")).alias("x")))))
+    points = changes.unionByName(asked.select("location_key", "day", F.lit(0).cast("long").alias("x"))).groupBy(
+        "location_key", "day").agg(F.sum("x").alias("x"))
+
     w = Window.partitionBy("location_key").orderBy("day")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    series = series.withColumn("_c", F.sum("x").over(run))
-    series = series.withColumn("s", F.col("_c") - F.lag("_c", window_days, 0).over(w))
-    series = series.withColumn("_p1", F.sum("s").over(run)).withColumn("_p2", F.sum(F.col("s") * F.col("s")).over(run))
-    total = F.lag("_p1", 1, 0).over(w) - F.lag("_p1", baseline_days + 1, 0).over(w)
-    squares = F.lag("_p2", 1, 0).over(w) - F.lag("_p2", baseline_days + 1, 0).over(w)
-    n = baseline_days
-    series = series.withColumn("_sum", total).withColumn("_sq", squares)
-    series = series.withColumn("baseline_mean", F.col("_sum") / F.lit(n)).withColumn(
-        "baseline_sd", F.sqrt(F.greatest(F.lit(0), F.lit(n) * F.col("_sq") - F.col("_sum") * F.col("_sum"))
-                              / F.lit(n * (n - 1))))
-    return series.join(F.broadcast(weeks.withColumnRenamed("end_date", "day")), "day").select(
-        "location_key", "cycle_id", F.col("s").cast("long").alias("score"), "baseline_mean", "baseline_sd")
+    points = points.withColumn("s", F.sum("x").over(w)).withColumn("_days", F.datediff(F.lead("day").over(w), "day"))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    points = points.select("location_key", "day", "s", F.coalesce(F.sum(F.col("s") * F.col("_days")).over(before), F.lit(0)).alias("_p1"),
+                           F.coalesce(F.sum(F.col("s") * F.col("s") * F.col("_days")).over(before), F.lit(0)).alias("_p2"))
+    n, total, squares = baseline_days, F.col("_sum"), F.col("_sq")
+    return asked.join(points, ["location_key", "day"]).groupBy("location_key", "cycle_id").agg(
+        F.max(F.when(F.col("sign") == 1, F.col("s"))).alias("score"),
+        F.sum(F.col("sign") * F.col("_p1")).alias("_sum"), F.sum(F.col("sign") * F.col("_p2")).alias("_sq")).where("score > 0").select(
+        "location_key", "cycle_id", "score", (total / n).alias("baseline_mean"),
+        F.sqrt(F.greatest(F.lit(0), n * squares - total * total) / F.lit(n * (n - 1))).alias("baseline_sd"))
 
 
 def rolling_outliers(events: DataFrame, calendar: DataFrame, last_end: dt.date = HORIZON_END) -> DataFrame:
-    r = daily_rolling(events, calendar, last_end).where(F.col("score") > 0)
+    r = daily_rolling(events, calendar, last_end)
     flag = (F.col("baseline_sd") > 0) & (F.col("score") > F.col("baseline_mean") + 2 * F.col("baseline_sd"))
     return r.withColumn("outlier", F.coalesce(flag, F.lit(False)))
 

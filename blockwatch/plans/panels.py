@@ -39,29 +39,33 @@ def _events(spark, data_dir, params=P):
 def cycle_rollup(spark: SparkSession, data_dir: str, last_end: dt.date = LAST_END) -> DataFrame:
     """Score, volume and calls per day for every place and week at 7-day, 28-day and year-to-date grain.
 
-    Each event is credited to the (week, grain) periods that contain it by an
-    equi-join on its day against the calendar expanded to (period, day); the
-    calendar is fixed-size so that table is bounded.
+    The weeks of the calendar follow each other without gaps.  Each day's sums
+    are added to its week once; the longer periods are sums of weeks, and the
+    week in which a year begins also has the sums of the new year's days.
     """
     inputs, events = _events(spark, data_dir)
     weeks = pn.indexed_weeks(inputs.calendar, last_end).select("cycle_id", "end_date")
-    grains = F.array(
-        F.struct(F.lit("7day").alias("grain"), F.date_sub("end_date", 6).alias("start")),
-        F.struct(F.lit("28day").alias("grain"), F.date_sub("end_date", 27).alias("start")),
-        F.struct(F.lit("ytd").alias("grain"), F.trunc("end_date", "year").alias("start")),
-    )
-    periods = weeks.select("cycle_id", "end_date", F.inline(grains)).withColumn(
-        "days", F.datediff("end_date", "start") + 1)
-    period_days = periods.select("cycle_id", "grain", F.explode(F.sequence("start", "end_date")).alias("_day"))
-    daily = events.groupBy("location_key", F.to_date("event_ts").alias("_day")).agg(
-        F.sum("severity").cast("long").alias("_s"), F.count(F.lit(1)).alias("_v"),
-        F.count_if(F.col("source") == "CAD").alias("_c"))
-    sums = daily.join(F.broadcast(period_days), "_day").groupBy("location_key", "cycle_id", "grain").agg(
-        F.sum("_s").alias("score"), F.sum("_v").alias("volume"), F.sum("_c").alias("_cad"))
-    panel = pn.dense(events, periods.select("cycle_id", "grain", "days"))
-    out = panel.join(sums, ["location_key", "cycle_id", "grain"], "left").fillna({"score": 0, "volume": 0, "_cad": 0})
-    return out.select("location_key", "cycle_id", "grain", F.col("score").cast("long"), F.col("volume").cast("long"),
-                      (F.col("_cad") / F.col("days")).alias("calls_per_day"))
+    some_end = weeks.agg(F.max("end_date")).first()[0]
+    day = F.to_date("event_ts")
+    end = F.date_add(day, F.pmod(F.datediff(F.lit(some_end), day), F.lit(7)))
+    new_year = F.year(day) == F.year(end)
+    measures = {"score": F.col("severity"), "volume": F.lit(1), "cad": F.when(F.col("source") == "CAD", 1).otherwise(0)}
+    sums = events.groupBy("location_key", end.alias("end_date")).agg(
+        *(F.sum(m).cast("long").alias(name) for name, m in measures.items()),
+        *(F.sum(F.when(new_year, m).otherwise(0)).cast("long").alias(f"{name}_new") for name, m in measures.items()))
+    zero = {name: F.lit(0).cast("long") for name in sums.columns[2:]}
+    weekly = sums.unionByName(pn.dense(events, weeks.select("end_date")).select("location_key", "end_date").withColumns(zero)).groupBy(
+        "location_key", "end_date").agg(*(F.sum(name).alias(name) for name in zero))
+
+    by_place = Window.partitionBy("location_key").orderBy(F.unix_date("end_date"))
+    month, year = by_place.rangeBetween(-21, 0), Window.partitionBy("location_key", F.year("end_date")).orderBy("end_date")
+    periods = [("7day", F.lit(7), lambda name: F.col(name)), ("28day", F.lit(28), lambda name: F.sum(name).over(month)),
+               ("ytd", F.dayofyear("end_date"), lambda name: F.sum(f"{name}_new").over(year))]
+    grains = weekly.select("location_key", "end_date", *(
+        F.struct(F.lit(grain).alias("grain"), days.alias("days"), *(total(name).alias(name) for name in measures)).alias(f"_{grain}")
+        for grain, days, total in periods))
+    return grains.join(F.broadcast(weeks), "end_date").select("location_key", "cycle_id", F.inline(F.array("_7day", "_28day", "_ytd"))).select(
+        "location_key", "cycle_id", "grain", "score", "volume", (F.col("cad") / F.col("days")).alias("calls_per_day"))
 
 
 def rolling_outliers(spark: SparkSession, data_dir: str, last_end: dt.date = LAST_END) -> DataFrame:
