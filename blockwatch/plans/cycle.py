@@ -59,7 +59,7 @@ def cycles_from_calendar(calendar: DataFrame, last_end: dt.date, report_days_aft
     )
 
 
-def _window_days(cycles: DataFrame, start: str, end: str) -> DataFrame:
+def window_days(cycles: DataFrame, start: str, end: str) -> DataFrame:
     """(cycle, day) for every day of a window; windows end at 00:00 of their last day."""
     days = cycles.select(
         "cycle_id", "analysis_date", F.col(end).alias("_win_end"),
@@ -68,7 +68,8 @@ def _window_days(cycles: DataFrame, start: str, end: str) -> DataFrame:
     return days
 
 
-def _match(df: DataFrame, days: DataFrame, include_end_day: bool) -> DataFrame:
+def match_window(df: DataFrame, days: DataFrame, include_end_day: bool) -> DataFrame:
+    """Adds the cycles, with their ``analysis_date``, whose window holds a row; windows may overlap."""
     out = df.withColumn("_day", F.to_date("event_ts")).join(days, "_day")
     if not include_end_day:
         out = out.where(F.col("event_ts") <= F.col("_win_end").cast("timestamp_ntz"))
@@ -88,7 +89,7 @@ def score_cycles(inputs: Inputs, cycles: DataFrame, boost_min_calls: int = C.boo
                  boost: float = C.boost, include_end_day: bool = False, parse_currency: bool = False) -> DataFrame:
     """Cycle scores per (cycle_id, raw call address)."""
     calls = ev.date_calls(ev.dedup_calls(inputs.calls)).where(F.col("event_ts").isNotNull())
-    calls = _match(calls, _window_days(cycles, "call_start", "call_end"), include_end_day)
+    calls = match_window(calls, window_days(cycles, "call_start", "call_end"), include_end_day)
     patrol = F.coalesce(F.lower(F.col("how_reported")) == F.lit("self-initiated"), F.lit(False)) \
         if "how_reported" in calls.columns else F.lit(False)
     calls = calls.where(F.col("full_address_2").isNotNull()).withColumn("_patrol", patrol)
@@ -103,7 +104,7 @@ def score_cycles(inputs: Inputs, cycles: DataFrame, boost_min_calls: int = C.boo
         F.count(F.lit(1)).alias("self_init_count"))
 
     reports = ev.date_reports(ev.dedup_reports(inputs.reports), per_row_fallback=False)
-    reports = _match(reports.where(F.col("event_ts").isNotNull()), _window_days(cycles, "report_start", "report_end"),
+    reports = match_window(reports.where(F.col("event_ts").isNotNull()), window_days(cycles, "report_start", "report_end"),
                      include_end_day)
     vocab = exclusion.dv_vocabulary(inputs.type_map, inputs.call_categories)
     reports = exclusion.kept(exclusion.classify_exclusion(reports, inputs.blocklist, vocab, "case_number",

@@ -1,8 +1,8 @@
-"""The dashboard feed: one row per place for a weekly cycle, 28 columns.
+"""The dashboard feed: one row per place and weekly cycle, 28 columns.
 
 Places are block keys (not raw address text), and places with only serious
 reports are kept (a full join of call and report aggregates).  Each column is
-a per-place aggregate of the week or a join to another job's per-place output
+an aggregate of the place's week or a join to another job's per-place output
 (classification, movers, displacement, confidence, quality flags), so the feed
 is a chain of small keyed joins.  Lists of record IDs can grow with the data,
 so the feed carries their counts; ``integration_feed_sources`` is the long
@@ -11,12 +11,14 @@ table of the IDs behind them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockwatch import config
 from blockwatch.functions.address import add_location
-from blockwatch.functions.dates import decay_weight, dow_name, time_bin, ts_literal
+from blockwatch.functions.dates import decay_weight, dow_name, time_bin
 from blockwatch.functions.rules import call_points, cycle_report_points
 from blockwatch.functions.text import offense_code, strip_ws
 from blockwatch.operators import events as ev
@@ -24,8 +26,10 @@ from blockwatch.operators import exclusion
 from blockwatch.operators import panel as pn
 from blockwatch.operators.calendar import cycle_28day
 from blockwatch.plans import cleaning, linkage, spatial
-from blockwatch.plans.panels import cycle_confidence
+from blockwatch.plans.cycle import cycles_from_calendar, match_window, window_days
+from blockwatch.plans.panels import LAST_END, confidence_by_cycle
 from blockwatch.session import materialize
+from blockwatch.sources import sinks
 from blockwatch.sources.tables import Inputs
 
 FEED_COLUMNS = [
@@ -38,95 +42,92 @@ FEED_COLUMNS = [
 C = config.CycleParams()
 
 
-def _week_calls(inputs: Inputs, p: config.CycleParams) -> DataFrame:
-    calls = ev.date_calls(ev.dedup_calls(inputs.calls, ["grid", "officer"])).where(
-        F.col("event_ts").between(ts_literal(p.call_start), ts_literal(p.call_end)))
-    calls = add_location(calls, "full_address_2").where(F.col("location_key") != "")
+PLACE = ["cycle_id", "location_key"]
+
+
+def _cycle_calls(inputs: Inputs, cycles: DataFrame) -> DataFrame:
+    """Calls with their week and place; the key is empty where an address names none."""
+    calls = ev.date_calls(ev.dedup_calls(inputs.calls, ["grid", "officer"])).where(F.col("event_ts").isNotNull())
+    calls = add_location(match_window(calls, window_days(cycles, "call_start", "call_end"), False), "full_address_2")
     return calls.withColumn("_patrol", F.coalesce(F.lower(F.col("how_reported")) == "self-initiated", F.lit(False)))
 
 
-def _week_reports(inputs: Inputs, p: config.CycleParams) -> DataFrame:
-    reports = ev.date_reports(ev.dedup_reports(inputs.reports), per_row_fallback=False).where(
-        F.col("event_ts").between(ts_literal(p.report_start), ts_literal(p.report_end)))
+def _cycle_reports(inputs: Inputs, cycles: DataFrame) -> DataFrame:
+    """Kept serious reports with place and each week whose report window they fall into."""
+    reports = ev.date_reports(ev.dedup_reports(inputs.reports), per_row_fallback=False).where(F.col("event_ts").isNotNull())
     vocab = exclusion.dv_vocabulary(inputs.type_map, inputs.call_categories)
     reports = exclusion.kept(exclusion.classify_exclusion(reports, inputs.blocklist, vocab, "case_number",
                                                           exclusion.REPORT_TYPE_COLUMNS))
     value = F.col("total_value_stolen")
     reports = reports.withColumn("_pts", cycle_report_points(offense_code(F.col("nibrs_classification")), value))
-    reports = add_location(reports.where(F.col("_pts") > 0), "full_address")
-    return reports.where(F.col("location_key") != "")
+    reports = add_location(reports.where(F.col("_pts") > 0), "full_address").where(F.col("location_key") != "")
+    return match_window(reports, window_days(cycles, "report_start", "report_end"), False)
 
 
 def _mode(df: DataFrame, col: str, alias: str) -> DataFrame:
-    """Most frequent non-blank value of ``col`` per place (ties: smallest)."""
+    """Most frequent non-blank value of ``col`` per place and week (ties: smallest)."""
     v = strip_ws(F.col(col))
-    counts = df.where(v.isNotNull() & (v != "")).groupBy("location_key", v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy("location_key").agg(F.min_by("_v", F.struct(-F.col("_n"), F.col("_v"))).alias(alias))
+    counts = df.where(v.isNotNull() & (v != "")).groupBy(*PLACE, v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy(*PLACE).agg(F.min_by("_v", F.struct(-F.col("_n"), F.col("_v"))).alias(alias))
 
 
-def integration_feed(spark: SparkSession, data_dir: str, params: config.CycleParams = C,
+def integration_feed(spark: SparkSession, data_dir: str, last_end: dt.date = LAST_END, params: config.CycleParams = C,
                      risk_breaks: tuple[float, float] = (5.0, 10.0)) -> DataFrame:
-    """The weekly dashboard feed keyed by place."""
+    """The dashboard feed: one row per place and week of the calendar that ends by ``last_end``.
+
+    Calls, events and classes are computed once for all weeks.
+    """
     inputs = Inputs(spark, data_dir)
-    calls = materialize(_week_calls(inputs, params))
-    reports = _week_reports(inputs, params)
+    cycles = cycles_from_calendar(inputs.calendar, last_end)
+    found = materialize(_cycle_calls(inputs, cycles))
+    calls = found.where(F.col("location_key") != "")
+    reports = materialize(_cycle_reports(inputs, cycles).withColumn("_d", decay_weight(F.col("event_ts"), F.col("analysis_date"))))
     demand = calls.where(~F.col("_patrol")).withColumn("_pts", call_points(F.col("incident"), config.CYCLE_CALL_RULES))
-    demand = demand.where(F.col("_pts") > 0).withColumn("_d", decay_weight(F.col("event_ts"), params.analysis_date))
-    call_agg = demand.groupBy("location_key").agg(
+    demand = demand.where(F.col("_pts") > 0).withColumn("_d", decay_weight(F.col("event_ts"), F.col("analysis_date")))
+    call_agg = demand.groupBy(*PLACE).agg(
         F.sum(F.col("_pts") * F.col("_d")).alias("_t1"), F.count(F.lit(1)).alias("raw_count"),
-        F.count_if(F.col("_d") == 1.0).alias("_current"), F.min_by("location_display", "event_ts").alias("_disp_c"))
-    reports = reports.withColumn("_d", decay_weight(F.col("event_ts"), params.analysis_date))
-    rep_agg = reports.groupBy("location_key").agg(
+        F.count_if(F.col("_d") == 1.0).alias("_current"), F.min_by("location_display", F.struct("event_ts", "location_display")).alias("_disp_c"))
+    rep_agg = reports.groupBy(*PLACE).agg(
         F.sum(F.col("_pts") * F.col("_d")).alias("_t2"), F.count(F.lit(1)).alias("rms_part1_count"),
-        F.count_distinct("case_number").alias("source_reports"), F.max("event_ts").alias("_last_r"),
-        F.min_by("location_display", "event_ts").alias("_disp_r"))
-    patrol = calls.where("_patrol").groupBy("location_key").agg(F.count(F.lit(1)).alias("self_init_count"))
-    whole = calls.groupBy("location_key").agg(F.max("event_ts").alias("_last_c"),
-                                             F.count_distinct("officer").alias("unique_officers"))
-    out = call_agg.join(rep_agg, "location_key", "full").fillna({"raw_count": 0, "rms_part1_count": 0,
-                                                                 "source_reports": 0, "_current": 0})
+        F.count_distinct("district", F.coalesce("case_number", F.lit(""))).alias("source_reports"), F.max("event_ts").alias("_last_r"),
+        F.min_by("location_display", F.struct("event_ts", "location_display")).alias("_disp_r"))
+    whole = calls.groupBy(*PLACE).agg(F.max("event_ts").alias("_last_c"), F.count_distinct("officer").alias("unique_officers"),
+                                      F.count_if("_patrol").alias("self_init_count"))
+    out = call_agg.join(rep_agg, PLACE, "full").fillna({"raw_count": 0, "rms_part1_count": 0, "source_reports": 0, "_current": 0})
     boost = F.when(F.col("_current") >= params.boost_min_calls, F.lit(params.boost)).otherwise(F.lit(1.0))
     out = out.withColumn("weighted_score", (F.coalesce("_t1", F.lit(0.0)) + F.coalesce("_t2", F.lit(0.0))) * boost)
-    out = out.join(patrol, "location_key", "left").join(whole, "location_key", "left").fillna(
-        {"self_init_count": 0, "unique_officers": 0})
+    out = out.join(whole, PLACE, "left").fillna({"self_init_count": 0, "unique_officers": 0}).withColumn(
+        "cycle_28day", cycle_28day(F.col("cycle_id")))
 
-    # Call mix, time and weekday patterns of the week's demand calls.
-    types = demand.groupBy("location_key", strip_ws(F.col("incident")).alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
-    wt = Window.partitionBy("location_key").orderBy(F.desc("_n"), "_t")
-    top3 = types.withColumn("_r", F.row_number().over(wt)).where("_r <= 3").groupBy("location_key").agg(
+    # Call mix, time and weekday patterns of each week's demand calls.
+    types = demand.groupBy(*PLACE, strip_ws(F.col("incident")).alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+    wt = Window.partitionBy(*PLACE).orderBy(F.desc("_n"), "_t")
+    top3 = types.withColumn("_r", F.row_number().over(wt)).where("_r <= 3").groupBy(*PLACE).agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_r", "_t"))), lambda x: x["_t"]), "; ")
         .alias("top_call_types"))
     tb = demand.withColumn("_bin", time_bin(F.hour("event_ts"))).withColumn("_dow", dow_name(F.col("event_ts")))
-    out = (out.join(top3, "location_key", "left").join(_mode(tb, "_bin", "time_pattern"), "location_key", "left")
-           .join(_mode(tb, "_dow", "dow_pattern"), "location_key", "left")
-           .join(_mode(calls, "pd_zone", "post"), "location_key", "left")
-           .join(_mode(calls, "grid", "grid"), "location_key", "left"))
+    for per_week in (top3, _mode(tb, "_bin", "time_pattern"), _mode(tb, "_dow", "dow_pattern"), _mode(calls, "pd_zone", "post"),
+                     _mode(calls, "grid", "grid"), confidence_by_cycle(found).select(*PLACE, "confidence")):
+        out = out.join(per_week, PLACE, "left")
 
-    # Per-place outputs of the 28-day panel, movers, links, displacement, confidence and quality checks.
-    c28 = cycle_28day(F.lit(params.cycle_id))
+    # What other jobs say of each place, by week, by 28-day cycle and for all time.
     events = materialize(ev.persistent_events(inputs))
-    panel = pn.cycle_scores_panel(events, inputs.calendar)
-    classes = pn.classify(panel, pn.rolling_outliers(events, inputs.calendar), inputs.calendar).where(
-        F.col("cycle_28day") == c28).select(
-        "location_key", "classification",
-        F.when(F.col("prior") > 0, F.round(100.0 * (F.col("score") - F.col("prior")) / F.col("prior"), 1))
-        .alias("trend_pct"))
-    week_calls = calls.select(F.col("district").alias("call_district"), F.col("report_number_new").alias("call_id"))
-    links = linkage.precursor_links(spark, data_dir).join(week_calls, ["call_district", "call_id"], "left_semi")
-    links = links.groupBy(F.col("call_key").alias("location_key")).agg(
-        F.count_if(F.col("link") == "Primary").alias("_p"), F.count_if(F.col("link") == "Extended").alias("_e"),
-        F.count_distinct("case_number").alias("precursor_cases"))
-    links = links.select("location_key", F.format_string("Primary %d; Extended %d", "_p", "_e").alias(
-        "precursor_pattern"), "precursor_cases")
-    disp = spatial.displacement(spark, data_dir).where(F.col("cycle_28day") == c28).select(
-        "location_key", "displacement_flag", F.col("candidate").alias("displacement_candidate"))
-    conf = cycle_confidence(spark, data_dir, params).select("location_key", "confidence")
-    cent = spatial.location_centroids(spark, data_dir).select("location_key", F.col("lat").alias("latitude"),
-                                                              F.col("lon").alias("longitude"))
+    classes = materialize(pn.classify(pn.cycle_scores_panel(events, inputs.calendar, last_end),
+                                      pn.rolling_outliers(events, inputs.calendar, last_end), inputs.calendar))
+    centroids = materialize(spatial.centroids(inputs))
+    month = ["location_key", "cycle_28day"]
+    changes = classes.select(*month, "classification", F.when(F.col("prior") > 0, F.round(
+        100.0 * (F.col("score") - F.col("prior")) / F.col("prior"), 1)).alias("trend_pct"))
+    moved = spatial.displaced(classes, centroids).select(*month, "displacement_flag", F.col("candidate").alias("displacement_candidate"))
+    week_of = calls.select(F.col("district").alias("call_district"), F.col("report_number_new").alias("call_id"), "cycle_id")
+    links = linkage.precursor_links(spark, data_dir).join(week_of, ["call_district", "call_id"]).groupBy(
+        "cycle_id", F.col("call_key").alias("location_key")).agg(
+        F.format_string("Primary %d; Extended %d", F.count_if(F.col("link") == "Primary"), F.count_if(F.col("link") == "Extended"))
+        .alias("precursor_pattern"), F.count_distinct("report_district", "case_number").alias("precursor_cases"))
+    points = centroids.select("location_key", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
     qc = cleaning.qc_locations(spark, data_dir).select("location_key", F.col("flags").alias("data_quality_flags"))
-    out = (out.join(classes, "location_key", "left").join(links, "location_key", "left")
-           .join(disp, "location_key", "left").join(conf, "location_key", "left")
-           .join(cent, "location_key", "left").join(qc, "location_key", "left"))
+    out = (out.join(links, PLACE, "left").join(changes, month, "left").join(moved, month, "left")
+           .join(points, "location_key", "left").join(qc, "location_key", "left"))
     lo, hi = risk_breaks
     risk = (F.when(F.col("weighted_score") >= hi, F.lit("High")).when(F.col("weighted_score") >= lo, F.lit("Medium"))
             .otherwise(F.lit("Low")))
@@ -139,13 +140,20 @@ def integration_feed(spark: SparkSession, data_dir: str, params: config.CyclePar
         F.coalesce("precursor_cases", F.lit(0)).alias("precursor_cases"),
         F.coalesce("displacement_flag", F.lit(False)).alias("displacement_flag"), "displacement_candidate",
         F.coalesce("confidence", F.lit("Low")).alias("confidence"), "source_reports",
-        F.to_date(last).alias("last_incident_date"), "unique_officers", F.lit(params.cycle_id).alias("cycle_7day"),
-        c28.alias("cycle_28day"), F.coalesce("data_quality_flags", F.lit("")).alias("data_quality_flags"),
-        F.lit(params.cycle_id).alias("cycle_id"), "location_key",
+        F.to_date(last).alias("last_incident_date"), "unique_officers", F.col("cycle_id").alias("cycle_7day"),
+        "cycle_28day", F.coalesce("data_quality_flags", F.lit("")).alias("data_quality_flags"),
+        "cycle_id", "location_key",
     )
 
 
-def integration_feed_sources(spark: SparkSession, data_dir: str, params: config.CycleParams = C) -> DataFrame:
-    """The report IDs behind each place's ``source_reports`` count, one row per (place, report)."""
-    reports = _week_reports(Inputs(spark, data_dir), params)
-    return reports.select("location_key", "district", "case_number").distinct()
+def integration_feed_sources(spark: SparkSession, data_dir: str, last_end: dt.date = LAST_END) -> DataFrame:
+    """The reports behind each row's ``source_reports``: one row per week, place and report."""
+    inputs = Inputs(spark, data_dir)
+    reports = _cycle_reports(inputs, cycles_from_calendar(inputs.calendar, last_end))
+    return reports.select(*PLACE, "district", "case_number").distinct()
+
+
+def run_integration_feed(spark: SparkSession, data_dir: str, out_dir: str, last_end: dt.date = LAST_END) -> None:
+    """Writes the feed and the reports behind it, by week; a rerun replaces the weeks that it covers."""
+    sinks.write_partitioned(integration_feed(spark, data_dir, last_end), f"{out_dir}/feed", "cycle_id")
+    sinks.write_partitioned(integration_feed_sources(spark, data_dir, last_end), f"{out_dir}/feed_sources", "cycle_id")

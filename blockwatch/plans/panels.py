@@ -228,18 +228,23 @@ def cycle_confidence(spark: SparkSession, data_dir: str, params: config.CyclePar
     inputs = Inputs(spark, data_dir)
     calls = ev.date_calls(ev.dedup_calls(inputs.calls)).where(
         F.col("event_ts").between(ts_literal(params.call_start), ts_literal(params.call_end)))
-    calls = add_location(calls, "full_address_2", config.Locality())
-    empty_share = calls.agg((F.count_if(F.col("location_key") == "") / F.count(F.lit(1))).alias("_empty"))
+    calls = add_location(calls, "full_address_2", config.Locality()).withColumn("cycle_id", F.lit(params.cycle_id))
+    return confidence_by_cycle(calls, box).drop("cycle_id")
+
+
+def confidence_by_cycle(calls: DataFrame, box: config.BoundingBox = config.BoundingBox()) -> DataFrame:
+    """Confidence per (cycle_id, location_key) of keyed calls; those without a place lower it for their whole cycle."""
+    empty_share = calls.groupBy("cycle_id").agg((F.count_if(F.col("location_key") == "") / F.count(F.lit(1))).alias("_empty"))
     bad = F.coalesce(clean_lower(F.col("disposition")).isin("unfounded", "canceled", "cancelled"), F.lit(False))
     point = in_box(parse_double(F.col("latitude")), parse_double(F.col("longitude")), box)
-    per = calls.where(F.col("location_key") != "").groupBy("location_key").agg(
+    per = calls.where(F.col("location_key") != "").groupBy("cycle_id", "location_key").agg(
         F.count(F.lit(1)).alias("n_calls"), F.count_if(bad).alias("_bad"), F.count_if(point).alias("_pts"))
-    per = per.crossJoin(F.broadcast(empty_share))
+    per = per.join(F.broadcast(empty_share), "cycle_id")  # a row for each week of the calendar
     level = F.when(F.col("n_calls") >= 5, F.lit(2)).when(F.col("n_calls") >= 3, F.lit(1)).otherwise(F.lit(0))
     down = (F.col("_empty") > 0.10) | (F.col("_bad") / F.col("n_calls") > 0.30)
     level = F.greatest(level - F.when(down, F.lit(1)).otherwise(F.lit(0)), F.lit(0))
     names = F.element_at(F.array(F.lit("Low"), F.lit("Medium"), F.lit("High")), level + 1)
-    return per.select("location_key", "n_calls", names.alias("confidence"), (F.col("_pts") == 0).alias("no_coordinates"))
+    return per.select("cycle_id", "location_key", "n_calls", names.alias("confidence"), (F.col("_pts") == 0).alias("no_coordinates"))
 
 
 ROSTER_SCHEMA = ("location_key string, cycle_28day string, score long, top boolean, n_calls long, "

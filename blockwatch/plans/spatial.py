@@ -412,17 +412,21 @@ def priority_overlay(spark: SparkSession, data_dir: str, n: int = 50, cell: floa
 def displacement(spark: SparkSession, data_dir: str, inner_ft: float = 300.0, outer_ft: float = 900.0) -> DataFrame:
     """For diminishing places, nearby activity in a ring that reaches half the prior volume."""
     inputs = Inputs(spark, data_dir)
-    events = ev.persistent_events(inputs, P)
+    events = materialize(ev.persistent_events(inputs, P))
     panel = pn.cycle_scores_panel(events, inputs.calendar)
-    outliers = pn.rolling_outliers(events, inputs.calendar)
-    classes = pn.classify(panel, outliers, inputs.calendar)
-    cent = centroids(inputs).select("location_key", sp.feet_x(F.col("lon")).alias("x"), sp.feet_y(F.col("lat")).alias("y"))
+    classes = materialize(pn.classify(panel, pn.rolling_outliers(events, inputs.calendar), inputs.calendar))
+    return displaced(classes, centroids(inputs), inner_ft, outer_ft)
+
+
+def displaced(classes: DataFrame, places: DataFrame, inner_ft: float = 300.0, outer_ft: float = 900.0) -> DataFrame:
+    """Displacement of classified places (location_key, cycle_28day, score, prior, classification) with their points."""
+    cent = places.select("location_key", sp.feet_x(F.col("lon")).alias("x"), sp.feet_y(F.col("lat")).alias("y"))
     ring = sp.near_pairs(cent, cent, outer_ft, "location_key", "location_key", include_self=False).where(
         F.col("d") >= inner_ft)
     dim = classes.where(F.col("classification") == "Diminishing").join(
         cent.select("location_key"), "location_key").select("location_key", "cycle_28day", "prior")
     nb = dim.join(ring.withColumnRenamed("location_key_l", "location_key"), "location_key").join(
-        panel.select(F.col("location_key").alias("location_key_r"), "cycle_28day", F.col("score").alias("_s")),
+        classes.select(F.col("location_key").alias("location_key_r"), "cycle_28day", F.col("score").alias("_s")),
         ["location_key_r", "cycle_28day"], "left").fillna({"_s": 0})
     agg = nb.groupBy("location_key", "cycle_28day").agg(
         F.sum("_s").alias("ring_score"),

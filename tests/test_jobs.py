@@ -57,7 +57,7 @@ JOBS = {
     "qc_coverage": (linkage.qc_coverage, ["check", "subject"]),
     "response_time_profile": (sketches.response_time_profile, ["post", "time_bin"]),
     "heavy_hitter_places": (sketches.heavy_hitter_places, ["address"]),
-    "integration_feed": (feed.integration_feed, ["location_key"]),
+    "integration_feed": (feed.integration_feed, ["cycle_id", "location_key"]),
 }
 
 
@@ -165,9 +165,27 @@ def test_recurrence_model_beats_current_score(spark, small_dir):
     assert preds.select("location_key").distinct().count() == preds.count()
 
 
-def test_feed_has_dashboard_columns(spark, tiny_dir):
+def test_feed_covers_every_week_and_agrees_with_the_scores(spark, tiny_dir):
     df = feed.integration_feed(spark, tiny_dir)
     assert df.columns[:28] == feed.FEED_COLUMNS
+    rows = {(r.cycle_id, r.location_key): r for r in df.collect()}
+    assert len(rows) == df.count()
+
+    keys = {r.raw_address: r.location_key for r in persistent.location_keys(spark, tiny_dir).collect()}
+    calls, weeks = {}, set()
+    for r in cycle.cycle_scores_backfill(spark, tiny_dir).collect():
+        if keys[r.location]:
+            calls[r.cycle_id, keys[r.location]] = calls.get((r.cycle_id, keys[r.location]), 0) + r.raw_count
+            weeks.add(r.cycle_id)
+    assert {k: r.raw_count for k, r in rows.items() if r.raw_count} == calls and len(weeks) > 50
+
+    sources = {}
+    for r in feed.integration_feed_sources(spark, tiny_dir).collect():
+        sources.setdefault((r.cycle_id, r.location_key), set()).add((r.district, r.case_number))
+    assert {k: r.source_reports for k, r in rows.items() if r.source_reports} == {k: len(v) for k, v in sources.items()}
+
+    classes = {(r.cycle_28day, r.location_key): r.classification for r in panels.classify_hotspots(spark, tiny_dir).collect()}
+    assert all(r.classification == classes.get((r.cycle_28day, r.location_key), "") for r in rows.values())
 
 
 def test_rolling_baseline_equals_brute_force(spark, small_dir):
