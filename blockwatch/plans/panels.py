@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockwatch import config
@@ -21,7 +20,9 @@ from blockwatch.functions.rules import in_box
 from blockwatch.functions.text import clean_lower, parse_double, strip_ws
 from blockwatch.operators import events as ev
 from blockwatch.operators import panel as pn
+from blockwatch.operators.calendar import assign_cycle
 from blockwatch.operators.profile import location_profile
+from blockwatch.plans import spatial
 from blockwatch.plans.persistent import deployment_tier
 from blockwatch.session import materialize
 from blockwatch.sources.tables import Inputs
@@ -247,34 +248,31 @@ def confidence_by_cycle(calls: DataFrame, box: config.BoundingBox = config.Bound
     return per.select("cycle_id", "location_key", "n_calls", names.alias("confidence"), (F.col("_pts") == 0).alias("no_coordinates"))
 
 
-ROSTER_SCHEMA = ("location_key string, cycle_28day string, score long, top boolean, n_calls long, "
-                 "classification string, validated boolean, on_roster boolean, action string")
-
-
-def _roster_steps(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walks one place's cycles in order, admitting and removing it by the roster rules."""
-    pdf = pdf.sort_values("ci")
-    on, out_streak, low_streak, down_streak = False, 0, 0, 0
-    status, actions = [], []
-    for r in pdf.itertuples(index=False):
-        conf = "High" if r.n_calls >= 5 else ("Medium" if r.n_calls >= 3 else "Low")
-        out_streak = 0 if r.top else out_streak + 1
-        low_streak = low_streak + 1 if conf == "Low" else 0
-        down_streak = down_streak + 1 if r.score < r.prior else 0
-        action = ""
-        if not on and r.top and r.n_calls >= 3 and conf in ("Medium", "High"):
-            on, action = True, "admit"
-        elif on and (out_streak >= 2 or low_streak >= 2):
-            on, action = False, "remove"
-        elif on and down_streak >= 2 and r.validated is True:
-            on, action = False, "remove"
-        elif on:
-            action = "keep"
-        status.append(on)
-        actions.append(action)
-    pdf = pdf.assign(on_roster=status, action=actions)
-    return pdf[["location_key", "cycle_28day", "score", "top", "n_calls", "classification", "validated",
-                "on_roster", "action"]]
+def roster(places: DataFrame) -> DataFrame:
+    """Whether each place is on the roster in each cycle, and what was decided: admit, keep or remove.
+
+    ``places`` has one row per place and cycle: location_key, cycle_28day, ci,
+    score, prior, top, n_calls, classification, validated and displaced.  A
+    place's cycles are few; they are sorted and folded over what is known of it.
+    """
+    def step(known: Column, now: Column) -> Column:
+        quiet = now["n_calls"] < 3  # low confidence
+        outside = F.when(now["top"], 0).otherwise(known["outside"] + 1)
+        low = F.when(quiet, known["low"] + 1).otherwise(0)
+        down = F.when(now["score"] < now["prior"], known["down"] + 1).otherwise(0)
+        declined = (down >= 2) & F.coalesce(now["validated"], F.lit(False)) & ~F.coalesce(now["displaced"], F.lit(False))
+        action = (F.when(~known["on"] & now["top"] & ~quiet, "admit").when(~known["on"], "")
+                  .when((outside >= 2) | (low >= 2) | declined, "remove").otherwise("keep"))
+        return F.struct(action.isin("admit", "keep").alias("on"), outside.alias("outside"), low.alias("low"), down.alias("down"),
+                        F.concat(known["actions"], F.array(action)).alias("actions"))
+
+    columns = ["cycle_28day", "score", "top", "n_calls", "classification", "validated"]
+    start = F.struct(F.lit(False).alias("on"), *(F.lit(0).alias(c) for c in ("outside", "low", "down")), F.array().cast("array<string>").alias("actions"))
+    series = places.groupBy("location_key").agg(F.array_sort(F.collect_list(F.struct("ci", "prior", "displaced", *columns))).alias("cycles"))
+    decided = series.withColumn("actions", F.aggregate("cycles", start, step, lambda known: known["actions"]))
+    return decided.select("location_key", F.inline(F.arrays_zip("cycles", "actions"))).select(
+        "location_key", *(F.col(f"cycles.{c}") for c in columns), F.col("actions").isin("admit", "keep").alias("on_roster"),
+        F.col("actions").alias("action"))
 
 
 def hotspot_roster(spark: SparkSession, data_dir: str, last_end: dt.date = LAST_END) -> DataFrame:
@@ -283,11 +281,52 @@ def hotspot_roster(spark: SparkSession, data_dir: str, last_end: dt.date = LAST_
     A place is admitted when it is in the citywide top 10% with at least three
     calls (medium or high confidence).  It is removed after two cycles out of
     the top 10%, two low-confidence cycles, or two cycles in a row with a lower
-    score than the one before, once a supervisor has validated the removal.  Each place's series is short (one row per
-    cycle), so the walk runs per place in a grouped pandas function.
+    score than the one before, once a supervisor has validated the removal and
+    unless its activity has only moved nearby.
     """
     inputs, _, c = _classified(spark, data_dir, last_end)
+    c = materialize(c)
     val = inputs.validations.groupBy("location_key", "cycle_28day").agg(F.max("validated").alias("validated"))
-    c = c.join(val, ["location_key", "cycle_28day"], "left")
-    cols = ["location_key", "cycle_28day", "ci", "score", "prior", "top", "n_calls", "classification", "validated"]
-    return c.select(*cols).groupBy("location_key").applyInPandas(_roster_steps, ROSTER_SCHEMA)
+    moved = spatial.displaced(c, spatial.centroids(inputs)).select(
+        "location_key", "cycle_28day", F.col("displacement_flag").alias("displaced"))
+    return roster(c.join(val, ["location_key", "cycle_28day"], "left").join(moved, ["location_key", "cycle_28day"], "left"))
+
+
+def _commonest(events: DataFrame, group: list[str], column: str, order: tuple[str, ...]) -> DataFrame:
+    """The commonest value of ``column`` in each group; ties go to the one that ``order`` names first."""
+    place = F.array_position(F.array(*map(F.lit, order)), F.col(column))
+    return events.where(place > 0).groupBy(*group, column).agg(F.count("*").alias("_n"), F.min(place).alias("_place")).groupBy(*group).agg(
+        F.min_by(column, F.struct(-F.col("_n"), F.col("_place"))).alias(column))
+
+
+def post_briefing(spark: SparkSession, data_dir: str, last_end: dt.date = LAST_END) -> DataFrame:
+    """What command staff need to know of each patrol post in each 28-day cycle.
+
+    Places are counted at the post that most of their calls name; those without
+    one form a group of their own.
+    """
+    group = ["cycle_28day", "district", "post"]
+    inputs, events, classes = _classified(spark, data_dir, last_end)
+    classes = materialize(classes)
+    home = materialize(_home_posts(events).select("location_key", "_h.*"))
+    moved = spatial.displaced(classes, spatial.centroids(inputs)).where("displacement_flag").select(
+        "location_key", "cycle_28day", F.lit(1).alias("displaced"))
+    places = classes.where("score > 0 or prior > 0").join(home, "location_key", "left").join(moved, ["location_key", "cycle_28day"], "left")
+    kinds = {"n_chronic": "Chronic", "n_persistent": "Persistent", "n_emerging": "Emerging", "n_diminishing": "Diminishing", "n_one_off": "One-off"}
+    posts = places.groupBy(*group).agg(
+        F.sum("score").alias("score"), F.sum("prior").alias("prior"),
+        *(F.count_if(F.col("classification") == kind).alias(name) for name, kind in kinds.items()), F.count("displaced").alias("n_displaced"),
+        F.min_by("location_key", F.when(F.col("score") > 0, F.struct(-F.col("score"), F.col("location_key")))).alias("lead_place"))
+    posts = posts.withColumn("post_rank", F.rank().over(Window.partitionBy("cycle_28day").orderBy(F.desc("score"))))
+
+    # A group's district and post may be null, which a join on equal columns would lose.
+    def name_group(df: DataFrame) -> DataFrame:
+        return df.withColumn("_group", F.to_json(F.struct(*group)))
+
+    seen = name_group(assign_cycle(events, inputs.calendar, how="inner").join(home.withColumnRenamed("district", "_d"), "location_key", "left")
+                      .drop("district").withColumnRenamed("_d", "district"))
+    out = name_group(posts)
+    for column, order in (("time_bin", config.TIME_BINS), ("dow", config.DOW_NAMES)):
+        out = out.join(_commonest(seen, ["_group"], column, order), "_group", "left")
+    return out.select(*group, "score", "prior", F.when(F.col("prior") != 0, 100.0 * (F.col("score") - F.col("prior")) / F.col("prior")).alias("pct_change"),
+                      "post_rank", *kinds, "n_displaced", "lead_place", "time_bin", "dow")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -297,63 +296,48 @@ def local_moran(spark: SparkSession, data_dir: str, cell: float = 500.0, distanc
 
 # ---------------------------------------------------------------- emerging hot spots
 
-EMERGING_SCHEMA = "col long, row long, n_cycles int, n_hot int, trend_z double, pattern string"
-
-
-def _mann_kendall_z(values) -> float:
-    """Mann-Kendall trend statistic as a normal score (no tie correction)."""
-    n = len(values)
-    s = 0
-    for i in range(n - 1):
-        for j in range(i + 1, n):
-            s += (values[j] > values[i]) - (values[j] < values[i])
-    var = n * (n - 1) * (2 * n + 5) / 18.0
-    if var == 0:
-        return 0.0
-    return (s - 1) / math.sqrt(var) if s > 0 else ((s + 1) / math.sqrt(var) if s < 0 else 0.0)
-
-
-def _emerging_pattern(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Labels one cell from its per-cycle Gi* z-scores and counts (one row per cycle, in order)."""
-    pdf = pdf.sort_values("ci")
-    z, counts = pdf["gi_z"].tolist(), pdf["x_i"].tolist()
-    hot = [v >= 1.96 for v in z]
-    cold = [v <= -1.96 for v in z]
-    n, n_hot = len(hot), sum(hot)
-    tz = _mann_kendall_z(counts)
-    last = hot[-1] if hot else False
-    share = n_hot / n if n else 0.0
-    run = 0
-    for h in reversed(hot):
-        if not h:
-            break
-        run += 1
-    if last and n_hot == 1:
-        pattern = "New"
-    elif last and share >= 0.9:
-        pattern = "Intensifying" if tz >= 1.96 else ("Diminishing" if tz <= -1.96 else "Persistent")
-    elif last and any(cold):
-        pattern = "Oscillating"
-    elif last and run >= 2 and run == n_hot:
-        pattern = "Consecutive"
-    elif last:
-        pattern = "Sporadic"
-    elif n > 1 and sum(hot[:-1]) / (n - 1) >= 0.9:
-        pattern = "Historical"
-    else:
-        pattern = ""
-    c0 = pdf.iloc[0]
-    return pd.DataFrame([{"col": int(c0["col"]), "row": int(c0["row"]), "n_cycles": n, "n_hot": n_hot,
-                          "trend_z": float(tz), "pattern": pattern}])
+#: From this normal score on, a cell is a hot spot (or, below the negative, a cold one) and a trend counts.
+SIGNIFICANT_Z = 1.96
+
+
+def trend_z(values: Column) -> Column:
+    """Mann-Kendall trend statistic of an array as a normal score (no tie correction); 0 for fewer than two values."""
+    n = F.size(values)
+    rises = F.transform(values, lambda v, i: F.aggregate(
+        F.slice(values, i + 2, n), F.lit(0), lambda total, later: total + F.sign(later - v).cast("int")))
+    s = F.aggregate(rises, F.lit(0), lambda total, x: total + x)
+    return F.when(n < 2, 0.0).otherwise((s - F.sign(s)) / F.sqrt(n * (n - 1) * (2 * n + 5) / 18.0))
+
+
+def emerging_patterns(cells: DataFrame) -> DataFrame:
+    """Labels each cell of ``cells`` (col, row, ci, gi_z, x_i) by its hot-spot status and counts over the cycles.
+
+    New: hot for the first time in the last cycle.  Intensifying, Diminishing
+    and Persistent: hot last and in nine of ten cycles, by the trend of the
+    counts.  Oscillating: hot last, but cold before.  Consecutive: hot only in
+    the last cycles, two or more.  Sporadic: hot last and now and then before.
+    Historical: hot in nine of ten earlier cycles, but not in the last.
+    """
+    series = cells.groupBy("col", "row").agg(F.array_sort(F.collect_list(F.struct("ci", "gi_z", "x_i"))).alias("s")).select(
+        "col", "row", F.transform("s", lambda r: r["gi_z"] >= SIGNIFICANT_Z).alias("hot"),
+        F.exists("s", lambda r: r["gi_z"] <= -SIGNIFICANT_Z).alias("cold"), F.transform("s", lambda r: r["x_i"].cast("double")).alias("counts"))
+    series = series.select(
+        "col", "row", "cold", F.size("hot").alias("n_cycles"), F.size(F.filter("hot", lambda h: h)).alias("n_hot"),
+        F.element_at("hot", -1).alias("last"), trend_z(F.col("counts")).alias("trend_z"),
+        (F.size("hot") - F.array_max(F.transform("hot", lambda h, i: F.when(h, 0).otherwise(i + 1)))).alias("run"))
+    n, n_hot, last, z = (F.col(c) for c in ("n_cycles", "n_hot", "last", "trend_z"))
+    lasting = F.when(z >= SIGNIFICANT_Z, "Intensifying").when(z <= -SIGNIFICANT_Z, "Diminishing").otherwise("Persistent")
+    pattern = (F.when(last & (n_hot == 1), "New").when(last & (n_hot >= 0.9 * n), lasting).when(last & F.col("cold"), "Oscillating")
+               .when(last & (F.col("run") == n_hot), "Consecutive").when(last, "Sporadic")
+               .when((n > 1) & (n_hot >= 0.9 * (n - 1)), "Historical").otherwise(""))
+    return series.select("col", "row", "n_cycles", "n_hot", "trend_z", pattern.alias("pattern"))
 
 
 def emerging_hotspots(spark: SparkSession, data_dir: str, cell: float = 500.0, distance: float = 1000.0) -> DataFrame:
     """Cells labelled by how their Gi* hot-spot status and count trend evolve across 28-day cycles.
 
     Gi* is computed per cycle on the grid (cells near any point of that cycle);
-    each cell's series is one row per cycle, so the trend test runs per cell in
-    a grouped pandas function.  Labels: New, Consecutive, Intensifying,
-    Persistent, Diminishing, Sporadic, Oscillating, Historical.
+    ``emerging_patterns`` says what the labels mean.
     """
     inputs = Inputs(spark, data_dir)
     from blockwatch.operators import calendar as cal
@@ -381,9 +365,7 @@ def emerging_hotspots(spark: SparkSession, data_dir: str, cell: float = 500.0, d
     g = g.withColumn("_sw", _n_neighbours(offsets, ncols, nrows))
     den = F.col("_s") * F.sqrt((F.lit(n) * F.col("_sw") - F.col("_sw") ** 2) / F.lit(n - 1))
     g = g.withColumn("gi_z", F.when(den > 0, (F.col("swx") - F.col("_mean") * F.col("_sw")) / den).otherwise(0.0))
-    res = g.select("col", "row", "ci", "gi_z", "x_i").groupBy("col", "row").applyInPandas(
-        _emerging_pattern, EMERGING_SCHEMA)
-    return res.where(F.col("pattern") != "")
+    return emerging_patterns(g).where(F.col("pattern") != "")
 
 
 # ---------------------------------------------------------------- place overlays
@@ -438,6 +420,61 @@ def displaced(classes: DataFrame, places: DataFrame, inner_ft: float = 300.0, ou
                       F.when(F.col("_max") > 0, F.col("_cand")).alias("candidate"))
 
 
+#: How long after an event another of its kind counts as a repeat, in days, by band.
+REPEAT_DAYS = {"0-14": 14, "15-30": 30}
+
+
+def near_repeats(spark: SparkSession, data_dir: str, near_ft: float = 300.0, around_ft: float = 900.0) -> DataFrame:
+    """How much likelier serious reports of one kind are close to each other in place and time than chance would have it.
+
+    Pairs are counted, never listed: events of a kind, place and day are one row
+    with a count, and only places within ``around_ft`` and periods side by side meet.
+    """
+    inputs = Inputs(spark, data_dir)
+    places = materialize(centroids(inputs).select("location_key", sp.feet_x(F.col("lon")).alias("x"), sp.feet_y(F.col("lat")).alias("y")))
+    reports = ev.persistent_reports(inputs, P).join(places.select("location_key"), "location_key", "left_semi")
+    daily = materialize(reports.groupBy("offense_code", "location_key", F.unix_date(F.to_date("event_ts")).alias("day")).agg(F.count("*").alias("n")))
+    ring = materialize(sp.near_pairs(places, places, around_ft, "location_key", "location_key").where("location_key_l <= location_key_r").select(
+        F.col("location_key_l").alias("location_key"), F.col("location_key_r").alias("other_key"),
+        F.when(F.col("location_key_l") == F.col("location_key_r"), "same").when(F.col("d") <= near_ft, "near").otherwise("around").alias("distance_band")))
+
+    n, m = F.col("n"), F.col("m")
+    longest = max(REPEAT_DAYS.values())
+    apart = F.abs(F.col("day") - F.col("other_day"))
+    band = F.when(apart <= REPEAT_DAYS["0-14"], "0-14").when(apart <= longest, "15-30")
+    period = lambda day: F.floor(F.col(day) / (longest + 1))
+
+    def pairs(same: Column) -> Column:
+        """Pairs of two rows' events; a row has fewer with itself."""
+        return F.sum(F.when(same, n * (n - 1) / 2).otherwise(n * m)).cast("long")
+
+    def others(df: DataFrame) -> DataFrame:
+        return df.withColumnsRenamed({"location_key": "other_key", "day": "other_day", "n": "m"})
+
+    by_place = daily.groupBy("offense_code", "location_key").agg(F.sum("n").alias("n"))
+    by_distance = by_place.join(ring, "location_key").join(others(by_place), ["offense_code", "other_key"]).groupBy(
+        "offense_code", "distance_band").agg(pairs(F.col("distance_band") == "same").alias("in_distance"))
+    by_day = daily.groupBy("offense_code", "day").agg(F.sum("n").alias("n"))
+    later = by_day.withColumn("other_day", F.explode(F.sequence(F.col("day"), F.col("day") + longest)))
+    by_days = later.join(others(by_day), ["offense_code", "other_day"]).withColumn("day_band", band).groupBy("offense_code", "day_band").agg(
+        pairs(F.col("day") == F.col("other_day")).alias("in_days"))
+    near = daily.join(ring, "location_key").withColumn("period", F.explode(F.sequence(period("day") - 1, period("day") + 1)))
+    both = near.join(others(daily).withColumn("period", period("other_day")), ["offense_code", "other_key", "period"]).where(apart <= longest)
+    both = both.where((F.col("distance_band") != "same") | (F.col("day") <= F.col("other_day"))).withColumn("day_band", band).groupBy(
+        "offense_code", "distance_band", "day_band").agg(
+        pairs((F.col("distance_band") == "same") & (F.col("day") == F.col("other_day"))).alias("n_pairs"))
+
+    codes = daily.groupBy("offense_code").agg(F.sum("n").alias("n")).where("n > 1").select("offense_code", (n * (n - 1) / 2).alias("all_pairs"))
+    bands = codes.withColumn("distance_band", F.explode(F.array(*map(F.lit, ("same", "near", "around"))))).withColumn(
+        "day_band", F.explode(F.array(*map(F.lit, REPEAT_DAYS))))
+    out = bands.join(both, ["offense_code", "distance_band", "day_band"], "left").join(by_distance, ["offense_code", "distance_band"], "left").join(
+        by_days, ["offense_code", "day_band"], "left").na.fill(0, ["n_pairs", "in_distance", "in_days"])
+    expected = F.col("in_distance") * F.col("in_days") / F.col("all_pairs")
+    return out.withColumn("n_expected", expected).select(
+        "offense_code", "distance_band", "day_band", "n_pairs", "n_expected",
+        F.when(F.col("n_expected") > 0, F.col("n_pairs") / F.col("n_expected")).alias("ratio"))
+
+
 # ---------------------------------------------------------------- geocoding and export
 
 

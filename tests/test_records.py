@@ -3,16 +3,19 @@
 import csv
 import datetime as dt
 import io
+import math
 import zipfile
+from collections import Counter
+from itertools import combinations
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from blockwatch.config import CycleParams, PersistentParams
 from blockwatch.functions.rules import cycle_report_points
 from blockwatch.functions.text import parse_money
+from blockwatch.operators import events as ev
 from blockwatch.operators import panel
-from blockwatch.plans import cycle, linkage, panels, persistent, records
+from blockwatch.plans import cycle, linkage, panels, persistent, records, spatial
 from blockwatch.sources.exports import workbook_rows
 from blockwatch.sources.tables import Inputs
 
@@ -94,23 +97,84 @@ def test_weak_dispositions_count_less(spark, small_dir):
     assert rows.where("weighted_severity < severity").count() > 0
 
 
-def test_validated_decline_removes_a_place_from_the_roster():
-    # A made-up place that stays among the busiest while its score falls.
-    place = pd.DataFrame({"location_key": "a", "cycle_28day": ["c1", "c2", "c3"], "ci": [0, 1, 2], "score": [30, 20, 10],
-                          "prior": [0, 30, 20], "top": True, "n_calls": 6, "classification": "Chronic", "validated": [None, None, True]})
-    assert list(panels._roster_steps(place)["action"]) == ["admit", "keep", "remove"]
-    assert list(panels._roster_steps(place.assign(validated=None))["action"]) == ["admit", "keep", "keep"]
-
-
-def test_classification_can_put_change_first(spark, small_dir):
-    inputs = Inputs(spark, small_dir)
-    cycles = [r.cycle_28day for r in panel.indexed_cycles(inputs.calendar).orderBy("ci").limit(2).collect()]
-    # Made-up places: busy ones that set the cycle's top, one that doubles and one that falls by more than half.
-    scores = {f"busy{i}": (90, 90) for i in range(9)} | {"rises": (10, 20), "falls": (10, 4), "stays": (10, 10)}
-    rows = [(k, c, i, s[i], s[i - 1] if i else 0) for k, s in scores.items() for i, c in enumerate(cycles)]
-    table = spark.createDataFrame(rows, "location_key string, cycle_28day string, ci int, score long, prior long")
-    none = spark.createDataFrame([], "location_key string, cycle_id string, outlier boolean")
-    label = {p: {r.location_key: r.classification for r in panel.classify(table, none, inputs.calendar, p).where("ci = 1").collect()}
-             for p in ("written", "change_first")}
-    assert {label["written"][k] for k in ("rises", "falls", "stays")} == {"Persistent"}
-    assert [label["change_first"][k] for k in ("rises", "falls", "stays")] == ["Emerging", "Diminishing", "Persistent"]
+def test_validated_decline_removes_a_place_from_the_roster(spark):
+    # Made-up places that stay among the busiest while their score falls.
+    def actions(validated, displaced):
+        rows = [("a", f"c{i}", i, 30 - 10 * i, 40 - 10 * i if i else 0, True, 6, "Chronic", validated if i == 2 else None, displaced)
+                for i in range(3)]
+        places = spark.createDataFrame(rows, "location_key string, cycle_28day string, ci int, score long, prior long, top boolean, "
+                                             "n_calls long, classification string, validated boolean, displaced boolean")
+        return [r.action for r in panels.roster(places).orderBy("cycle_28day").collect()]
+
+    assert actions(True, None) == actions(True, False) == ["admit", "keep", "remove"]
+    assert actions(None, None) == actions(False, False) == actions(True, True) == ["admit", "keep", "keep"]
+
+
+def test_every_hot_spot_pattern(spark):
+    # Made-up cells: hot (h), cold (c) or neither in each of eleven cycles, with counts.
+    flat, up = [5] * 11, list(range(11))
+    cells = {"New": ("----------h", flat), "Intensifying": ("hhhhhhhhhhh", up), "Diminishing": ("hhhhh-hhhhh", up[::-1]), "Persistent": ("hhhhhhhhhhh", flat),
+             "Oscillating": ("c-h-------h", flat), "Consecutive": ("--------hhh", flat), "Sporadic": ("--h-----hhh", flat),
+             "Historical": ("hhhhhhhhhh-", flat), "": ("--h--h-----", up)}
+    rows = [(i, 7, c, {"h": 2.5, "c": -2.5, "-": 0.0}[z], x) for i, (marks, counts) in enumerate(cells.values())
+            for c, (z, x) in enumerate(zip(marks, counts))]
+    got = {r.col: r for r in spatial.emerging_patterns(spark.createDataFrame(rows, "col long, row long, ci int, gi_z double, x_i long")).collect()}
+    assert [got[i].pattern for i in range(len(cells))] == list(cells)
+    assert got[1].n_cycles == 11 and got[1].n_hot == 11 and abs(got[1].trend_z - 54 / (11 * 10 * 27 / 18) ** 0.5) < 1e-12
+
+
+def test_near_repeats_equal_all_pairs(spark, small_dir):
+    points = {r.location_key: (r.lat * 364_000, r.lon * 364_000 * math.cos(math.radians(40.85)))
+              for r in spatial.location_centroids(spark, small_dir).collect()}
+    events = [(r.incident_type, r.location_key, r.event_ts.date()) for r in persistent.unified_events(spark, small_dir).where("source = 'RMS'").collect()
+              if r.location_key in points]
+    pairs, codes = Counter(), Counter(e[0] for e in events)
+    for (a, p, d), (b, q, e) in combinations(events, 2):
+        if a == b:
+            feet, days = math.dist(points[p], points[q]), abs((d - e).days)
+            near = "same" if p == q else "near" if feet <= 300 else "around" if feet <= 900 else None
+            band = "0-14" if days <= 14 else "15-30" if days <= 30 else None
+            pairs.update({(a, near, band): 1, (a, near, "all"): 1, (a, "all", band): 1})
+    got = spatial.near_repeats(spark, small_dir).collect()
+    assert len(got) == 6 * sum(n > 1 for n in codes.values()) > 0
+    for r in got:
+        n = codes[r.offense_code]
+        expected = pairs[r.offense_code, r.distance_band, "all"] * pairs[r.offense_code, "all", r.day_band] / (n * (n - 1) / 2)
+        assert r.n_pairs == pairs[r.offense_code, r.distance_band, r.day_band] and math.isclose(r.n_expected, expected)
+        assert r.ratio is None if not expected else math.isclose(r.ratio, r.n_pairs / expected)
+
+
+def test_post_briefing_sums_classified_places(spark, small_dir):
+    got = panels.post_briefing(spark, small_dir).collect()
+    classes = panels.classify_hotspots(spark, small_dir).collect()
+    events = persistent.unified_events(spark, small_dir).collect()
+    posts = {}
+    for key, n in sorted(Counter((r.location_key, r.district, r.pd_zone.strip()) for r in _call_posts(spark, small_dir)).items(), key=lambda x: (-x[1], x[0])):
+        posts.setdefault(key[0], key[1:])
+    score, prior, top = Counter(), Counter(), {}
+    kinds = Counter()
+    for r in classes:
+        k = (r.cycle_28day, *posts.get(r.location_key, (None, None)))
+        score[k] += r.score
+        prior[k] += r.prior
+        kinds[k, r.classification] += 1
+        if r.score > 0:
+            top[k] = min(top.get(k, (1, "")), (-r.score, r.location_key))
+    assert len(got) == len(score) == len({(r.cycle_28day, r.district, r.post) for r in got})
+    weeks = [(r.start_date, r.end_date, r.cycle_id[: r.cycle_id.rindex("W")]) for r in spark.read.parquet(f"{small_dir}/cycle_calendar.parquet").collect()]
+    cycle_of = {start + dt.timedelta(days=i): c for start, _, c in weeks for i in range(7)}
+    days = Counter((cycle_of.get(e.event_ts.date()), *posts.get(e.location_key, (None, None)), e.dow) for e in events)
+    order = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
+    for r in got:
+        k = (r.cycle_28day, r.district, r.post)
+        assert (r.score, r.prior, r.lead_place) == (score[k], prior[k], top.get(k, (0, None))[1])
+        assert r.post_rank == 1 + sum(s > r.score for other, s in score.items() if other[0] == k[0])
+        assert (r.n_chronic, r.n_persistent, r.n_emerging, r.n_diminishing, r.n_one_off) == tuple(
+            kinds[k, c] for c in ("Chronic", "Persistent", "Emerging", "Diminishing", "One-off"))
+        best = max(order, key=lambda d: (days[(*k, d)], -order.index(d)))
+        assert r.dow == (best if days[(*k, best)] else None)
+
+
+def _call_posts(spark, folder):
+    events = ev.persistent_events(Inputs(spark, folder)).where("source = 'CAD' and trim(pd_zone) <> ''")
+    return events.select("location_key", "district", "pd_zone").collect()
