@@ -6,7 +6,6 @@ import time
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from blockwatch.llm import pages, pii, quality, repeats
 
