@@ -11,6 +11,7 @@ dates cannot be read are quarantined rather than dropped silently.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,9 @@ def preflight_findings(spark: SparkSession, data_dir: str, report_start: dt.date
 
 def run_preflight(spark: SparkSession, data_dir: str, out_path: str,
                   report_start: dt.date = REPORT_WINDOW_START) -> int:
-    """Writes the findings as one JSON document; returns 1 when any finding is an ERROR, else 0."""
+    """Writes the findings and their number by severity as one JSON document; returns 1 when any is an ERROR, else 0."""
     rows = [r.asDict() for r in preflight_findings(spark, data_dir, report_start).collect()]
-    sinks.write_json_document(spark, {"report_start": str(report_start), "findings": rows}, out_path)
+    sinks.write_json_document(spark, {"report_start": str(report_start), "totals": Counter(r["severity"] for r in rows), "findings": rows}, out_path)
     return 1 if any(r["severity"] == quality.ERROR for r in rows) else 0
 
 

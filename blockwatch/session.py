@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -28,12 +29,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "block
 def checkpoint_dir(spark: SparkSession) -> str:
     """The folder shared by the driver and all executors for intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; a session that names none
-    (a local one) gets a temporary folder.
+    A cluster names it in ``spark.checkpoint.dir``.  A local session that names
+    none gets a temporary folder; on a cluster, executors would not see that.
     """
     context = spark.sparkContext
     folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="blockwatch-ckpt-"))
         folder = context.getCheckpointDir()
     return folder.rstrip("/")

@@ -58,6 +58,9 @@ JOBS = {
     "response_time_profile": (sketches.response_time_profile, ["post", "time_bin"]),
     "heavy_hitter_places": (sketches.heavy_hitter_places, ["address"]),
     "integration_feed": (feed.integration_feed, ["cycle_id", "location_key"]),
+    "address_repairs": (persistent.address_repairs, ["raw_address"]),
+    "near_repeats": (spatial.near_repeats, ["offense_code", "distance_band", "day_band"]),
+    "post_briefing": (panels.post_briefing, ["cycle_28day", "district", "post"]),
 }
 
 

@@ -14,7 +14,6 @@ from blockwatch.config import CycleParams, PersistentParams
 from blockwatch.functions.rules import cycle_report_points
 from blockwatch.functions.text import parse_money
 from blockwatch.operators import events as ev
-from blockwatch.operators import panel
 from blockwatch.plans import cycle, linkage, panels, persistent, records, spatial
 from blockwatch.sources.exports import workbook_rows
 from blockwatch.sources.tables import Inputs
