@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
         if name == "exports":
             p.add_argument("--calls", nargs="+", required=True, help="folders of call exports")
             p.add_argument("--reports", nargs="+", required=True, help="folders of report exports")
+            p.add_argument("--blocklist", help="CSV file to use as the exclusion list instead of the table in DATA")
         if name == "cycle":
             p.add_argument("--include-end-day", action="store_true", help="count all of each window's last day")
             p.add_argument("--parse-currency", action="store_true", help="read stolen values such as $1,200.00")
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "persistent":
             print(json.dumps(persistent.run_persistent(spark, args.data_dir, args.out_dir, horizon), default=str))
         else:
-            records.run_score_exports(spark, args.calls, args.reports, args.data_dir, args.out_dir, horizon)
+            records.run_score_exports(spark, args.calls, args.reports, args.data_dir, args.out_dir, horizon, args.blocklist)
         return 0
     params = config.CycleParams(cycle_id=args.cycle_id, call_start=args.call_start, call_end=args.call_end,
                                 report_start=args.report_start, report_end=args.report_end,

@@ -21,6 +21,7 @@ from blockwatch.operators.profile import PROFILE_COLUMNS, location_profile
 from blockwatch.plans.quality import write_staged
 from blockwatch.session import materialize
 from blockwatch.sources import sinks
+from blockwatch.sources.blocklist import load_blocklist
 from blockwatch.sources.exports import read_exports, with_district
 from blockwatch.sources.tables import Inputs
 
@@ -102,14 +103,15 @@ def score_exports(spark: SparkSession, data_dir: str, params: config.PersistentP
 
 
 def run_score_exports(spark: SparkSession, call_folders: list[str], report_folders: list[str], data_dir: str, out_dir: str,
-                      params: config.PersistentParams = P) -> DataFrame:
+                      params: config.PersistentParams = P, blocklist_file: str | None = None) -> DataFrame:
     """From folders of export files to the persistent profile in one run; returns the fate of every file's rows.
 
-    ``data_dir`` holds the lookup tables and the exclusion list.  Writes staged
-    calls and reports, the profile and the fates.
+    ``data_dir`` holds the lookup tables and, unless a CSV ``blocklist_file`` is
+    given, the exclusion list.  Writes staged calls and reports, the profile and
+    the fates.
     """
     calls, reports = (with_district(read_exports(spark, folders)) for folders in (call_folders, report_folders))
-    inputs = Inputs(spark, data_dir, calls, reports)
+    inputs = Inputs(spark, data_dir, calls, reports, load_blocklist(spark, blocklist_file) if blocklist_file else None)
     staged_calls, staged_reports = write_staged(inputs, f"{out_dir}/staged")
     events = materialize(ev.unify(ev.scored_calls(staged_calls, params), ev.scored_reports(staged_reports, inputs, params),
                                   params.anchor))

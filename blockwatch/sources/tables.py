@@ -60,14 +60,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class Inputs:
     """The project tables of one data folder, read lazily.
 
-    Calls and reports that were read elsewhere, such as from export files, take
-    the place of the folder's own.
+    Calls, reports and an exclusion list that were read elsewhere, such as from
+    export files, take the place of the folder's own.
     """
 
     spark: SparkSession
     data_dir: str
     exported_calls: DataFrame | None = None
     exported_reports: DataFrame | None = None
+    exported_blocklist: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -84,7 +85,8 @@ class Inputs:
 
     @property
     def blocklist(self) -> DataFrame:
-        return require(self.table("dv_blocklist"), ("case_number", "district"), "dv_blocklist")
+        listed = self.table("dv_blocklist") if self.exported_blocklist is None else self.exported_blocklist
+        return require(listed, ("case_number", "district"), "dv_blocklist")
 
     @property
     def type_map(self) -> DataFrame:

@@ -43,6 +43,13 @@ def test_export_folders_give_the_profile_of_the_tables(spark, tiny_dir, tmp_path
     keys = lambda df: {(r[0], float(r[1])) for r in df.select("location_key", "persistent_risk_score").collect()}
     assert keys(profile) == keys(want)
 
+    # A made-up list of every case number, as a file, leaves out all reports whose number can be read.
+    cases = spark.read.parquet(f"{tiny_dir}/rms_reports.parquet").select("district", "case_number").distinct().toPandas()
+    cases.assign(source="dv_case_extract", source_date_end="2026-03-31").to_csv(tmp_path / "list.csv", index=False)
+    listed = records.run_score_exports(spark, calls, reports, tiny_dir, str(tmp_path / "listed"), blocklist_file=str(tmp_path / "list.csv"))
+    readable = persistent.unified_events(spark, tiny_dir).where((F.col("source") == "CAD") | ~F.col("event_id").rlike(r"^\d{2}-\d{6}[A-Z]?$"))
+    assert 0 < listed.agg(F.sum("n_scored")).first()[0] <= readable.count() < n_scored
+
 
 def test_first_tab_is_read_wherever_its_file_stands():
     book = io.BytesIO()
