@@ -5,6 +5,8 @@
     python -m blockwatch persistent DATA OUT [--horizon-start 2024-01-01 --horizon-end 2026-03-31]
     python -m blockwatch exports    DATA OUT --calls FOLDER ... --reports FOLDER ...
     python -m blockwatch cycle      DATA OUT --cycle-id CY_26C03W02 --call-start 2026-03-09 ...
+    python -m blockwatch publish    DATA OUT [--blocklist FILE --last-end 2026-03-31]
+    python -m blockwatch places     DATA OUT
 
 The session comes from the environment's Spark settings (master, executors,
 ``spark.checkpoint.dir``); nothing here assumes a local machine.
@@ -20,7 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from blockwatch import config
-from blockwatch.plans import cycle, persistent, quality, records
+from blockwatch.plans import cycle, persistent, places, publishing, quality, records
 
 
 def _date(text: str) -> dt.date:
@@ -30,7 +32,7 @@ def _date(text: str) -> dt.date:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="blockwatch", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("preflight", "stage", "persistent", "exports", "cycle"):
+    for name in ("preflight", "stage", "persistent", "exports", "cycle", "publish", "places"):
         p = sub.add_parser(name)
         p.add_argument("data_dir")
         p.add_argument("out_dir")
@@ -43,6 +45,9 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--calls", nargs="+", required=True, help="folders of call exports")
             p.add_argument("--reports", nargs="+", required=True, help="folders of report exports")
             p.add_argument("--blocklist", help="CSV file to use as the exclusion list instead of the table in DATA")
+        if name == "publish":
+            p.add_argument("--last-end", type=_date, default=publishing.LAST_END, help="publish the weeks that end by this day")
+            p.add_argument("--blocklist", help="CSV file to use as the exclusion list instead of the table in DATA")
         if name == "cycle":
             p.add_argument("--include-end-day", action="store_true", help="count all of each window's last day")
             p.add_argument("--parse-currency", action="store_true", help="read stolen values such as $1,200.00")
@@ -57,6 +62,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "stage":
         quality.run_stage_exports(spark, args.data_dir, args.out_dir)
         return 0
+    if args.command == "publish":
+        accounts = publishing.run_publish_cycles(spark, args.data_dir, args.out_dir, args.blocklist, args.last_end)
+        print(json.dumps({r[0]: r[1] for r in accounts.groupBy("status").count().collect()}))
+        return 0
+    if args.command == "places":
+        print(json.dumps(places.run_locate_places(spark, args.data_dir, args.out_dir)))
+        return 0
     if args.command in ("persistent", "exports"):
         day = dt.datetime.combine(args.horizon_end, dt.time())
         horizon = config.PersistentParams(horizon_start=dt.datetime.combine(args.horizon_start, dt.time()),

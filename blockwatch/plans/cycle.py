@@ -85,37 +85,50 @@ def blocklist_gate(inputs: Inputs, report_start: dt.date) -> None:
         raise CycleGateError(f"exclusion list coverage ends {row['end']}, before the report window {report_start}")
 
 
-def score_cycles(inputs: Inputs, cycles: DataFrame, boost_min_calls: int = C.boost_min_calls,
-                 boost: float = C.boost, include_end_day: bool = False, parse_currency: bool = False) -> DataFrame:
-    """Cycle scores per (cycle_id, raw call address)."""
+def cycle_calls(inputs: Inputs, cycles: DataFrame, include_end_day: bool = False) -> DataFrame:
+    """Deduplicated calls in each cycle's call window, with ``patrol``, the ``points`` they have as demand, and ``decay``."""
     calls = ev.date_calls(ev.dedup_calls(inputs.calls)).where(F.col("event_ts").isNotNull())
     calls = match_window(calls, window_days(cycles, "call_start", "call_end"), include_end_day)
     patrol = F.coalesce(F.lower(F.col("how_reported")) == F.lit("self-initiated"), F.lit(False)) \
         if "how_reported" in calls.columns else F.lit(False)
-    calls = calls.where(F.col("full_address_2").isNotNull()).withColumn("_patrol", patrol)
-    demand = calls.where(~F.col("_patrol")).withColumn("_pts", call_points(F.col("incident"), config.CYCLE_CALL_RULES))
-    demand = demand.where(F.col("_pts") > 0).withColumn("_decay", decay_weight(F.col("event_ts"), F.col("analysis_date")))
-    call_agg = demand.groupBy("cycle_id", F.col("full_address_2").alias("location")).agg(
-        F.sum(F.col("_pts") * F.col("_decay")).alias("tier1_sum"),
-        F.count(F.lit(1)).alias("raw_count"),
-        F.count_if(F.col("_decay") == 1.0).alias("citizen_incidents_current_cycle"),
-    )
-    presence = calls.where(F.col("_patrol")).groupBy("cycle_id", F.col("full_address_2").alias("location")).agg(
-        F.count(F.lit(1)).alias("self_init_count"))
+    points = F.when(F.col("patrol"), F.lit(0)).otherwise(call_points(F.col("incident"), config.CYCLE_CALL_RULES))
+    return calls.withColumn("patrol", patrol).withColumn("points", points).withColumn(
+        "decay", decay_weight(F.col("event_ts"), F.col("analysis_date")))
+
 
+def cycle_reports(inputs: Inputs, cycles: DataFrame, include_end_day: bool = False, parse_currency: bool = False) -> DataFrame:
+    """Deduplicated reports in each cycle's report window, with ``exclusion_reason``, ``points`` and ``decay``."""
     reports = ev.date_reports(ev.dedup_reports(inputs.reports), per_row_fallback=False)
     reports = match_window(reports.where(F.col("event_ts").isNotNull()), window_days(cycles, "report_start", "report_end"),
-                     include_end_day)
+                           include_end_day)
     vocab = exclusion.dv_vocabulary(inputs.type_map, inputs.call_categories)
-    reports = exclusion.kept(exclusion.classify_exclusion(reports, inputs.blocklist, vocab, "case_number",
-                                                          exclusion.REPORT_TYPE_COLUMNS))
+    reports = exclusion.classify_exclusion(reports, inputs.blocklist, vocab, "case_number", exclusion.REPORT_TYPE_COLUMNS)
     value = F.col("total_value_stolen") if "total_value_stolen" in reports.columns else F.lit(None).cast("string")
-    reports = reports.withColumn("_pts", cycle_report_points(
-        offense_code(F.col("nibrs_classification")), value, parse_currency))
-    reports = reports.where((F.col("_pts") > 0) & F.col("full_address").isNotNull())
-    reports = reports.withColumn("_decay", decay_weight(F.col("event_ts"), F.col("analysis_date")))
-    report_agg = reports.groupBy("cycle_id", F.col("full_address").alias("location")).agg(
-        F.sum(F.col("_pts") * F.col("_decay")).alias("tier2_sum"),
+    return reports.withColumn("points", cycle_report_points(
+        offense_code(F.col("nibrs_classification")), value, parse_currency)).withColumn(
+            "decay", decay_weight(F.col("event_ts"), F.col("analysis_date")))
+
+
+def score_cycles(inputs: Inputs, cycles: DataFrame, boost_min_calls: int = C.boost_min_calls,
+                 boost: float = C.boost, include_end_day: bool = False, parse_currency: bool = False) -> DataFrame:
+    """Cycle scores per (cycle_id, raw call address)."""
+    return score_locations(cycle_calls(inputs, cycles, include_end_day),
+                           cycle_reports(inputs, cycles, include_end_day, parse_currency), boost_min_calls, boost)
+
+
+def score_locations(calls: DataFrame, reports: DataFrame, boost_min_calls: int = C.boost_min_calls, boost: float = C.boost) -> DataFrame:
+    """Scores per (cycle_id, raw call address) from ``cycle_calls`` and ``cycle_reports``."""
+    by_call, by_report = (["cycle_id", F.col(c).alias("location")] for c in ("full_address_2", "full_address"))
+    calls = calls.where(F.col("full_address_2").isNotNull())
+    call_agg = calls.where(F.col("points") > 0).groupBy(*by_call).agg(
+        F.sum(F.col("points") * F.col("decay")).alias("tier1_sum"),
+        F.count(F.lit(1)).alias("raw_count"),
+        F.count_if(F.col("decay") == 1.0).alias("citizen_incidents_current_cycle"),
+    )
+    presence = calls.where(F.col("patrol")).groupBy(*by_call).agg(F.count(F.lit(1)).alias("self_init_count"))
+    reports = exclusion.kept(reports).where((F.col("points") > 0) & F.col("full_address").isNotNull())
+    report_agg = reports.groupBy(*by_report).agg(
+        F.sum(F.col("points") * F.col("decay")).alias("tier2_sum"),
         F.count(F.lit(1)).alias("rms_part1_count"),
     )
     out = call_agg.join(report_agg, ["cycle_id", "location"], "left").join(presence, ["cycle_id", "location"], "left")

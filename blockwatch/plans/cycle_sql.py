@@ -140,3 +140,40 @@ FROM call_agg c LEFT JOIN report_agg r USING (cycle_id, location) LEFT JOIN pres
 
 
 CYCLE_SCORES_BACKFILL_SQL = cycle_scores_backfill_sql()
+
+_OFFENSE = "regexp_extract(upper(regexp_replace(nibrs_classification, '^\\s+|\\s+$', '', 'g')), '^(\\d{2}[A-Z]|\\d{3})\\b', 1)"
+
+PUBLISH_CYCLES_SQL = f"""
+WITH weeks AS (
+  SELECT cycle_id, start_date, end_date FROM cycle_calendar WHERE end_date <= DATE '2026-03-31'
+), calls AS (
+  SELECT *, {_parse_ts('time_of_call')} AS event_ts FROM {_dedup('cad_calls', 'report_number_new')}
+), reports AS (
+  SELECT *, {_parse_ts('incident_date')} AS event_ts, {_cleaned_number('case_number')} AS cleaned
+  FROM {_dedup('rms_reports', 'case_number')}
+), {_exclusion_ctes('reports')}, screened AS (
+  SELECT r.event_ts, l.entry IS NOT NULL AS by_number, l.entry IS NULL AND f.district IS NOT NULL AS by_type,
+         {_report_points(_OFFENSE, 'r.total_value_stolen')} AS pts
+  FROM reports r
+  LEFT JOIN flagged f ON f.district = r.district AND f.case_number IS NOT DISTINCT FROM r.case_number
+  LEFT JOIN listed l ON l.district = r.district AND l.entry = {_standard('r.cleaned')}
+), call_counts AS (
+  SELECT w.cycle_id, count(*) AS n_calls,
+         count_if(c.full_address_2 IS NOT NULL AND NOT coalesce(lower(c.how_reported) = 'self-initiated', false)
+                  AND {_rules('incident', config.CYCLE_CALL_RULES)} > 0) AS n_scored_calls
+  FROM calls c JOIN weeks w ON c.event_ts BETWEEN CAST(w.start_date AS TIMESTAMP) AND CAST(w.end_date AS TIMESTAMP) GROUP BY 1
+), report_counts AS (
+  SELECT w.cycle_id, count(*) AS n_reports, count_if(by_number) AS n_case_match, count_if(by_type) AS n_type_fallback,
+         count_if(NOT by_number AND NOT by_type AND pts > 0) AS n_scored_reports
+  FROM screened s JOIN weeks w
+    ON s.event_ts BETWEEN CAST(w.start_date AS TIMESTAMP) AND CAST(w.end_date + INTERVAL 14 DAY AS TIMESTAMP) GROUP BY 1
+), places AS (
+  SELECT cycle_id, count(*) AS n_locations, first(location ORDER BY weighted_score DESC, location) AS top_location
+  FROM ({CYCLE_SCORES_BACKFILL_SQL}) GROUP BY 1
+)
+SELECT w.cycle_id,
+       CASE WHEN (SELECT max(source_date_end) FROM dv_blocklist) >= w.start_date THEN 'released' ELSE 'held' END AS status,
+       coalesce(n_calls, 0), coalesce(n_reports, 0), coalesce(n_case_match, 0), coalesce(n_type_fallback, 0),
+       coalesce(n_scored_calls, 0), coalesce(n_scored_reports, 0), coalesce(n_locations, 0), top_location
+FROM weeks w LEFT JOIN call_counts USING (cycle_id) LEFT JOIN report_counts USING (cycle_id) LEFT JOIN places USING (cycle_id)
+"""

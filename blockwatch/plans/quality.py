@@ -37,8 +37,13 @@ def preflight_findings(spark: SparkSession, data_dir: str, report_start: dt.date
 def run_preflight(spark: SparkSession, data_dir: str, out_path: str,
                   report_start: dt.date = REPORT_WINDOW_START) -> int:
     """Writes the findings and their number by severity as one JSON document; returns 1 when any is an ERROR, else 0."""
-    rows = [r.asDict() for r in preflight_findings(spark, data_dir, report_start).collect()]
-    sinks.write_json_document(spark, {"report_start": str(report_start), "totals": Counter(r["severity"] for r in rows), "findings": rows}, out_path)
+    return write_findings(preflight_findings(spark, data_dir, report_start), out_path, report_start)
+
+
+def write_findings(findings: DataFrame, out_path: str, report_start: dt.date) -> int:
+    rows = [r.asDict() for r in findings.collect()]
+    sinks.write_json_document(findings.sparkSession, {"report_start": str(report_start), "totals": Counter(r["severity"] for r in rows),
+                                                      "findings": rows}, out_path)
     return 1 if any(r["severity"] == quality.ERROR for r in rows) else 0
 
 

@@ -52,32 +52,28 @@ def demand_points(inputs: Inputs, params: config.PersistentParams = P) -> DataFr
 # ---------------------------------------------------------------- zones
 
 
-def assign_zones(spark: SparkSession, data_dir: str, cell_deg: float = 0.01) -> DataFrame:
+def zones_holding(points: DataFrame, zones: DataFrame, cell_deg: float = 0.01) -> DataFrame:
+    """Rows of ``points`` (lat, lon, ...) once for each zone they lie in or on, as ``zone`` (zone_id, district, post)."""
+    lons, lats = F.col("ring.lon"), F.col("ring.lat")
+    low, high = (lambda v: F.floor(F.array_min(v) / cell_deg)), (lambda v: F.floor(F.array_max(v) / cell_deg))
+    cells = zones.select(F.struct("zone_id", "district", "post").alias("zone"), "ring",
+                         F.explode(F.sequence(low(lons), high(lons))).alias("_cx"), low(lats).alias("_low"), high(lats).alias("_high"))
+    cells = cells.select("zone", "ring", "_cx", F.explode(F.sequence("_low", "_high")).alias("_cy"))
+    points = points.withColumn("_cx", F.floor(F.col("lon") / cell_deg)).withColumn("_cy", F.floor(F.col("lat") / cell_deg))
+    return points.join(cells, ["_cx", "_cy"]).where(sp.point_in_ring(F.col("lon"), F.col("lat"), F.col("ring"))).drop("_cx", "_cy", "ring")
+
+
+def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fills a missing patrol post from the zone polygon containing the call's point."""
     inputs = Inputs(spark, data_dir)
-    calls = ev.dedup_calls(inputs.calls).where(is_blank(F.col("pd_zone")))
-    calls = calls.withColumn("_lat", parse_double(F.col("latitude"))).withColumn("_lon", parse_double(F.col("longitude")))
-    calls = calls.where(F.col("_lat").isNotNull() & F.col("_lon").isNotNull())
-    zones = inputs.zones.select(
-        "zone_id", "post", "ring",
-        F.array_min(F.transform("ring", lambda p: p["lon"])).alias("_x0"),
-        F.array_max(F.transform("ring", lambda p: p["lon"])).alias("_x1"),
-        F.array_min(F.transform("ring", lambda p: p["lat"])).alias("_y0"),
-        F.array_max(F.transform("ring", lambda p: p["lat"])).alias("_y1"))
-    c = F.lit(cell_deg)
-    zcells = zones.select("zone_id", "post", "ring",
-                          F.explode(F.sequence(F.floor(F.col("_x0") / c), F.floor(F.col("_x1") / c))).alias("cx"),
-                          F.floor(F.col("_y0") / c).alias("_ylo"), F.floor(F.col("_y1") / c).alias("_yhi"))
-    zcells = zcells.select("zone_id", "post", "ring", "cx", F.explode(F.sequence("_ylo", "_yhi")).alias("cy"))
-    pts = calls.select("district", "report_number_new", "_lat", "_lon",
-                       F.floor(F.col("_lon") / c).alias("cx"), F.floor(F.col("_lat") / c).alias("cy"))
-    hits = pts.join(zcells, ["cx", "cy"]).where(sp.point_in_ring(F.col("_lon"), F.col("_lat"), F.col("ring")))
-    best = hits.groupBy("district", "report_number_new").agg(
-        F.min_by(F.struct("zone_id", "post"), F.col("zone_id")).alias("_z"))
-    best = best.withColumnsRenamed({"district": "_d", "report_number_new": "_n"})
+    calls = ev.dedup_calls(inputs.calls).where(is_blank(F.col("pd_zone"))).select(
+        "district", "report_number_new", parse_double(F.col("latitude")).alias("lat"), parse_double(F.col("longitude")).alias("lon"))
+    pts = calls.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    best = zones_holding(pts, inputs.zones).groupBy(F.col("district").alias("_d"), F.col("report_number_new").alias("_n")).agg(
+        F.min("zone").alias("_z"))
     same = F.col("district").eqNullSafe(F.col("_d")) & F.col("report_number_new").eqNullSafe(F.col("_n"))
     return pts.join(best, same, "left").select("district", "report_number_new", F.col("_z.zone_id").alias("zone_id"),
-                      F.col("_z.post").cast("int").alias("post"))
+                                               F.col("_z.post").cast("int").alias("post"))
 
 
 # ---------------------------------------------------------------- streets

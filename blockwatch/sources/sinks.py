@@ -11,8 +11,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blockwatch.sources.tables import require
 
@@ -32,6 +34,18 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "
      .partitionBy(partition_col).format(fmt).save(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str, values: list[str], fmt: str = "parquet") -> None:
+    """Makes the partitions ``values`` hold what ``df`` has for them, nothing included; leaves all others as they are."""
+    df = df.where(F.col(partition_col).isin(values))
+    write_partitioned(df, path, partition_col, fmt)
+    filled = {r[0] for r in df.select(partition_col).distinct().collect()}
+    hadoop = df.sparkSession._jvm.org.apache.hadoop.fs.Path
+    for value in values:
+        folder = f"{path}/{partition_col}={quote(value)}"
+        if value not in filled and hadoop(folder).getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).exists(hadoop(folder)):
+            df.drop(partition_col).limit(0).write.mode("overwrite").format(fmt).save(folder)
+
+
 def replace_table(df: DataFrame, path: str, check: Callable[[DataFrame], None] = lambda written: None) -> str | None:
     """Puts ``df`` in the place of the Parquet table at ``path``, which it may have been read from.
 

@@ -6,8 +6,8 @@ import duckdb
 import pytest
 
 from blockwatch.plans import (
-    cleaning, cleaning_sql, cycle, cycle_sql, linkage, panels, panels_sql, persistent, persistent_sql, quality, records,
-    records_sql, sketches, spatial, spatial_sql,
+    cleaning, cleaning_sql, cycle, cycle_sql, linkage, panels, panels_sql, persistent, persistent_sql, publishing, quality,
+    records, records_sql, sketches, spatial, spatial_sql,
 )
 
 TABLES = ["cad_calls", "rms_reports", "dv_blocklist", "incident_type_map", "call_type_categories", "cycle_calendar",
@@ -100,6 +100,7 @@ def same_rows(got, want):
     (records.property_loss, records_sql.PROPERTY_LOSS_SQL),
     (records.revised_records, records_sql.REVISED_RECORDS_SQL),
     (quality.cycle_readiness, records_sql.CYCLE_READINESS_SQL),
+    (publishing.publish_cycles, cycle_sql.PUBLISH_CYCLES_SQL),
     (panels.patrol_schedule, records_sql.PATROL_SCHEDULE_SQL),
 ])
 def test_job_matches_sql(spark, small_dir, job, sql):
