@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from blockwatch.llm import contamination, language, licences, packing, pages, pii, quality, repeats, simhash, tokens
+from blockwatch.session import materialize
 
 SCHEMA = "id long, text string"
 WORDS = "the of and river house stone light garden winter paper music table bread".split()
@@ -242,8 +243,13 @@ def test_benchmark_passages_equal_a_search_for_every_window(spark, texts):
     items = [("b", " ".join(texts[0][1].split()[:12]).upper()), ("a", texts[5][1]), ("c", "river, stone"), (None, "garden"), ("d", ""), ("e", None), ("b", "unseen words")]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     windows = [(name, w[i : i + 10]) for name, t in items if (w := split(t)) for i in range(max(1, len(w) - 9))]
-    found = contamination.find_items(F.col("text"), spark.createDataFrame(items, "id string, text string"))
-    for r in spark.createDataFrame(texts, SCHEMA).select("text", found.alias("f")).collect():
+    named, docs = spark.createDataFrame(items, "id string, text string"), spark.createDataFrame(texts, SCHEMA)
+    found = contamination.find_items(F.col("text"), named)
+    stored = materialize(contamination.index_documents(docs))
+    rows = contamination.search_index(stored, named).collect()
+    searched = {r.id: r for r in rows}
+    assert Counter(r.id for r in rows) == Counter(i for i, _ in texts)
+    for r in docs.select("id", "text", found.alias("f")).collect():
         words, hit, names = split(r.text), set(), set()
         for name, window in windows:
             for i in range(len(words) - len(window) + 1):
@@ -251,15 +257,26 @@ def test_benchmark_passages_equal_a_search_for_every_window(spark, texts):
                     hit.update(range(i, i + len(window)))
                     names.add(name)
         assert (r.f.n_words, r.f.n_hit, r.f.items) == (len(words), len(hit), sorted(names - {None}))
+        other = searched[r.id]
+        assert (other.n_words, other.n_hit, other.items, other.near_items) == (len(words), len(hit), r.f.items, r.f.near_items)
+        assert {i for h in other.hits for i in range(h.start, h.end)} == hit
+    nothing = contamination.search_index(stored, named.limit(0)).agg(F.count("*"), F.sum("n_hit")).first()
+    assert tuple(nothing) == (len(texts), 0)
+    assert contamination.search_index(materialize(contamination.index_documents(docs.limit(0))), named).count() == 0
 
 
 def test_blocks_of_benchmark_items_add_up(spark, texts, monkeypatch):
     items = spark.createDataFrame([(str(i), t) for i, t in enumerate(t for _, t in texts[:8])], "id string, text string")
     docs = spark.createDataFrame(texts, SCHEMA)
     read = lambda: [tuple(r.f)[:4] for r in docs.select(contamination.find_items(F.col("text"), items).alias("f")).collect()]
-    whole = read()
+    stored = materialize(contamination.index_documents(docs))
+    search = lambda: sorted(map(str, contamination.search_index(stored, items).select("id", "n_words", "n_hit", "items", "near_items").collect()))
+    whole, searched = read(), search()
     monkeypatch.setattr(contamination, "BLOCK_BYTES", 1500)
-    assert read() == whole
+    assert read() == whole and search() == searched
+    monkeypatch.setattr(contamination, "SEGMENT_BYTES", 700)
+    stored = materialize(contamination.index_documents(docs))
+    assert stored.count() > 1 and read() == whole and search() == searched
 
 
 def test_hash_is_sparks(spark):
