@@ -3,7 +3,8 @@
 Examples are (place, 28-day cycle) rows of the zero-filled cycle panel.
 Features use only cycles up to the example's own: the scores of the last six
 cycles, the running total and number of active cycles to date, demand calls in
-the cycle and whether the place is in the citywide top 10% now.  The label is
+the cycle, the shares of weekends and times of day in all events so far, and
+whether the place is in the citywide top 10% now.  The label is
 being in the top 10% in the next cycle.  A logistic regression (Spark ML) is
 trained on cycles ending before a cut date and judged on later cycles with a
 known next cycle, against the baseline of ranking by the current score.
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockwatch import config
+from blockwatch.operators import calendar as cal
 from blockwatch.operators import events as ev
 from blockwatch.operators import panel as pn
 from blockwatch.session import materialize
@@ -30,7 +32,8 @@ from blockwatch.sources.tables import Inputs
 
 TRAIN_BEFORE = dt.date(2025, 12, 1)
 LAGS = 6
-FEATURES = [f"lag{i}" for i in range(LAGS)] + ["cum_score", "active_cycles", "n_calls", "top_now"]
+SHARES = ["weekend_share"] + [f"time_share{i}" for i in range(len(config.TIME_BINS))]
+FEATURES = [f"lag{i}" for i in range(LAGS)] + ["cum_score", "active_cycles", "n_calls", "top_now"] + SHARES
 
 
 def examples(spark: SparkSession, data_dir: str, params: config.PersistentParams = config.PersistentParams()
@@ -41,7 +44,12 @@ def examples(spark: SparkSession, data_dir: str, params: config.PersistentParams
     panel = pn.with_top_flag(pn.cycle_scores_panel(events, inputs.calendar))
     w = Window.partitionBy("location_key").orderBy("ci")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = panel
+    hits = [F.col("is_weekend").cast("boolean")] + [F.col("time_bin") == b for b in config.TIME_BINS]
+    counts = cal.assign_cycle(events, inputs.calendar, how="inner").groupBy("location_key", "cycle_28day").agg(
+        F.count(F.lit(1)).alias("n_events"), *(F.count_if(hit).alias(name) for name, hit in zip(SHARES, hits)))
+    out = panel.join(counts, ["location_key", "cycle_28day"], "left").fillna(0, ["n_events", *SHARES])
+    so_far = F.greatest(F.sum("n_events").over(run), F.lit(1))
+    out = out.withColumns({name: F.sum(name).over(run) / so_far for name in SHARES})
     for i in range(LAGS):
         out = out.withColumn(f"lag{i}", F.log1p(F.coalesce(F.lag("score", i).over(w), F.lit(0)).cast("double")))
     out = (out.withColumn("cum_score", F.log1p(F.sum("score").over(run).cast("double")))
