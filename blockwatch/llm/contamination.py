@@ -31,7 +31,7 @@ SLOP_WORDS = 5
 #: Bytes of benchmark text that are looked up, and broadcast, at a time.
 BLOCK_BYTES = 32 << 20
 #: Bytes of documents that are indexed at a time; this bounds memory, not the length of a text.
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 4 << 20
 #: Positions left free between the documents of a segment, so that no match reaches from one into the next.
 GAP_WORDS = 64
 
