@@ -161,7 +161,9 @@ def viterbi(score: np.ndarray, begins: np.ndarray, counts: np.ndarray, penalty:
 def first_documents(labelled: DataFrame, per_language: int) -> DataFrame:
     """``id`` and ``lang`` of the documents of each language with the smallest hashes of their ids."""
     # The first ones of each part are found before any exchange, and few rows are left to rank by language.
-    parts = labelled.select("id", "lang", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(RANKED_PARTS)).alias("part"))
+    # With more documents come more parts, so that no part holds more of the first ones than are kept of it.
+    n_parts = max(RANKED_PARTS, 2 * per_language // RANKED_ROWS + 1)
+    parts = labelled.select("id", "lang", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(n_parts)).alias("part"))
     order = F.xxhash64("id"), F.col("id")
     first = parts.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(
         F.col("rank") <= min(per_language, RANKED_ROWS))

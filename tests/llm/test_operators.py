@@ -279,6 +279,14 @@ def test_blocks_of_benchmark_items_add_up(spark, texts, monkeypatch):
     assert stored.count() > 1 and read() == whole and search() == searched
 
 
+def test_any_number_of_training_documents_is_found(spark, monkeypatch):
+    monkeypatch.setattr(language, "RANKED_PARTS", 2)
+    monkeypatch.setattr(language, "RANKED_ROWS", 100)
+    labelled = spark.range(5000).select("id", F.lit("en").alias("lang"))
+    want = {r.id for r in labelled.orderBy(F.xxhash64("id"), "id").limit(2000).collect()}
+    assert {r.id for r in language.first_documents(labelled, 2000).collect()} == want
+
+
 def test_hash_is_sparks(spark):
     assert spark.range(1).select(F.xxhash64(F.lit("a b c"))).first()[0] % 2**64 == xxhash.xxh64_intdigest(b"a b c", 42)
     assert hashlib.md5(b"").hexdigest() == spark.range(1).select(F.md5(F.lit(b""))).first()[0]
