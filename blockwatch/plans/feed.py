@@ -118,7 +118,7 @@ def integration_feed(spark: SparkSession, data_dir: str, last_end: dt.date = LAS
     month = ["location_key", "cycle_28day"]
     changes = classes.select(*month, "classification", F.when(F.col("prior") > 0, F.round(
         100.0 * (F.col("score") - F.col("prior")) / F.col("prior"), 1)).alias("trend_pct"))
-    moved = spatial.displaced(classes, centroids).select(*month, "displacement_flag", F.col("candidate").alias("displacement_candidate"))
+    moved = spatial.displaced(classes, spatial.neighbours(centroids)).select(*month, "displacement_flag", F.col("candidate").alias("displacement_candidate"))
     week_of = calls.select(F.col("district").alias("call_district"), F.col("report_number_new").alias("call_id"), "cycle_id")
     links = linkage.precursor_links(spark, data_dir).join(week_of, ["call_district", "call_id"]).groupBy(
         "cycle_id", F.col("call_key").alias("location_key")).agg(

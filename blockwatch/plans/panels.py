@@ -287,7 +287,7 @@ def hotspot_roster(spark: SparkSession, data_dir: str, last_end: dt.date = LAST_
     inputs, _, c = _classified(spark, data_dir, last_end)
     c = materialize(c)
     val = inputs.validations.groupBy("location_key", "cycle_28day").agg(F.max("validated").alias("validated"))
-    moved = spatial.displaced(c, spatial.centroids(inputs)).select(
+    moved = spatial.displaced(c, spatial.neighbours(spatial.centroids(inputs))).select(
         "location_key", "cycle_28day", F.col("displacement_flag").alias("displaced"))
     return roster(c.join(val, ["location_key", "cycle_28day"], "left").join(moved, ["location_key", "cycle_28day"], "left"))
 
@@ -309,7 +309,7 @@ def post_briefing(spark: SparkSession, data_dir: str, last_end: dt.date = LAST_E
     inputs, events, classes = _classified(spark, data_dir, last_end)
     classes = materialize(classes)
     home = materialize(_home_posts(events).select("location_key", "_h.*"))
-    moved = spatial.displaced(classes, spatial.centroids(inputs)).where("displacement_flag").select(
+    moved = spatial.displaced(classes, spatial.neighbours(spatial.centroids(inputs))).where("displacement_flag").select(
         "location_key", "cycle_28day", F.lit(1).alias("displaced"))
     places = classes.where("score > 0 or prior > 0").join(home, "location_key", "left").join(moved, ["location_key", "cycle_28day"], "left")
     kinds = {"n_chronic": "Chronic", "n_persistent": "Persistent", "n_emerging": "Emerging", "n_diminishing": "Diminishing", "n_one_off": "One-off"}

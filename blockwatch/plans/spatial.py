@@ -387,52 +387,75 @@ def priority_overlay(spark: SparkSession, data_dir: str, n: int = 50, cell: floa
     return j.select("rank", "location_key", "col", "row", flag.alias("in_priority_zone"))
 
 
-def displacement(spark: SparkSession, data_dir: str, inner_ft: float = 300.0, outer_ft: float = 900.0) -> DataFrame:
-    """For diminishing places, nearby activity in a ring that reaches half the prior volume."""
+#: How far from a place its neighbours may be, in feet.
+NEIGHBOUR_FT = 900.0
+
+
+def neighbours(places: DataFrame, reach_ft: float = NEIGHBOUR_FT) -> DataFrame:
+    """A stored index of the places near each place: location_key, other_key and distance_ft.
+
+    ``places`` has one row per place with its point (location_key, lon, lat).
+    Each is its own neighbour at distance 0, so the index also tells which
+    places have a point.  All cycles and jobs that ask what lies around a place read it.
+    """
+    points = places.select("location_key", sp.feet_x(F.col("lon")).alias("x"), sp.feet_y(F.col("lat")).alias("y"))
+    return materialize(sp.near_pairs(points, points, reach_ft, "location_key", "location_key").select(
+        F.col("location_key_l").alias("location_key"), F.col("location_key_r").alias("other_key"), F.col("d").alias("distance_ft")))
+
+
+def run_neighbours(spark: SparkSession, data_dir: str, out_path: str, reach_ft: float = NEIGHBOUR_FT) -> None:
+    """Writes the index of neighbours of all places, for later runs of the jobs that take one."""
+    index = neighbours(centroids(Inputs(spark, data_dir)), reach_ft)
+    sinks.write_table(index, out_path, index.columns)
+
+
+def displacement(spark: SparkSession, data_dir: str, inner_ft: float = 300.0, outer_ft: float = NEIGHBOUR_FT,
+                 index: DataFrame | None = None) -> DataFrame:
+    """For diminishing places, nearby activity in a ring that reaches half the prior volume.
+
+    ``index`` is a stored table of neighbours that reaches ``outer_ft`` or further; without one it is built.
+    """
     inputs = Inputs(spark, data_dir)
     events = materialize(ev.persistent_events(inputs, P))
     panel = pn.cycle_scores_panel(events, inputs.calendar)
     classes = materialize(pn.classify(panel, pn.rolling_outliers(events, inputs.calendar), inputs.calendar))
-    return displaced(classes, centroids(inputs), inner_ft, outer_ft)
-
-
-def displaced(classes: DataFrame, places: DataFrame, inner_ft: float = 300.0, outer_ft: float = 900.0) -> DataFrame:
-    """Displacement of classified places (location_key, cycle_28day, score, prior, classification) with their points."""
-    cent = places.select("location_key", sp.feet_x(F.col("lon")).alias("x"), sp.feet_y(F.col("lat")).alias("y"))
-    ring = sp.near_pairs(cent, cent, outer_ft, "location_key", "location_key", include_self=False).where(
-        F.col("d") >= inner_ft)
-    dim = classes.where(F.col("classification") == "Diminishing").join(
-        cent.select("location_key"), "location_key").select("location_key", "cycle_28day", "prior")
-    nb = dim.join(ring.withColumnRenamed("location_key_l", "location_key"), "location_key").join(
-        classes.select(F.col("location_key").alias("location_key_r"), "cycle_28day", F.col("score").alias("_s")),
-        ["location_key_r", "cycle_28day"], "left").fillna({"_s": 0})
-    agg = nb.groupBy("location_key", "cycle_28day").agg(
-        F.sum("_s").alias("ring_score"),
-        F.min_by("location_key_r", F.struct(-F.col("_s"), F.col("location_key_r"))).alias("_cand"),
-        F.max("_s").alias("_max"))
-    out = dim.join(agg, ["location_key", "cycle_28day"], "left").fillna({"ring_score": 0})
-    return out.select("location_key", "cycle_28day", "prior", F.col("ring_score").cast("long"),
-                      (F.col("ring_score") >= 0.5 * F.col("prior")).alias("displacement_flag"),
-                      F.when(F.col("_max") > 0, F.col("_cand")).alias("candidate"))
+    return displaced(classes, index or neighbours(centroids(inputs), outer_ft), inner_ft, outer_ft)
+
+
+def displaced(classes: DataFrame, index: DataFrame, inner_ft: float = 300.0, outer_ft: float = NEIGHBOUR_FT) -> DataFrame:
+    """Displacement of classified places (location_key, cycle_28day, score, prior, classification), by an index of neighbours."""
+    cycle = ["location_key", "cycle_28day"]
+    declining = classes.where(F.col("classification") == "Diminishing").select(*cycle, "prior")
+    # A place itself is one of its neighbours and adds nothing to the ring, so places with an empty ring stay.
+    around = index.where((F.col("location_key") == F.col("other_key")) | F.col("distance_ft").between(inner_ft, outer_ft))
+    scores = classes.where("score > 0").select(F.col("location_key").alias("other_key"), "cycle_28day", F.col("score").alias("_other"))
+    ring = declining.join(around, "location_key").join(scores, ["other_key", "cycle_28day"], "left").withColumn(
+        "_other", F.when(F.col("location_key") != F.col("other_key"), F.col("_other")))
+    best = F.when(F.col("_other") > 0, F.struct(-F.col("_other"), F.col("other_key")))
+    out = ring.groupBy(*cycle, "prior").agg(F.coalesce(F.sum("_other"), F.lit(0)).cast("long").alias("ring_score"),
+                                            F.min_by("other_key", best).alias("candidate"))
+    return out.select(*cycle, "prior", "ring_score", (F.col("ring_score") >= 0.5 * F.col("prior")).alias("displacement_flag"), "candidate")
 
 
 #: How long after an event another of its kind counts as a repeat, in days, by band.
 REPEAT_DAYS = {"0-14": 14, "15-30": 30}
 
 
-def near_repeats(spark: SparkSession, data_dir: str, near_ft: float = 300.0, around_ft: float = 900.0) -> DataFrame:
+def near_repeats(spark: SparkSession, data_dir: str, near_ft: float = 300.0, around_ft: float = NEIGHBOUR_FT,
+                 index: DataFrame | None = None) -> DataFrame:
     """How much likelier serious reports of one kind are close to each other in place and time than chance would have it.
 
     Pairs are counted, never listed: events of a kind, place and day are one row
     with a count, and only places within ``around_ft`` and periods side by side meet.
+    ``index`` is a stored table of neighbours that reaches ``around_ft`` or further; without one it is built.
     """
     inputs = Inputs(spark, data_dir)
-    places = materialize(centroids(inputs).select("location_key", sp.feet_x(F.col("lon")).alias("x"), sp.feet_y(F.col("lat")).alias("y")))
-    reports = ev.persistent_reports(inputs, P).join(places.select("location_key"), "location_key", "left_semi")
+    index = index or neighbours(centroids(inputs), around_ft)
+    reports = ev.persistent_reports(inputs, P).join(index.select("location_key"), "location_key", "left_semi")
     daily = materialize(reports.groupBy("offense_code", "location_key", F.unix_date(F.to_date("event_ts")).alias("day")).agg(F.count("*").alias("n")))
-    ring = materialize(sp.near_pairs(places, places, around_ft, "location_key", "location_key").where("location_key_l <= location_key_r").select(
-        F.col("location_key_l").alias("location_key"), F.col("location_key_r").alias("other_key"),
-        F.when(F.col("location_key_l") == F.col("location_key_r"), "same").when(F.col("d") <= near_ft, "near").otherwise("around").alias("distance_band")))
+    ring = index.where((F.col("location_key") <= F.col("other_key")) & (F.col("distance_ft") <= around_ft)).select(
+        "location_key", "other_key", F.when(F.col("location_key") == F.col("other_key"), "same")
+        .when(F.col("distance_ft") <= near_ft, "near").otherwise("around").alias("distance_band"))
 
     n, m = F.col("n"), F.col("m")
     longest = max(REPEAT_DAYS.values())
