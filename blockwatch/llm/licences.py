@@ -110,6 +110,11 @@ def _grams(paragraph: Column) -> Column:
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.isNotNull())))
 
 
+def _quoted(gram: str) -> str:
+    """A gram as a SQL string; grams have only letters, digits and spaces."""
+    return f"'{gram}'"
+
+
 def _training_rows(spark: SparkSession) -> DataFrame:
     """Example paragraphs with their family; ``held`` ones have wordings that the others lack.
 
@@ -154,13 +159,18 @@ class NoticeModel:
         best = unseen.select(F.array_max(F.slice(self.probabilities(F.col("grams")), 1, len(FAMILIES))).alias("p"))
         self.threshold = max(0.5, best.agg(F.percentile("p", F.lit(1 - FALSE_SHARE))).first()[0])
         rows.unpersist()
+        notices = [(place, grant) for place, family in enumerate(FAMILIES) for grant in [GRANTS[0].format(name) for name in NAMES.get(family, [])] + PASSAGES.get(family, [])]
+        listed = spark.createDataFrame(notices, "place int, text string").select("place", _grams(F.col("text")).alias("grams")).collect()
+        array = lambda items: f"array({', '.join(items)})"
+        of_family = [[array(map(_quoted, r.grams)) for r in listed if r.place == place] for place in range(len(FAMILIES))]
+        #: By family, the words and pairs of each of its notices.
+        self.templates = F.expr(array(map(array, of_family)))
 
     def probabilities(self, grams: Column) -> Column:
         """By family, in the order of ``families``."""
-        quoted = lambda gram: "'" + gram.replace("\\", "\\\\").replace("'", "\\'") + "'"
         numbers = lambda values: f"array({', '.join(f'{v:.6g}D' for v in values)})"
-        weights = F.expr(f"map({', '.join(f'{quoted(g)}, {numbers(w)}' for g, w in self.weights.items())})")
-        known = F.array_intersect(grams, F.expr(f"array({', '.join(map(quoted, self.weights))})"))
+        weights = F.expr(f"map({', '.join(f'{_quoted(g)}, {numbers(w)}' for g, w in self.weights.items())})")
+        known = F.array_intersect(grams, F.expr(f"array({', '.join(map(_quoted, self.weights))})"))
         odds = F.aggregate(known, F.expr(numbers(self.bias)), lambda total, gram: F.zip_with(total, weights[gram], lambda a, b: a + b))
         powers = F.transform(odds, F.exp)
         return F.transform(powers, lambda p: p / F.aggregate(powers, F.lit(0.0), lambda a, b: a + b))
@@ -179,15 +189,13 @@ def find_notices(docs: DataFrame, text: str = "text") -> DataFrame:
     model = NoticeModel(docs.sparkSession)
     own = free_prefix(docs)
     families = F.array(*map(F.lit, model.families))
-    notices_of = lambda family: [GRANTS[0].format(name) for name in NAMES.get(family, [])] + PASSAGES.get(family, [])
-    templates = F.array(*(F.array(*(_grams(F.lit(notice)) for notice in notices_of(family))) for family in FAMILIES))
     empty = F.array().cast("array<struct<family:string,probability:double,at:int>>")
 
     def decide(x: Column) -> Column:
         top = F.array_max(F.slice(x["p"], 1, len(FAMILIES)))
         place = F.array_position(x["p"], top).cast("int")
         shared = lambda t, grams: F.size(F.array_intersect(t, x[grams]))
-        holds = F.exists(templates[place - 1], lambda t: (shared(t, "grams") >= CONFIRMED_SHARE * F.size(t)) & (shared(t, "grams") - shared(t, "others") >= OWN_GRAMS))
+        holds = F.exists(model.templates[place - 1], lambda t: (shared(t, "grams") >= CONFIRMED_SHARE * F.size(t)) & (shared(t, "grams") - shared(t, "others") >= OWN_GRAMS))
         family = F.when((top >= model.threshold) & holds, F.element_at(families, place)).otherwise(UNKNOWN)
         return F.struct(family.alias("family"), top.alias("probability"), x["at"].alias("at"))
 
