@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockwatch.operators.joins import growing
 from blockwatch.session import materialize
 
 
@@ -26,9 +27,9 @@ def connected_components(spark: SparkSession, edges: DataFrame, labels: DataFram
     while True:
         both = links.union(links.select("b", "a"))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.where("b > a").join(low, "a").where("b <> low").select(F.col("low").alias("a"), "b").distinct()
+        large = both.where("b > a").join(growing(low), "a").where("b <> low").select(F.col("low").alias("a"), "b").distinct()
         low = large.groupBy("b").agg(F.min("a").alias("low"))
-        small = large.join(low, "b").select(
+        small = large.join(growing(low), "b").select(
             F.col("low").alias("a"), F.when(F.col("a") == F.col("low"), F.col("b")).otherwise(F.col("a")).alias("b"))
         links = materialize(small.distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -36,6 +37,6 @@ def connected_components(spark: SparkSession, edges: DataFrame, labels: DataFram
             break
         total = state
     members = links.select(F.col("b").alias("node"), F.col("a").alias("root"))
-    rooted = labels.join(members, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = labels.join(growing(members), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("label").alias("label"))
-    return rooted.select("node", "root").join(smallest, "root").select("node", "label")
+    return rooted.select("node", "root").join(growing(smallest), "root").select("node", "label")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from blockwatch import config
 from blockwatch.functions.address import add_location
+from blockwatch.operators import graph
 from blockwatch.operators.intervals import join_following
 from blockwatch.plans import cleaning, linkage, persistent, spatial
+from blockwatch.session import materialize
 
 LOC = config.Locality()
 
@@ -110,6 +112,22 @@ def test_a_cell_full_of_distinct_points_is_one_cluster(spark):
     assert got == {("D1/p00000", True): 20_005, (None, False): 1, ("D2/s0", True): 5}
 
 
+def test_clustering_brings_no_growing_table_to_the_driver(spark, monkeypatch):
+    plans = []
+
+    def planned(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, *args)
+
+    for module in (spatial, graph):
+        monkeypatch.setattr(module, "materialize", planned)
+    points = [("D1", f"p{i}", 1000.0 + 20 * i, 2000.0) for i in range(30)]
+    out = spatial.density_clusters(spark, spark.createDataFrame(points, "district string, event_id string, x double, y double"))
+    plans.append(out._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) > 5
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_the_exclusion_list_is_replaced_in_place_or_left_alone(spark, small_dir, tmp_path, monkeypatch):
     folder = _folder(spark, small_dir, tmp_path)
     path = f"{folder}/dv_blocklist.parquet"
