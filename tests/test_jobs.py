@@ -279,3 +279,19 @@ def test_approximate_summaries_meet_their_error_laws(spark, small_dir):
         F.count_distinct("location_key").alias("n")).collect()}
     for r in sketches.approx_distinct_places(spark, small_dir).collect():
         assert abs(r.n_places - exact[(r.cycle_28day, r.source)]) <= 0.05 * exact[(r.cycle_28day, r.source)]
+
+
+def test_the_feed_deduplicates_and_locates_its_records_once(spark, tiny_dir, monkeypatch):
+    from blockwatch.operators import events
+    from blockwatch.plans import feed
+
+    reads = []
+    for name in ("dedup_calls", "dedup_reports"):
+        def counted(*args, name=name, run=getattr(events, name), **options):
+            reads.append(name)
+            return run(*args, **options)
+
+        monkeypatch.setattr(events, name, counted)
+    rows = feed.integration_feed(spark, tiny_dir)
+    assert reads.count("dedup_calls") == reads.count("dedup_reports") == 1
+    assert set(feed.FEED_COLUMNS) <= set(rows.columns)
