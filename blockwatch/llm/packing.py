@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -44,7 +44,7 @@ class WordEncoder:
     """
 
     #: These are white space to Python's ``split`` but not to the tokenizer.
-    _odd = re.compile("[\x1c-\x1f]")
+    _odd = "\x1c\x1d\x1e\x1f"
     _punctuation = ".,;:!?#*$%&|\"()[]{}<>-+=/"
 
     def __init__(self, definition: str):
@@ -62,33 +62,40 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        words = [() if self._odd.search(t) else t.split() for t in texts]
-        new = set().union(*words).difference(self.known)
+        words = [() if any(map(t.__contains__, self._odd)) else t.split() for t in texts]
+        found = [list(map(self.known.get, w)) for w in words]
+        gaps = [[i for i, ids in enumerate(f) if ids is None] for f in found]
+        new = {w[i] for w, gap in zip(words, gaps) for i in gap}
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, set().union(*words)
+            self.known = {}
         if len(self.cores) > REMEMBERED_WORDS:
             self.cores = {"": b""}
         self._learn(new)
-        return [b"".join(map(self.known.__getitem__, w)) if w else self._ids(self.tokenizer.encode(t, add_special_tokens=False))
-                for w, t in zip(words, texts)]
+        for w, f, gap in zip(words, found, gaps):
+            for i in gap:
+                f[i] = self.known[w[i]]
+        return [b"".join(f) if f else self._ids(self.tokenizer.encode(t, add_special_tokens=False))
+                for f, t in zip(found, texts)]
 
     def _learn(self, words: set[str]) -> None:
-        parts, others = [], []
+        plain, cores, rests, others = [], [], [], []
         for word in words:
             low = word.lower()
             core = low.rstrip(self._punctuation)
             if core.isalpha() and (core.isascii() or "Σ" not in word and unicodedata.is_normalized("NFC", word)):
-                parts.append((word, core, low[len(core) :]))
+                plain.append(word)
+                cores.append(core)
+                rests.append(low[len(core) :])
             else:
                 others.append(word)
-        if new := list({part for x in parts for part in x[1:]}.difference(self.cores)):
+        if new := list(set(cores).union(rests).difference(self.cores)):
             found = np.array(self.merges.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
             ids, begin = found.tobytes(), 0
             for core, end in zip(new, (4 * np.flatnonzero(self.ends[found]) + 4).tolist(), strict=True):
                 self.cores[core] = ids[begin:end]
                 begin = end
-        for word, core, rest in parts:
-            self.known[word] = self.cores[core] + self.cores[rest]
+        ids_of = self.cores.__getitem__
+        self.known.update(zip(plain, map(add, map(ids_of, cores), map(ids_of, rests))))
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[word] = self._ids(found)
 

@@ -382,3 +382,15 @@ def test_training_documents_are_cut_before_the_exchange(spark, capsys):
     assert "WindowGroupLimit" in capsys.readouterr().out
     ids = [r.id for r in rows.orderBy(F.xxhash64("id")).limit(1500).collect()]
     assert sorted(r.id for r in language.first_documents(rows, 1500).collect()) == sorted(ids)
+
+
+def test_a_full_memory_learns_only_new_words(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 3)
+    encoder.encode(["one two three"])
+    learned, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.append(set(words)), learn(words)))
+    text = "one, two one four"
+    assert encoder.encode([text]) == [np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+    assert learned == [{"one,", "four"}]
