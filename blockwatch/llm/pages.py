@@ -1,10 +1,10 @@
 """Main text of web pages.
 
-A page is cut into blocks of text at its block elements.  An article's own
-blocks are its main text.  A page that marks no article keeps what its host
-doesn't repeat: the tokens of all pages of a host form one stream, whose
-sorted suffixes show the passages that different pages share, and blocks keep
-their unique runs.
+A page is cut into blocks of text at its block elements.  The tokens of all
+pages of a host form one stream, whose sorted suffixes show the passages that
+different pages share.  Blocks keep their unique runs, except where elements
+decide: an article's own blocks are main text as a whole, and menus, adverts
+and the like never are.
 """
 
 from __future__ import annotations
@@ -12,12 +12,15 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwatch.llm.inputs import table
+from blockwatch.operators.joins import growing
 from blockwatch.session import materialize
 
 #: Tokens of a passage that counts as repeated when two pages of a host have it.
@@ -48,7 +51,7 @@ MARKUP = re.compile(
     re.I | re.S)
 LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
-BLOCKS = "article boolean, text string, rest array<struct<text:string,furniture:boolean>>"
+BLOCKS = "array<struct<text:string,main:boolean>>"
 
 
 def _named_furniture(name: str, labels: list[str], in_article: bool) -> bool:
@@ -59,10 +62,9 @@ def _named_furniture(name: str, labels: list[str], in_article: bool) -> bool:
         FURNITURE_NAMES.search(x) or SITE_HEADER_NAMES.search(x) or not in_article and HEADER_NAME.search(x) for x in labels)
 
 
-def page_blocks(page: str) -> tuple[list[str], list[tuple[str, bool]]]:
-    """Blocks of the page's articles, and the others with whether their element rules them out as main text."""
-    articles: list[str] = []
-    rest: list[tuple[str, bool]] = []
+def marked_blocks(page: str) -> list[tuple[str, bool | None]]:
+    """The page's blocks in order, with whether their elements make them main text or rule them out; None if neither."""
+    found: list[tuple[str, bool | None]] = []
     pieces: list[str] = []
     stack = [("", False, False)]  # name, furniture, inside an article
 
@@ -72,10 +74,7 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, bool]]]:
             pieces.clear()
             if text:
                 _, furniture, article = stack[-1]
-                if article and not furniture:
-                    articles.append(text)
-                else:
-                    rest.append((text, furniture))
+                found.append((text, False if furniture else article or None))
 
     at = 0
     for tag in MARKUP.finditer(page):
@@ -109,45 +108,52 @@ def page_blocks(page: str) -> tuple[list[str], list[tuple[str, bool]]]:
             stack.append((name, furniture or own, article or name in ("article", "main")))
     pieces.append(page[at:])
     flush()
-    return articles, rest
+    return found
+
+
+def page_blocks(page: str) -> tuple[list[str], list[tuple[str, bool]]]:
+    """Blocks of the page's articles, and the others with whether their element rules them out as main text."""
+    found = marked_blocks(page)
+    return [text for text, main in found if main], [(text, main is False) for text, main in found if not main]
 
 
 def blocks(page: Column) -> Column:
-    """A struct of ``article`` (whether a page marks one), its ``text``, and the other blocks in ``rest``."""
+    """The ``marked_blocks`` of each page; those of an article that follow each other are one, with a line for each."""
 
     @F.pandas_udf(BLOCKS)
-    def cut(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def cut(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in parts:
             rows = []
             for page in part:
-                articles, rest = page_blocks(page or "")
-                rows.append((bool(articles), "\n".join(articles), [{"text": t, "furniture": f} for t, f in rest]))
-            yield pd.DataFrame(rows, columns=["article", "text", "rest"])
+                row = []
+                for main, group in groupby(marked_blocks(page or ""), itemgetter(1)):
+                    texts = [text for text, _ in group]
+                    row += [{"text": text, "main": main} for text in (["\n".join(texts)] if main else texts)]
+                rows.append(row)
+            yield pd.Series(rows, dtype=object)
 
     return cut(page)
 
 
 def _unique_runs(cut: DataFrame, tokens: int) -> DataFrame:
-    """``page`` and ``text`` of pages without an article: their blocks less what another page of the host repeats.
+    """``page`` and its ``runs`` (block, text): what blocks that no element decides have and no other page of the host repeats.
 
-    Suffixes of a host's stream are cut to ``tokens`` tokens, as no more
-    decides; equal ones come together in Spark's shuffle, combined before it.
+    Every page's text outside its article is in its host's stream.  Suffixes are
+    cut to ``tokens`` tokens, as no more decides.  Equal ones are combined before
+    they are exchanged, so that a passage of all pages is one row; sorting brings
+    those of a block and the repeated ones together.
     """
-    hosts = cut.where(~F.col("article")).select("host").distinct()
-    streams = cut.join(hosts, cut["host"].eqNullSafe(hosts["host"]), "left_semi").select(
-        "host", "page", "content", "article", F.posexplode("rest").alias("block", "b")).select(
-        "host", "page", "content", "article", "block", "b.furniture", F.split("b.text", " ").alias("words"))
+    streams = cut.select("host", "page", "content", F.posexplode("blocks").alias("block", "b")).where("b.main is not true").select(
+        "host", "page", "content", "block", F.col("b.main").isNull().alias("open"), F.split("b.text", " ").alias("words"))
     suffix = streams.select("*", F.posexplode(F.expr(
         f"transform(sequence(0, greatest(size(words) - {tokens}, 0)), i -> slice(words, i + 1, {tokens}))")).alias("at", "suffix"))
     shared = suffix.groupBy("host", "suffix").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b").select(
         F.col("host").alias("h"), F.col("suffix").alias("s"))
-    open_blocks = suffix.where("not article and not furniture")
-    hits = open_blocks.join(shared, F.col("host").eqNullSafe(F.col("h")) & (F.col("suffix") == F.col("s")), "left").groupBy("page", "block", "words").agg(
-        F.collect_set(F.when(F.col("s").isNotNull(), F.col("at"))).alias("hits"))
+    hits = suffix.where("open").join(growing(shared), F.col("host").eqNullSafe(F.col("h")) & (F.col("suffix") == F.col("s")), "left").groupBy(
+        "page", "block", "words").agg(F.collect_set(F.when(F.col("s").isNotNull(), F.col("at"))).alias("hits"))
     covered = lambda i: F.exists("hits", lambda h: (h <= i) & (i < h + tokens))
     kept = hits.select("page", "block", F.array_join(F.filter("words", lambda w, i: ~covered(i)), " ").alias("text")).where("text <> ''")
-    return kept.groupBy("page").agg(F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("block", "text"))), lambda b: b["text"]), "\n").alias("text"))
+    return kept.groupBy("page").agg(F.collect_list(F.struct("block", "text")).alias("runs"))
 
 
 def main_text(pages: DataFrame, tokens: int = REPEATED_TOKENS) -> DataFrame:
@@ -157,12 +163,17 @@ def main_text(pages: DataFrame, tokens: int = REPEATED_TOKENS) -> DataFrame:
     host with the same text outside their furniture count as one page, whatever their urls.
     """
     host = F.regexp_extract(F.lower("url"), r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1)
-    found = pages.select("id", "url", host.alias("host"), blocks(F.col("html")).alias("b")).select("id", "url", "host", "b.*")
-    own = F.transform(F.filter("rest", lambda b: ~b["furniture"]), lambda b: b["text"])
-    cut = materialize(found.select("*", F.xxhash64("host", "article", "text", "rest").alias("page"), F.xxhash64("article", "text", own).alias("content")))
-    marked = cut.where("article").select("id", "url", "text")
-    plain = cut.where("not article").select("id", "url", "page").join(_unique_runs(cut, tokens), "page", "left")
-    return marked.unionByName(plain.select("id", "url", F.coalesce("text", F.lit("")).alias("text")))
+    found = pages.select("id", "url", host.alias("host"), blocks(F.col("html")).alias("blocks"))
+    own = F.transform(F.filter("blocks", lambda b: F.coalesce(b["main"], F.lit(True))), lambda b: b["text"])
+    cut = materialize(found.select("*", F.xxhash64("host", "blocks").alias("page"), F.xxhash64(own).alias("content")))
+    numbered = F.transform("blocks", lambda b, i: F.struct(i.alias("block"), F.when(b["main"], b["text"]).alias("text")))
+    decided = F.filter(numbered, lambda b: b["text"].isNotNull())
+    joined = lambda found: F.array_join(F.transform(found, lambda b: b["text"]), "\n").alias("text")
+    undecided = F.exists("blocks", lambda b: b["main"].isNull())
+    # Only pages with a block that no element decides have runs to look up.
+    mixed = cut.where(undecided).join(growing(_unique_runs(cut, tokens)), "page", "left").select(
+        "id", "url", joined(F.array_sort(F.concat(decided, F.coalesce("runs", F.array())))))
+    return cut.where(~undecided).select("id", "url", joined(decided)).unionByName(mixed)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

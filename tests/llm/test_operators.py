@@ -351,6 +351,16 @@ def test_copies_of_a_page_under_other_urls_keep_their_text(spark):
     assert sorted((r.id, r.text) for r in got) == [(1, story), (2, story), (3, "Something else")]
 
 
+def test_repeated_passages_decide_beside_an_article_too(spark):
+    page = "<nav>Home</nav><h1>%s</h1><div>This site belongs to a group of papers from all over the country</div><article><p>One<p>Two</article><p>%s<footer>Us</footer>"
+    rows = [(1, "http://a.b/1", page % ("First headline", "Written by Ann")), (2, "http://a.b/2", page % ("Second headline", "Written by Bo")),
+            (3, "http://c.d/1", page % ("Third", ""))]
+    got = pages.main_text(spark.createDataFrame(rows, "id long, url string, html string")).collect()
+    assert sorted((r.id, r.text) for r in got) == [
+        (1, "First headline\nOne\nTwo\nWritten by Ann"), (2, "Second headline\nOne\nTwo\nWritten by Bo"),
+        (3, "Third\nThis site belongs to a group of papers from all over the country\nOne\nTwo")]
+
+
 def test_characters_without_a_token_count_as_bytes():
     counter = tokens.TokenCounter(["▁", "今天", "天", "abc"])
     assert [counter.count(w) for w in ("今天昨天", "昨", "abx", "ababc", "今")] == [1 + 1 + 3 + 1, 1 + 3, 1 + 3, 1 + 3, 1 + 3]
