@@ -4,6 +4,7 @@ Every table has a null id, a null text, an empty text and a repeated row.
 """
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
